@@ -14,14 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import approx, breakdowns, dimensions, enrich, metrics, trips as trip_ops
 from taxilens.session import work_dir
-from taxilens.sources import (
-    read_weather,
-    read_zones,
-    trips_from_folder,
-    weather_from_folder,
-    write_report,
-    zones_from_folder,
-)
+from taxilens import sources
+from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
 from taxilens.sources.tables import TAXI_ZONES, WEATHER_DAILY, table_path
 
 
@@ -37,19 +31,23 @@ def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips_from_folder(spark, folder)
 
 
-def read_weather_job(spark: SparkSession, folder: str) -> DataFrame:
-    return read_weather(spark, table_path(folder, WEATHER_DAILY))
+def read_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return sources.read_weather(spark, table_path(folder, WEATHER_DAILY))
 
 
-def read_zones_job(spark: SparkSession, folder: str) -> DataFrame:
-    return read_zones(spark, table_path(folder, TAXI_ZONES))
+def read_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return sources.read_zones(spark, table_path(folder, TAXI_ZONES))
 
 
-def write_report_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Write rides per service and pickup hour as Parquet and return it read back."""
+def write_report(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write rides per service and pickup hour as Parquet and return it read back.
+
+    Without ``out_path`` the report goes to a folder under the session's
+    shared work folder, one per input folder.
+    """
     out_path = out_path or work_dir(spark, "write_report", folder_tag(folder))
     report = breakdowns.rides_by_hour(trips_from_folder(spark, folder))
-    return write_report(report, out_path)
+    return sources.write_report(report, out_path)
 
 
 # Dimensions
