@@ -93,3 +93,25 @@ def in_month(c: str | Column, year: int, month: int) -> Column:
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     ts = _c(c)
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+
+
+_EPOCH_NTZ = dt.datetime(1970, 1, 1)
+
+
+def wall_clock_instant(c: str | Column) -> Column:
+    """A zoned timestamp whose UTC reading equals the zone-less wall-clock time.
+
+    Event-time features (watermarks, ``window``) need zoned timestamps.
+    Mapping wall-clock time to the instant that reads the same in UTC keeps
+    every window aligned to wall-clock hours whatever the session zone is.
+    Precision is one second.
+    """
+    return F.timestamp_seconds(F.unix_timestamp(_c(c)))
+
+
+def wall_clock_of(instant: str | Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC reading as ``timestamp_ntz``."""
+    secs = F.unix_seconds(_c(instant))
+    days = F.floor(secs / F.lit(86400)).cast("int")
+    rest = (secs - days.cast("long") * F.lit(86400)).cast("int")
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=rest)

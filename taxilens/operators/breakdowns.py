@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.time import duration_seconds, in_month, weekday_name_of, weekday_num
 from taxilens.functions.values import is_long_trip, location_key
+from taxilens.operators.common import sort_bounded
 from taxilens.operators.metrics import speed_mph
 
 REPORT_YEAR = 2024
@@ -36,16 +37,15 @@ def _mean_distance_and_duration() -> list[Column]:
 
 def hourly_averages(trips: DataFrame) -> DataFrame:
     """Mean distance and duration per **dropoff** hour of day, in hour order."""
-    return (
-        trips.groupBy("service", F.hour("dropoff_ts").alias("hour"))
-        .agg(*_mean_distance_and_duration())
-        .orderBy("service", "hour")
+    per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
+        *_mean_distance_and_duration()
     )
+    return sort_bounded(per_hour, "service", "hour")
 
 
 def weekday_averages(trips: DataFrame) -> DataFrame:
     """Mean distance and duration per **dropoff** weekday, Sunday (1) first."""
-    return (
+    per_day = (
         trips.groupBy("service", weekday_num("dropoff_ts").alias("day_of_week_num"))
         .agg(*_mean_distance_and_duration())
         .select(
@@ -55,8 +55,8 @@ def weekday_averages(trips: DataFrame) -> DataFrame:
             "avg_trip_distance",
             "avg_duration_in_seconds",
         )
-        .orderBy("service", "day_of_week_num")
     )
+    return sort_bounded(per_day, "service", "day_of_week_num")
 
 
 def rides_by_payment_type(trips: DataFrame) -> DataFrame:
@@ -66,11 +66,10 @@ def rides_by_payment_type(trips: DataFrame) -> DataFrame:
 
 def rides_by_hour(trips: DataFrame) -> DataFrame:
     """Rows per **pickup** hour of day, in hour order; empty hours are absent."""
-    return (
-        trips.groupBy("service", F.hour("pickup_ts").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("rides_count"))
-        .orderBy("service", "hour")
+    per_hour = trips.groupBy("service", F.hour("pickup_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rides_count")
     )
+    return sort_bounded(per_hour, "service", "hour")
 
 
 def max_tip_by_vendor(trips: DataFrame) -> DataFrame:
@@ -86,12 +85,12 @@ def fares_by_day(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_
     The month test is a range on the raw dropoff time, so it reaches the
     Parquet scan as a pushed filter and runs before aggregation.
     """
-    return (
+    per_day = (
         trips.where(in_month("dropoff_ts", year, month))
         .groupBy("service", F.to_date("dropoff_ts").alias("date"))
         .agg(F.sum("fare_amount").alias("total_fares"))
-        .orderBy("service", "date")
     )
+    return sort_bounded(per_day, "service", "date")
 
 
 def location_counts(trips: DataFrame) -> DataFrame:
@@ -127,23 +126,23 @@ def top_locations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     aggregated counts (one row per location), never over trips.
     """
     rank = Window.partitionBy("service").orderBy(F.desc("total_count"), F.asc("loc_id"))
-    return (
+    ranked = (
         location_counts(trips)
         .where((F.col("pickup_count") > 0) & (F.col("dropoff_count") > 0))
         .withColumn("_rank", F.row_number().over(rank))
         .where(F.col("_rank") <= k)
-        .orderBy("service", "_rank")
-        .select("service", "loc_id", "pickup_count", "dropoff_count", "total_count")
+    )
+    return sort_bounded(ranked, "service", "_rank").select(
+        "service", "loc_id", "pickup_count", "dropoff_count", "total_count"
     )
 
 
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Rows per **dropoff** hour, busiest first (ties by hour), no limit."""
-    return (
-        trips.groupBy("service", F.hour("dropoff_ts").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("total_rides"))
-        .orderBy("service", F.desc("total_rides"), "hour")
+    per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("total_rides")
     )
+    return sort_bounded(per_hour, "service", F.desc("total_rides"), "hour")
 
 
 def top_payment_methods(trips: DataFrame) -> DataFrame:
@@ -152,11 +151,10 @@ def top_payment_methods(trips: DataFrame) -> DataFrame:
     ``count`` counts non-null ``payment_type`` values, so the null group
     shows 0 (unlike :func:`rides_by_payment_type`, which counts rows).
     """
-    return (
-        trips.groupBy("service", "payment_type")
-        .agg(F.count("payment_type").alias("count"))
-        .orderBy("service", F.desc("count"), F.asc_nulls_last("payment_type"))
+    per_type = trips.groupBy("service", "payment_type").agg(
+        F.count("payment_type").alias("count")
     )
+    return sort_bounded(per_type, "service", F.desc("count"), F.asc_nulls_last("payment_type"))
 
 
 def zone_pair_flows(trips: DataFrame) -> DataFrame:

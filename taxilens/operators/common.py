@@ -38,3 +38,14 @@ def per_service(trips: DataFrame, *aggs: Column, services=SERVICE_NAMES) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sort_bounded(df: DataFrame, *order) -> DataFrame:
+    """Order a small report whose rows are bounded by a fixed key domain.
+
+    For results with one row per hour, weekday, day of a month, payment type
+    or zone, a single sorted partition is cheaper than a range-partitioned
+    global sort, which first runs a sampling job over the result. Never use
+    it on row-preserving outputs; those use ``orderBy``.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

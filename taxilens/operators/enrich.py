@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.time import pickup_date
 from taxilens.functions.values import location_key
 from taxilens.operators.breakdowns import TOP_K, top_locations
-from taxilens.operators.common import bounded_broadcast
+from taxilens.operators.common import bounded_broadcast, sort_bounded
 from taxilens.operators.dimensions import daily_weather, zone_lookup
 from taxilens.operators.trips import unusual_passenger_trips
 from taxilens.sources.trips import TRIP_ROW_COLUMNS
@@ -105,11 +105,10 @@ def tips_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("total_tips")
     )
     names = bounded_broadcast(zone_lookup(zones))
-    return (
-        totals.join(names, "zone_id", "left")
-        .select("service", "zone_id", "zone_name", "total_tips")
-        .orderBy("service", "zone_id")
+    named = totals.join(names, "zone_id", "left").select(
+        "service", "zone_id", "zone_name", "total_tips"
     )
+    return sort_bounded(named, "service", "zone_id")
 
 
 def rides_per_pickup_date(trips: DataFrame) -> DataFrame:
@@ -125,11 +124,10 @@ def _rides_and_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 def rides_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Rides per pickup date with that day's weather, fewest rides first."""
-    return (
-        _rides_and_weather(trips, weather)
-        .select("service", "date", "total_rides", "precipitation_mm", "temperature_c")
-        .orderBy("service", "total_rides", "date")
+    paired = _rides_and_weather(trips, weather).select(
+        "service", "date", "total_rides", "precipitation_mm", "temperature_c"
     )
+    return sort_bounded(paired, "service", "total_rides", "date")
 
 
 def rides_vs_precipitation(trips: DataFrame, weather: DataFrame) -> DataFrame:
