@@ -115,3 +115,9 @@ def wall_clock_of(instant: str | Column) -> Column:
     days = F.floor(secs / F.lit(86400)).cast("int")
     rest = (secs - days.cast("long") * F.lit(86400)).cast("int")
     return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=rest)
+
+
+def hour_start(c: str | Column) -> Column:
+    """The wall-clock hour a time falls in, as ``timestamp_ntz`` (no zone shift)."""
+    ts = _c(c)
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))

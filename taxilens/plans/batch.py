@@ -12,7 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.operators import approx, breakdowns, dimensions, enrich, metrics, trips as trip_ops
+from taxilens.operators import approx, breakdowns, dimensions, enrich, graph, metrics, models
+from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
 from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
@@ -179,3 +180,12 @@ approx_fare_quantiles = _per_trips(approx.approx_fare_quantiles)
 approx_duration_quantiles_by_hour = _per_trips(approx.approx_duration_quantiles_by_hour)
 approx_heavy_pickup_zones = _per_trips(approx.approx_heavy_pickup_zones)
 
+
+# Graph and learned reports
+
+zone_flow_rank = _per_trips(graph.zone_flow_rank)
+tip_model = _per_trips(models.tip_model)
+duration_model = _per_trips(models.duration_model)
+zone_demand_forecast = _per_trips(models.zone_demand_forecast)
+zone_clusters = _per_trips(models.zone_clusters)
+fare_outlier_scores = _per_trips(models.fare_outlier_scores)
