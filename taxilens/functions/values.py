@@ -25,9 +25,21 @@ def zero_if_missing(c: str | Column) -> Column:
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 
+def longer_than(miles: float, c: str | Column = "trip_distance") -> Column:
+    """Distance strictly above ``miles``; NaN counts as larger than every number.
+
+    Spark already orders NaN above all numbers, but Parquet row-group
+    statistics leave NaN out, so a bare ``> miles`` pushed into the scan can
+    skip a row group whose only long value is NaN. The explicit NaN term
+    keeps the predicate out of the scan and the rows in the result.
+    """
+    d = _c(c)
+    return (d > F.lit(float(miles))) | F.isnan(d)
+
+
 def is_long_trip(miles: float = LONG_TRIP_MILES) -> Column:
-    """Distance strictly above ``miles``. NaN sorts above every number in Spark, so it qualifies."""
-    return F.col("trip_distance") > F.lit(float(miles))
+    """Distance strictly above ``miles`` (17 by default); NaN qualifies."""
+    return longer_than(miles)
 
 
 _FIELD_PATTERNS = {

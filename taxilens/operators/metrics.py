@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.time import duration_seconds, time_of_day_key
+from taxilens.functions.values import longer_than
 from taxilens.operators.common import per_service
 
 SHORT_TRIP_MILES = 1.0
@@ -45,7 +46,7 @@ def total_passengers_agg() -> Column:
 
 def rides_over_distance_agg(miles: float = SHORT_TRIP_MILES) -> Column:
     """Trips strictly longer than ``miles``; null does not count, NaN does."""
-    return F.count_if(F.col("trip_distance") > F.lit(float(miles))).alias("rides_count")
+    return F.count_if(longer_than(miles)).alias("rides_count")
 
 
 def shortest_ride_agg() -> Column:
