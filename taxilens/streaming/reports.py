@@ -92,9 +92,11 @@ def rank_locations(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 def hourly_windows(trips: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Rides per service and one-hour pickup window; records later than the watermark are dropped.
 
-    The watermark trails the largest pickup time seen by ``delay``; a window
-    is emitted once, when the watermark passes its end, and its state is
-    then dropped.
+    The watermark trails the largest pickup time seen by ``delay``. A window
+    is emitted once, in the first micro-batch that starts with the watermark
+    past its end, and its state is then dropped; a record arriving for a
+    window already emitted is discarded. As in any Spark watermark, a late
+    record that arrives in the same batch that closes its window still counts.
     """
     event = trips.withColumn("_event", wall_clock_instant("pickup_ts")).withWatermark("_event", delay)
     return (
