@@ -23,7 +23,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="taxilens-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[4]",
+        app_name="taxilens-tests",
+        shuffle_partitions=8,
+        conf={"spark.driver.memory": "6g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
         "spark.checkpoint.dir", None
