@@ -68,19 +68,27 @@ def weekday_num(c: str | Column = DROPOFF) -> Column:
     return F.dayofweek(_c(c))
 
 
+# Bits of the packed time-of-day key given to the day number (days since
+# 1970-01-01, offset so that any date within about 2,800 years is positive).
+_DAY_BITS = 21
+_DAY_OFFSET = 1 << 20
+
+
 def time_of_day_key(c: str | Column) -> Column:
-    """Sort key that orders timestamps by time of day, then by full timestamp.
+    """A 64-bit key ordering timestamps by time of day, then by full timestamp.
 
-    Microseconds since midnight come first, so the date is ignored; the full
-    timestamp breaks ties deterministically. A null timestamp gives a null
-    key, which ``min``/``max`` skip.
+    Microseconds since midnight (under 2^37) fill the high bits and the day
+    number the low 21 bits, so equal times of day are ordered by date, which
+    is the order of the full timestamps. A plain ``long`` keeps ``min_by`` /
+    ``max_by`` in code-generated hash aggregation. Null in, null out.
     """
     ts = _c(c)
     micros_of_day = (
         (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
         + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     )
-    return F.when(ts.isNotNull(), F.struct(micros_of_day.alias("tod"), ts.alias("ts")))
+    day = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long") + F.lit(_DAY_OFFSET)
+    return F.shiftleft(micros_of_day, _DAY_BITS) + day
 
 
 def in_month(c: str | Column, year: int, month: int) -> Column:

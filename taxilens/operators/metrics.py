@@ -30,12 +30,12 @@ def total_rides_agg() -> Column:
 
 def earliest_pickup_agg() -> Column:
     """Pickup with the smallest time of day; ties go to the earlier timestamp."""
-    return F.min(time_of_day_key("pickup_ts"))["ts"].alias("earliest_pickup")
+    return F.min_by("pickup_ts", time_of_day_key("pickup_ts")).alias("earliest_pickup")
 
 
 def latest_dropoff_agg() -> Column:
     """Dropoff with the largest time of day; ties go to the later timestamp."""
-    return F.max(time_of_day_key("dropoff_ts"))["ts"].alias("latest_dropoff")
+    return F.max_by("dropoff_ts", time_of_day_key("dropoff_ts")).alias("latest_dropoff")
 
 
 def total_passengers_agg() -> Column:

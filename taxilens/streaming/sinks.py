@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+# State partitions for aggregates over bounded key domains (hours, zones,
+# days): enough for parallel state updates, few enough to keep every
+# micro-batch cheap. Fixed in the checkpoint at the first start.
+STATE_PARTITIONS = 16
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` shuffle (state) partitions, then restore the session setting."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
 
 
 def _batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | None):
@@ -48,6 +68,7 @@ def start_changelog(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start writing ``stream`` into a per-batch changelog (or snapshot) table."""
     writer = (
@@ -59,11 +80,16 @@ def start_changelog(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def start_append(
-    stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start appending ``stream`` to a Parquet table with exactly-once commits."""
     writer = (
@@ -74,7 +100,8 @@ def start_append(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
