@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.operators import approx, breakdowns, dimensions, enrich, graph, metrics, models
+from taxilens.operators import approx, breakdowns, dimensions, enrich, graph, metrics, models, quality
 from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
@@ -189,3 +189,8 @@ duration_model = _per_trips(models.duration_model)
 zone_demand_forecast = _per_trips(models.zone_demand_forecast)
 zone_clusters = _per_trips(models.zone_clusters)
 fare_outlier_scores = _per_trips(models.fare_outlier_scores)
+
+# Feed quality
+
+trip_quality_summary = _per_trips(quality.trip_quality_summary)
+duplicate_trip_records = _per_trips(quality.duplicate_trip_records)
