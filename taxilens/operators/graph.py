@@ -1,9 +1,10 @@
 """Zone importance in the trip flow graph by weighted PageRank.
 
 Nodes are location ids; the weight of edge (u, v) is the number of trips
-picked up in u and dropped off in v. The edge table is one aggregation over
-trips, so its size is bounded by the square of the zone count, never by the
-trip count. Power iteration then runs on that small table: every step joins
+picked up in u and dropped off in v. One aggregation over trips yields the
+(pickup, dropoff) pair counts, from which both the edges and the node set
+are derived, so trips are read once and the working set is bounded by the
+square of the zone count, never by the trip count. Power iteration then runs on that small table: every step joins
 the rank vector to the edges and sums contributions per destination. The
 lineage is cut with reliable checkpoints (to ``spark.checkpoint.dir``) every
 few steps, where convergence is also checked.
@@ -22,20 +23,21 @@ MAX_ITERATIONS = 400
 CHECK_EVERY = 4
 
 
-def flow_edges(trips: DataFrame) -> DataFrame:
-    """Trip counts per (pickup id, dropoff id) with both ids present."""
-    return (
-        trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-    )
+def zone_pairs(trips: DataFrame) -> DataFrame:
+    """Trips per (pickup id, dropoff id), null ids included: the only pass over trips."""
+    return trips.groupBy(
+        F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+
 
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """Weighted edges: the pairs whose two ids are both present."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
-def flow_nodes(trips: DataFrame) -> DataFrame:
+
+def flow_nodes(pairs: DataFrame) -> DataFrame:
     """Every non-null location id seen as a pickup or a dropoff."""
-    ids = trips.select(
-        F.explode(F.array(F.col("PULocationID"), F.col("DOLocationID"))).alias("zone_id")
-    )
+    ids = pairs.select(F.explode(F.array(F.col("src"), F.col("dst"))).alias("zone_id"))
     return ids.where(F.col("zone_id").isNotNull()).distinct()
 
 
@@ -79,14 +81,15 @@ def zone_flow_rank(
     each plan shallow, which costs less to analyse than extra checkpoints.
     """
     spark = trips.sparkSession
-    edges = flow_edges(trips).checkpoint()
+    pairs = zone_pairs(trips).checkpoint()
+    edges = flow_edges(pairs)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .checkpoint()
     )
-    nodes = flow_nodes(trips).checkpoint()
+    nodes = flow_nodes(pairs).checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "zone_id int, rank double")

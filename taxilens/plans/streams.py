@@ -33,8 +33,13 @@ from taxilens.streaming.sinks import (
 from taxilens.streaming.sources import stream_trips_from_folder
 
 
+# Part of every default stream location: raise it when a stream's state or
+# output schema changes, so the new version starts from a fresh checkpoint.
+LAYOUT_VERSION = "v1"
+
+
 def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    base = work_dir(spark, "streams", name, folder_tag(folder))
+    base = work_dir(spark, "streams", name, LAYOUT_VERSION, folder_tag(folder))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
