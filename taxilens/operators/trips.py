@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.time import duration_seconds, weekday_name, weekday_num
 from taxilens.functions.values import LONG_TRIP_MILES, is_long_trip
 from taxilens.operators.metrics import OUTLIER_DEVIATIONS, passenger_stats
+from taxilens.session import checkpoint_root
 from taxilens.sources.trips import TRIP_ROW_COLUMNS
 
 
@@ -32,7 +33,10 @@ def long_trips(trips: DataFrame, miles: float = LONG_TRIP_MILES) -> DataFrame:
 
 
 def unusual_passenger_trips(
-    trips: DataFrame, deviations: float = OUTLIER_DEVIATIONS, ordered: bool = True
+    trips: DataFrame,
+    deviations: float = OUTLIER_DEVIATIONS,
+    ordered: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Trips whose passenger count exceeds their own service's mean + ``deviations`` × sd.
 
@@ -41,6 +45,11 @@ def unusual_passenger_trips(
     shuffled for the filter. Only the final ordering (largest count first)
     moves whole trip rows; the extra sort keys spread equal counts over
     many range partitions instead of one.
+
+    A global sort samples its input to find range boundaries, which would
+    run the scan of all trips a second time. With ``materialize`` the
+    (small) set of outliers is first written as a reliable checkpoint, so
+    the sample and the sort read the outliers instead of the trips.
     """
     thresholds = F.broadcast(passenger_stats(trips, deviations).select("service", "threshold"))
     out = (
@@ -49,6 +58,9 @@ def unusual_passenger_trips(
         .select(*TRIP_ROW_COLUMNS)
     )
     if ordered:
+        if materialize:
+            checkpoint_root(trips.sparkSession)
+            out = out.checkpoint()
         out = out.orderBy(
             "service", F.desc("passenger_count"), "pickup_ts", "dropoff_ts", "VendorID"
         )
