@@ -22,7 +22,8 @@ def new_york(spark):
 
 
 def trip(i, pickup, dropoff, miles=1.0, pu=1, do=2, passengers=1, fare=10.0, tip=1.0, vendor=1, pay=1):
-    return (i, vendor, pickup, dropoff, passengers, miles, pu, do, pay, fare, tip, fare + (tip or 0))
+    total = None if fare is None else fare + (tip or 0)
+    return (i, vendor, pickup, dropoff, passengers, miles, pu, do, pay, fare, tip, total)
 
 
 def test_wall_clock_in_daylight_saving_gap(spark, tmp_path, new_york):
@@ -134,3 +135,35 @@ def test_counts_sum_to_ride_count(spark, odd_dir):
         sums = {r.service: r.total for r in job(spark, odd_dir).groupBy("service").agg({col: "sum"})
                 .withColumnRenamed(f"sum({col})", "total").collect()}
         assert sums == rides
+
+
+def test_null_vendor_fare_tip_and_timestamp(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from taxilens.sources.tables import YELLOW_TRIPS, table_path
+    from tests.fixtures import trip_table
+
+    folder = write_folder(str(tmp_path), [], [])
+    rows = [
+        trip(1, "2024-02-01 10:00:00", "2024-02-01 10:30:00", fare=None, tip=None, vendor=None),
+        trip(2, "2024-02-01 11:00:00", "2024-02-01 11:20:00", fare=8.0, tip=2.0, vendor=2),
+        trip(3, "2024-02-01 09:00:00", "2024-02-01 09:10:00", fare=4.0, tip=None, vendor=2),
+    ]
+    table = trip_table(rows, "tpep")
+    # One made-up record lost its pickup time in transit.
+    pickups = table.column("tpep_pickup_datetime").to_pylist()
+    pickups[2] = None
+    table = table.set_column(1, "tpep_pickup_datetime", pa.array(pickups, pa.timestamp("us")))
+    pq.write_table(table, table_path(folder, YELLOW_TRIPS))
+
+    tips = {r.vendor_id: r.max_tip for r in batch.max_tip_by_vendor(spark, folder).collect()}
+    assert tips == {None: None, 2: 2.0}
+    fares = batch.fares_by_day(spark, folder).collect()
+    assert [(r.date, r.total_fares) for r in fares] == [(dt.date(2024, 2, 1), 12.0)]
+    row = batch.earliest_latest_ride(spark, folder).where("service = 'yellow'").first()
+    assert row.earliest_pickup == dt.datetime(2024, 2, 1, 10, 0)
+    assert row.latest_dropoff == dt.datetime(2024, 2, 1, 11, 20)
+    hours = {r.hour: r.rides_count for r in batch.rides_by_hour(spark, folder).collect()}
+    assert hours == {None: 1, 10: 1, 11: 1}
+    assert batch.ride_count(spark, folder).where("service = 'yellow'").first().total_rides == 3
