@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from taxilens.plans import batch
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(
@@ -58,3 +59,16 @@ def test_service_filter_prunes_other_scan(spark, small_dir):
     trips = batch.read_trips(spark, small_dir)
     text = formatted(trips.where("service = 'green'").groupBy().count())
     assert "yellow_trips" not in text
+
+
+def test_small_reports_sort_without_range_sampling(spark, small_dir):
+    for name in ("hourly_averages", "peak_hours", "tips_by_zone", "top_locations"):
+        text = formatted(getattr(batch, name)(spark, small_dir))
+        assert "rangepartitioning" not in text, name
+        assert "SinglePartition" in text, name
+
+
+def test_outliers_sort_by_range_over_materialized_rows(spark, small_dir):
+    text = formatted(batch.unusual_passenger_trips(spark, small_dir))
+    assert "rangepartitioning" in text
+    assert "Scan parquet" not in text  # the sort reads the checkpointed outliers
