@@ -33,6 +33,10 @@ from taxilens.streaming.sinks import (
 from taxilens.streaming.sources import stream_trips_from_folder
 
 
+# Files per micro-batch: a large backlog is processed in bounded batches
+# instead of one batch holding every file.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Part of every default stream location: raise it when a stream's state or
 # output schema changes, so the new version starts from a fresh checkpoint.
 LAYOUT_VERSION = "v1"
@@ -61,7 +65,7 @@ def _keyed_job(report, name: str):
         folder: str,
         out_path: str | None = None,
         checkpoint: str | None = None,
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     ) -> DataFrame:
         default_out, default_ckpt = _locations(spark, name, folder)
         trips = stream_trips_from_folder(spark, folder, max_files_per_trigger)
@@ -83,7 +87,7 @@ def stream_top_locations(
     folder: str,
     out_path: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Ten busiest locations per service, re-ranked and replaced after every batch.
 
@@ -108,7 +112,7 @@ def stream_hourly_windows(
     folder: str,
     out_path: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rides per one-hour pickup window, emitted once the watermark closes each window."""
     default_out, default_ckpt = _locations(spark, "stream_hourly_windows", folder)
@@ -123,7 +127,7 @@ def stream_zone_names(
     folder: str,
     out_path: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append every arriving trip with its zone names to a Parquet table."""
     default_out, default_ckpt = _locations(spark, "stream_zone_names", folder)
