@@ -83,3 +83,22 @@ def test_fare_outlier_scores_flag_an_absurd_fare(spark, tmp_path, small_dir):
     assert scores.count() == batch.read_trips(spark, folder).count()
     top = scores.orderBy(scores.fare_score.desc_nulls_last()).first()
     assert top.fare_amount == 5000.0 and top.fare_score > 10
+
+
+def test_zone_clusters_separate_distinct_demand_shapes(spark, tmp_path):
+    from tests.fixtures import write_folder
+
+    # Made-up trips: zones 1-4 are busy only in the morning, zones 11-14 only late at night.
+    rows, i = [], 0
+    for zone, hours in [(z, (7, 8, 9)) for z in range(1, 5)] + [(z, (22, 23, 0)) for z in range(11, 15)]:
+        for day in range(1, 8):
+            for h in hours:
+                for k in range(3 + zone % 2):
+                    i += 1
+                    t = f"2024-02-{day:02d} {h:02d}:{10 + k:02d}:00"
+                    rows.append((i, 1, t, t, 1, 1.0, zone, 1, 1, 5.0, 1.0, 6.0))
+    folder = write_folder(str(tmp_path), rows, [])
+    got = {r.zone_id: r.cluster for r in models.zone_clusters(batch.read_trips(spark, folder), k=2).collect()}
+    morning = {got[z] for z in range(1, 5)}
+    night = {got[z] for z in range(11, 15)}
+    assert len(morning) == 1 and len(night) == 1 and morning != night
