@@ -119,20 +119,23 @@ def location_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def top_locations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` busiest locations per service among those with both pickups and dropoffs.
+def rank_locations(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` locations per service from per-location counts (see :func:`location_counts`).
 
-    Ties on the total go to the smaller id. The ranking window runs over the
-    aggregated counts (one row per location), never over trips.
+    Only locations with both pickups and dropoffs qualify; ties on the total
+    go to the smaller id. The window runs over one row per location.
     """
     rank = Window.partitionBy("service").orderBy(F.desc("total_count"), F.asc("loc_id"))
-    ranked = (
-        location_counts(trips)
-        .where((F.col("pickup_count") > 0) & (F.col("dropoff_count") > 0))
+    return (
+        counts.where((F.col("pickup_count") > 0) & (F.col("dropoff_count") > 0))
         .withColumn("_rank", F.row_number().over(rank))
         .where(F.col("_rank") <= k)
     )
-    return sort_bounded(ranked, "service", "_rank").select(
+
+
+def top_locations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` busiest locations per service among those with both pickups and dropoffs."""
+    return sort_bounded(rank_locations(location_counts(trips), k), "service", "_rank").select(
         "service", "loc_id", "pickup_count", "dropoff_count", "total_count"
     )
 

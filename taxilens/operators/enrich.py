@@ -104,6 +104,11 @@ def tips_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     totals = trips.groupBy("service", location_key("PULocationID").alias("zone_id")).agg(
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("total_tips")
     )
+    return name_zone_totals(totals, zones)
+
+
+def name_zone_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """Attach zone names to per-zone tip totals (``service``, ``zone_id``, ``total_tips``)."""
     names = bounded_broadcast(zone_lookup(zones))
     named = totals.join(names, "zone_id", "left").select(
         "service", "zone_id", "zone_name", "total_tips"
@@ -117,17 +122,25 @@ def rides_per_pickup_date(trips: DataFrame) -> DataFrame:
     )
 
 
-def _rides_and_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+def pair_with_weather(per_date: DataFrame, weather: DataFrame) -> DataFrame:
+    """Rides per date (``service``, ``date``, ``total_rides``) paired with each weather row of that date."""
     days = bounded_broadcast(daily_weather(weather))
-    return rides_per_pickup_date(trips).join(days, "date")
+    return per_date.join(days, "date")
+
+
+def _rides_and_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    return pair_with_weather(rides_per_pickup_date(trips), weather)
 
 
 def rides_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Rides per pickup date with that day's weather, fewest rides first."""
-    paired = _rides_and_weather(trips, weather).select(
-        "service", "date", "total_rides", "precipitation_mm", "temperature_c"
-    )
-    return sort_bounded(paired, "service", "total_rides", "date")
+    return order_weather_pairs(_rides_and_weather(trips, weather))
+
+
+def order_weather_pairs(paired: DataFrame) -> DataFrame:
+    """The report columns of date/weather pairs, fewest rides first."""
+    cols = paired.select("service", "date", "total_rides", "precipitation_mm", "temperature_c")
+    return sort_bounded(cols, "service", "total_rides", "date")
 
 
 def rides_vs_precipitation(trips: DataFrame, weather: DataFrame) -> DataFrame:

@@ -6,11 +6,17 @@ earlier contents of each folder, so running the job again after a failure
 leaves exactly the same 29 datasets. Each service's passenger outliers go to
 that service's own folder.
 
-Writes are independent Spark jobs over pruned scans of the trip tables; a
-small thread pool submits several at once so short jobs overlap instead of
-leaving executors idle between them. The job returns a manifest of what was
-written (dataset, service, rows read back from the folder) and logs the
-scalar metrics of :func:`taxilens.operators.metrics.service_summary`.
+Twelve of each service's datasets are small breakdowns. They are read from
+one grouping-sets aggregate of the trips
+(:func:`taxilens.operators.summary_sets.summary_sets`), computed in a single
+scan and kept as a reliable checkpoint, instead of one scan each. Only the
+row-level datasets (passenger outliers, trips with zone names) and the
+outliers' statistics read the trips again. Writes are independent Spark
+jobs; a small thread pool submits several at once so short jobs overlap.
+
+The job returns a manifest of what was written (dataset, service, rows read
+back from the folder) and logs the scalar metrics of
+:func:`taxilens.operators.metrics.service_summary`.
 """
 
 from __future__ import annotations
@@ -24,9 +30,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.functions.time import weekday_name_of
 from taxilens.operators import breakdowns, enrich, metrics
 from taxilens.operators import trips as trip_ops
-from taxilens.session import work_dir
+from taxilens.operators.common import sort_bounded
+from taxilens.operators.summary_sets import summary_sets, summary_view
+from taxilens.session import checkpoint_root, work_dir
 from taxilens.sources import SERVICE_NAMES, for_service, trips_from_folder, weather_from_folder, write_report
 from taxilens.sources.dimensions import zones_from_folder
 
@@ -76,22 +85,124 @@ def _service_dataset(inputs: Inputs, service: str, build) -> DataFrame:
     return report.where(F.col("service") == F.lit(service)).drop("service")
 
 
-def planned_datasets(inputs: Inputs) -> list[tuple[str, str | None, DataFrame]]:
-    """(dataset, service, report) for every dataset the job writes."""
-    plan: list[tuple[str, str | None, DataFrame]] = [
-        (TICKET_AVGS, None, metrics.avg_ticket_price(inputs.trips))
-    ]
+def _shared_service_datasets(
+    spark: SparkSession, sets: DataFrame, inputs: Inputs, service: str
+) -> dict[str, DataFrame]:
+    """The breakdown datasets of one service, read from the grouping-sets aggregate."""
+
+    def view(name: str) -> DataFrame:
+        return summary_view(sets, name).where(F.col("service") == F.lit(service))
+
+    def out(df: DataFrame, *order) -> DataFrame:
+        return sort_bounded(df, "service", *order).drop("service") if order else df.drop("service")
+
+    by_dropoff_hour = view("dropoff_hour").withColumnRenamed("dropoff_hour", "hour")
+    pickups = view("pickup_location").where(F.col("pickup_location").isNotNull()).select(
+        "service", F.col("pickup_location").alias("loc_id"), F.col("rides").alias("pickup_count")
+    )
+    dropoffs = view("dropoff_location").where(F.col("dropoff_location").isNotNull()).select(
+        "service", F.col("dropoff_location").alias("loc_id"), F.col("rides").alias("dropoff_count")
+    )
+    counts = pickups.join(dropoffs, ["service", "loc_id"]).withColumn(
+        "total_count", F.col("pickup_count") + F.col("dropoff_count")
+    )
+    this_service = spark.createDataFrame([(service,)], "service string")
+    return {
+        "payment_methods": out(
+            view("payment_type").select("service", "payment_type", F.col("payment_type_count").alias("count")),
+            F.desc("count"),
+            F.asc_nulls_last("payment_type"),
+        ),
+        "top_10_loc": out(
+            breakdowns.rank_locations(counts), "_rank"
+        ).select("loc_id", "pickup_count", "dropoff_count", "total_count"),
+        "hourly_avgs": out(
+            by_dropoff_hour.select("service", "hour", "avg_trip_distance", "avg_duration_in_seconds"), "hour"
+        ),
+        "weekly_avgs": out(
+            view("dropoff_weekday").select(
+                "service",
+                weekday_name_of(F.col("dropoff_weekday")).alias("day_of_week"),
+                F.col("dropoff_weekday").alias("day_of_week_num"),
+                "avg_trip_distance",
+                "avg_duration_in_seconds",
+            ),
+            "day_of_week_num",
+        ),
+        "avgs": this_service.join(view("service"), "service", "left").select(
+            "avg_trip_distance", "avg_duration_in_seconds"
+        ),
+        "rides_by_payment": out(view("payment_type").select("service", "payment_type", F.col("rides").alias("rides_count"))),
+        "rides_by_hour": out(
+            view("pickup_hour").select("service", F.col("pickup_hour").alias("hour"), F.col("rides").alias("rides_count")),
+            "hour",
+        ),
+        "max_tip_by_vendor": out(view("vendor").select("service", "vendor_id", "max_tip")),
+        "fares_by_day": out(
+            view("month_dropoff_date")
+            .where(F.col("month_dropoff_date").isNotNull())
+            .select("service", F.col("month_dropoff_date").alias("date"), "total_fares"),
+            "date",
+        ),
+        "rides_with_weather": enrich.order_weather_pairs(
+            enrich.pair_with_weather(
+                view("pickup_date").select(
+                    "service", F.col("pickup_date").alias("date"), F.col("rides").alias("total_rides")
+                ),
+                inputs.weather,
+            )
+        ).drop("service"),
+        "peak_hour": out(
+            by_dropoff_hour.select("service", "hour", F.col("rides").alias("total_rides")),
+            F.desc("total_rides"),
+            "hour",
+        ),
+        "tips_by_zone": enrich.name_zone_totals(
+            view("pickup_zone").select("service", F.col("pickup_zone").alias("zone_id"), "total_tips"),
+            inputs.zones,
+        ).drop("service"),
+    }
+
+
+def _ticket_avgs(sets: DataFrame) -> DataFrame:
+    per_service = summary_view(sets, "service")
+
+    def price(service: str):
+        return F.max(F.when(F.col("service") == F.lit(service), F.col("avg_total_amount")))
+
+    return per_service.agg(price("yellow").alias("yellow_price"), price("green").alias("green_price"))
+
+
+def planned_datasets(
+    inputs: Inputs, shared: bool = True
+) -> list[tuple[str, str | None, DataFrame]]:
+    """(dataset, service, report) for every dataset the job writes.
+
+    With ``shared`` the breakdowns come from one checkpointed grouping-sets
+    aggregate; otherwise every dataset runs its standalone report.
+    """
+    spark = inputs.trips.sparkSession
+    if shared:
+        checkpoint_root(spark)
+        sets = summary_sets(inputs.trips).checkpoint()
+        plan: list[tuple[str, str | None, DataFrame]] = [(TICKET_AVGS, None, _ticket_avgs(sets))]
+    else:
+        plan = [(TICKET_AVGS, None, metrics.avg_ticket_price(inputs.trips))]
     for service in SERVICE_NAMES:
+        derived = _shared_service_datasets(spark, sets, inputs, service) if shared else {}
         for prefix, build in SERVICE_DATASETS:
-            plan.append((f"{prefix}_{service}", service, _service_dataset(inputs, service, build)))
+            df = derived.get(prefix)
+            if df is None:
+                df = _service_dataset(inputs, service, build)
+            plan.append((f"{prefix}_{service}", service, df))
     return plan
 
 
 def run_full_report(
-    spark: SparkSession, inputs: Inputs, out_root: str, writers: int = WRITERS
+    spark: SparkSession, inputs: Inputs, out_root: str, writers: int = WRITERS, shared: bool = True
 ) -> ReportRun:
     """Write every dataset under ``out_root`` and return the manifest and summary."""
-    plan = planned_datasets(inputs)
+    plan = planned_datasets(inputs, shared)
 
     def write(item):
         name, service, df = item

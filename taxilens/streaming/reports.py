@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.time import in_month, wall_clock_instant, wall_clock_of
 from taxilens.functions.values import location_key
+from taxilens.operators import breakdowns
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR, TOP_K, location_counts
 from taxilens.operators.enrich import attach_zone_names
 
@@ -80,12 +81,8 @@ def location_totals(trips: DataFrame) -> KeyedStream:
 
 def rank_locations(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` locations per service from a (static) table of location counts."""
-    rank = Window.partitionBy("service").orderBy(F.desc("total_count"), F.asc("loc_id"))
-    return (
-        counts.where((F.col("pickup_count") > 0) & (F.col("dropoff_count") > 0))
-        .withColumn("_rank", F.row_number().over(rank))
-        .where(F.col("_rank") <= k)
-        .select("service", "loc_id", "pickup_count", "dropoff_count", "total_count")
+    return breakdowns.rank_locations(counts, k).select(
+        "service", "loc_id", "pickup_count", "dropoff_count", "total_count"
     )
 
 

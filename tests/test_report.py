@@ -28,3 +28,20 @@ def test_full_report_manifest_and_rerun(spark, small_dir, tmp_path):
         assert written.where(f"passenger_count <= {threshold}").count() == 0
     again = {r.dataset: (r.service, r.row_count) for r in report.full_report(spark, small_dir, root).collect()}
     assert again == first
+
+
+def test_shared_breakdowns_equal_standalone_reports(spark, odd_dir, tmp_path):
+    from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
+    from tests.compare import assert_same_rows
+
+    inputs = report.Inputs(
+        trips_from_folder(spark, odd_dir), zones_from_folder(spark, odd_dir), weather_from_folder(spark, odd_dir)
+    )
+    shared = {name: df for name, _, df in report.planned_datasets(inputs, shared=True)}
+    alone = {name: df for name, _, df in report.planned_datasets(inputs, shared=False)}
+    assert list(shared) == list(alone)
+    for name in shared:
+        a, b = shared[name], alone[name]
+        assert a.columns == b.columns, name
+        assert [f.dataType for f in a.schema] == [f.dataType for f in b.schema], name
+        assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()], name)
