@@ -42,8 +42,37 @@ GOLDEN_WEATHER = [
 ]
 
 
-def trip_table(rows, prefix: str, extra_columns: bool = False) -> pa.Table:
-    """A meter export of ``rows`` (golden-trip layout) with ``prefix`` timestamps."""
+# Columns of a full meter export beyond the golden layout, all null here.
+EXPORT_EXTRAS = {
+    "tpep": {
+        "RatecodeID": pa.int64(),
+        "store_and_fwd_flag": pa.string(),
+        "extra": pa.float64(),
+        "mta_tax": pa.float64(),
+        "tolls_amount": pa.float64(),
+        "improvement_surcharge": pa.float64(),
+        "congestion_surcharge": pa.float64(),
+        "Airport_fee": pa.float64(),
+    },
+    "lpep": {
+        "RatecodeID": pa.int64(),
+        "store_and_fwd_flag": pa.string(),
+        "extra": pa.float64(),
+        "mta_tax": pa.float64(),
+        "tolls_amount": pa.float64(),
+        "ehail_fee": pa.float64(),
+        "improvement_surcharge": pa.float64(),
+        "trip_type": pa.int64(),
+        "congestion_surcharge": pa.float64(),
+    },
+}
+
+
+def trip_table(rows, prefix: str, extra_columns: bool = False, full_layout: bool = False) -> pa.Table:
+    """A meter export of ``rows`` (golden-trip layout) with ``prefix`` timestamps.
+
+    ``full_layout`` adds the remaining export columns as nulls.
+    """
     cols = list(zip(*rows)) if rows else [[] for _ in range(12)]
     data = {
         "VendorID": pa.array(cols[1], pa.int32()),
@@ -58,6 +87,9 @@ def trip_table(rows, prefix: str, extra_columns: bool = False) -> pa.Table:
         "tip_amount": pa.array(cols[10], pa.float64()),
         "total_amount": pa.array(cols[11], pa.float64()),
     }
+    if full_layout:
+        for name, dtype in EXPORT_EXTRAS[prefix].items():
+            data[name] = pa.nulls(len(rows), dtype)
     table = pa.table(data)
     if extra_columns:
         # Reordered, with a column the engine does not know.
@@ -66,11 +98,13 @@ def trip_table(rows, prefix: str, extra_columns: bool = False) -> pa.Table:
     return table
 
 
-def write_folder(folder: str, yellow, green, zones=GOLDEN_ZONES, weather=GOLDEN_WEATHER) -> str:
+def write_folder(
+    folder: str, yellow, green, zones=GOLDEN_ZONES, weather=GOLDEN_WEATHER, full_layout: bool = False
+) -> str:
     """Write a table folder with the given trips, zones and weather; returns the folder."""
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(trip_table(yellow, "tpep"), table_path(folder, YELLOW_TRIPS))
-    pq.write_table(trip_table(green, "lpep"), table_path(folder, GREEN_TRIPS))
+    pq.write_table(trip_table(yellow, "tpep", full_layout=full_layout), table_path(folder, YELLOW_TRIPS))
+    pq.write_table(trip_table(green, "lpep", full_layout=full_layout), table_path(folder, GREEN_TRIPS))
     zid, zname = zip(*zones) if zones else ([], [])
     pq.write_table(
         pa.table({"LocationID": pa.array(zid, pa.int64()), "zone": pa.array(zname, pa.string())}),
