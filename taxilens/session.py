@@ -23,6 +23,10 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Larger scan splits mean fewer tasks over very large inputs; adaptive
+    # execution then sizes shuffle partitions from the data (128 MB each).
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Remove checkpoint files of iterative jobs once their data is unreferenced.
