@@ -17,7 +17,6 @@ from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
 from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
-from taxilens.sources.tables import TAXI_ZONES, WEATHER_DAILY, table_path
 
 
 def folder_tag(folder: str) -> str:
@@ -33,11 +32,13 @@ def read_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return sources.read_weather(spark, table_path(folder, WEATHER_DAILY))
+    """The daily weather series of a table folder, ``time`` kept as text."""
+    return weather_from_folder(spark, folder)
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return sources.read_zones(spark, table_path(folder, TAXI_ZONES))
+    """The taxi-zone lookup of a table folder, text kept as stored."""
+    return zones_from_folder(spark, folder)
 
 
 def write_report(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

@@ -8,6 +8,9 @@ always kept as text and extra or reordered columns do no harm.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +68,17 @@ def read_weather(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return raw.select(*cols)
 
 
+def _from_folder(spark: SparkSession, folder: str, table: str, reader) -> DataFrame:
+    """Read ``<table>.parquet`` from a table folder, or ``<table>.csv`` when there is no Parquet copy."""
+    try:
+        return reader(spark, table_path(folder, table), "parquet")
+    except AnalysisException:
+        return reader(spark, os.path.join(folder, f"{table}.csv"), "csv")
+
+
 def zones_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return read_zones(spark, table_path(folder, TAXI_ZONES))
+    return _from_folder(spark, folder, TAXI_ZONES, read_zones)
 
 
 def weather_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return read_weather(spark, table_path(folder, WEATHER_DAILY))
+    return _from_folder(spark, folder, WEATHER_DAILY, read_weather)

@@ -75,3 +75,17 @@ def test_write_report_replaces_folder_contents(spark, tmp_path):
     again = write_report(second, out)
     assert [tuple(r) for r in again.collect()] == [(9, "z")]
     assert os.path.isdir(out)
+
+
+def test_table_folder_falls_back_to_csv_dimensions(spark, tmp_path):
+    from taxilens.plans import batch
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    # Made-up dimension files in the published CSV layout, no Parquet copies.
+    (folder / "taxi_zones.csv").write_text("LocationID,Borough,zone,service_zone\n7,Queens,Astoria,Boro Zone\n")
+    (folder / "weather_daily.csv").write_text(
+        "time,precipitation_sum (mm),temperature_2m_mean (°C)\n2/7/2024,0.3,1.5\n", encoding="utf-8"
+    )
+    assert [tuple(r) for r in batch.read_zones(spark, str(folder)).collect()] == [(7, "Queens", "Astoria", "Boro Zone")]
+    assert [tuple(r) for r in batch.read_weather(spark, str(folder)).collect()] == [("2/7/2024", 0.3, 1.5)]
