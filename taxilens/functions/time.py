@@ -81,13 +81,18 @@ def time_of_day_key(c: str | Column) -> Column:
     number the low 21 bits, so equal times of day are ordered by date, which
     is the order of the full timestamps. A plain ``long`` keeps ``min_by`` /
     ``max_by`` in code-generated hash aggregation. Null in, null out.
+
+    Whole seconds come from ``unix_timestamp``, which reads a zone-less time
+    without any zone rule. The microseconds within the second come from the
+    value as a zoned timestamp: zone offsets are whole seconds, so that part
+    is never shifted, and everything stays in long arithmetic.
     """
     ts = _c(c)
-    micros_of_day = (
-        (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
-        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    secs = F.unix_timestamp(ts)
+    micros_of_day = F.pmod(secs, F.lit(86400)) * F.lit(1_000_000) + F.pmod(
+        F.unix_micros(ts.cast("timestamp")), F.lit(1_000_000)
     )
-    day = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long") + F.lit(_DAY_OFFSET)
+    day = F.floor(secs / F.lit(86400)).cast("long") + F.lit(_DAY_OFFSET)
     return F.shiftleft(micros_of_day, _DAY_BITS) + day
 
 

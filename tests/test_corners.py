@@ -38,6 +38,9 @@ def test_wall_clock_in_daylight_saving_gap(spark, tmp_path, new_york):
     assert (f.hour, f.day_of_week, f.day_of_week_num) == (2, "Sunday", 1)
     assert f.duration_in_seconds == 1801
     assert batch.rides_by_hour(spark, folder).first().hour == 1
+    ranked = batch.earliest_latest_ride(spark, folder).where("service = 'yellow'").first()
+    assert ranked.earliest_pickup == dt.datetime(2024, 3, 10, 1, 59, 59, 700000)
+    assert ranked.latest_dropoff == dt.datetime(2024, 3, 10, 2, 30, 0, 200000)
 
 
 def test_nan_distance_and_sub_second_times(spark, tmp_path):
@@ -77,7 +80,17 @@ def test_single_passenger_value_gives_null_threshold(spark, tmp_path):
     assert batch.unusual_passenger_trips(spark, folder).count() == 0
 
 
-def test_earliest_latest_ties_use_full_timestamp(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_earliest_latest_ties_use_full_timestamp(spark, tmp_path, zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_earliest_latest_ties(spark, tmp_path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _check_earliest_latest_ties(spark, tmp_path):
     folder = write_folder(
         str(tmp_path),
         [
