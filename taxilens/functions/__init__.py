@@ -15,6 +15,7 @@ from taxilens.functions.time import (
     pickup_hour,
     time_of_day_key,
     wall_clock_instant,
+    wall_clock_literal,
     wall_clock_of,
     weekday_name,
     weekday_name_of,
@@ -42,6 +43,7 @@ __all__ = [
     "strict_date",
     "time_of_day_key",
     "wall_clock_instant",
+    "wall_clock_literal",
     "wall_clock_of",
     "weekday_name",
     "weekday_name_of",

@@ -96,6 +96,16 @@ def time_of_day_key(c: str | Column) -> Column:
     return F.shiftleft(micros_of_day, _DAY_BITS) + day
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from its text, so neither the session time zone nor the Python
+    process's zone moves it (a Python ``datetime`` passed to ``lit`` would
+    become a zoned timestamp first).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_month(c: str | Column, year: int, month: int) -> Column:
     """Half-open ``[first of month, first of next month)`` test on a wall-clock time.
 
@@ -105,7 +115,7 @@ def in_month(c: str | Column, year: int, month: int) -> Column:
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     ts = _c(c)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock_literal(start)) & (ts < wall_clock_literal(end))
 
 
 _EPOCH_NTZ = dt.datetime(1970, 1, 1)
@@ -127,7 +137,7 @@ def wall_clock_of(instant: str | Column) -> Column:
     secs = F.unix_seconds(_c(instant))
     days = F.floor(secs / F.lit(86400)).cast("int")
     rest = (secs - days.cast("long") * F.lit(86400)).cast("int")
-    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=rest)
+    return wall_clock_literal(_EPOCH_NTZ) + F.make_dt_interval(days=days, secs=rest)
 
 
 def hour_start(c: str | Column) -> Column:

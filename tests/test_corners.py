@@ -180,3 +180,29 @@ def test_null_vendor_fare_tip_and_timestamp(spark, tmp_path):
     hours = {r.hour: r.rides_count for r in batch.rides_by_hour(spark, folder).collect()}
     assert hours == {None: 1, 10: 1, 11: 1}
     assert batch.ride_count(spark, folder).where("service = 'yellow'").first().total_rides == 3
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, tmp_path, zone):
+    from taxilens.functions.time import wall_clock_instant, wall_clock_of
+
+    def run():
+        fares = sorted(tuple(r) for r in batch.fares_by_day(spark, small_dir).collect())
+        forecast = batch.zone_demand_forecast(spark, small_dir)
+        span = forecast.agg({"hour_start": "min"}).first()[0], forecast.agg({"hour_start": "max"}).first()[0]
+        quality = sorted(tuple(r) for r in batch.trip_quality_summary(spark, small_dir).collect())
+        frame = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 5),)], "ts timestamp_ntz")
+        round_trip = frame.select(wall_clock_of(wall_clock_instant("ts")).alias("t")).first().t
+        return fares, span, quality, round_trip
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        expected = run()
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert expected[1] == (dt.datetime(2024, 2, 23, 0, 0), dt.datetime(2024, 2, 29, 23, 0))
+    assert expected[3] == dt.datetime(2024, 3, 10, 2, 30, 5)
+    assert got == expected
