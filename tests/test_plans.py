@@ -72,3 +72,13 @@ def test_outliers_sort_by_range_over_materialized_rows(spark, small_dir):
     text = formatted(batch.unusual_passenger_trips(spark, small_dir))
     assert "rangepartitioning" in text
     assert "Scan parquet" not in text  # the sort reads the checkpointed outliers
+
+
+def test_report_breakdowns_share_one_scan(spark, small_dir):
+    from taxilens.operators.summary_sets import summary_sets
+    from taxilens.sources import trips_from_folder
+
+    tree = formatted(summary_sets(trips_from_folder(spark, small_dir))).split("\n\n")[0]
+    assert tree.count("Expand") == 1
+    assert tree.count("Scan parquet") == 2  # one scan per service's trip file
+    assert tree.count("Exchange") == 1  # a single shuffle finishes every grouping set
