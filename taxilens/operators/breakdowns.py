@@ -40,7 +40,7 @@ def hourly_averages(trips: DataFrame) -> DataFrame:
     per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
         *_mean_distance_and_duration()
     )
-    return sort_bounded(per_hour, "service", "hour")
+    return sort_bounded(per_hour, "hour", "service")
 
 
 def weekday_averages(trips: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def weekday_averages(trips: DataFrame) -> DataFrame:
             "avg_duration_in_seconds",
         )
     )
-    return sort_bounded(per_day, "service", "day_of_week_num")
+    return sort_bounded(per_day, "day_of_week_num", "service")
 
 
 def rides_by_payment_type(trips: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def rides_by_hour(trips: DataFrame) -> DataFrame:
     per_hour = trips.groupBy("service", F.hour("pickup_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("rides_count")
     )
-    return sort_bounded(per_hour, "service", "hour")
+    return sort_bounded(per_hour, "hour", "service")
 
 
 def max_tip_by_vendor(trips: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def fares_by_day(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_
         .groupBy("service", F.to_date("dropoff_ts").alias("date"))
         .agg(F.sum("fare_amount").alias("total_fares"))
     )
-    return sort_bounded(per_day, "service", "date")
+    return sort_bounded(per_day, "date", "service")
 
 
 def location_counts(trips: DataFrame) -> DataFrame:
@@ -135,7 +135,9 @@ def rank_locations(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_locations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` busiest locations per service among those with both pickups and dropoffs."""
-    return sort_bounded(rank_locations(location_counts(trips), k), "service", "_rank").select(
+    return sort_bounded(
+        rank_locations(location_counts(trips), k), F.desc("total_count"), "loc_id", "service"
+    ).select(
         "service", "loc_id", "pickup_count", "dropoff_count", "total_count"
     )
 
@@ -145,7 +147,7 @@ def peak_hours(trips: DataFrame) -> DataFrame:
     per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("total_rides")
     )
-    return sort_bounded(per_hour, "service", F.desc("total_rides"), "hour")
+    return sort_bounded(per_hour, F.desc("total_rides"), "hour", "service")
 
 
 def top_payment_methods(trips: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def top_payment_methods(trips: DataFrame) -> DataFrame:
     per_type = trips.groupBy("service", "payment_type").agg(
         F.count("payment_type").alias("count")
     )
-    return sort_bounded(per_type, "service", F.desc("count"), F.asc_nulls_last("payment_type"))
+    return sort_bounded(per_type, F.desc("count"), F.asc_nulls_last("payment_type"), "service")
 
 
 def zone_pair_flows(trips: DataFrame) -> DataFrame:

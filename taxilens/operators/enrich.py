@@ -113,7 +113,7 @@ def name_zone_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
     named = totals.join(names, "zone_id", "left").select(
         "service", "zone_id", "zone_name", "total_tips"
     )
-    return sort_bounded(named, "service", "zone_id")
+    return sort_bounded(named, "zone_id", "service")
 
 
 def rides_per_pickup_date(trips: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def rides_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def order_weather_pairs(paired: DataFrame) -> DataFrame:
     """The report columns of date/weather pairs, fewest rides first."""
     cols = paired.select("service", "date", "total_rides", "precipitation_mm", "temperature_c")
-    return sort_bounded(cols, "service", "total_rides", "date")
+    return sort_bounded(cols, "total_rides", "date", "service")
 
 
 def rides_vs_precipitation(trips: DataFrame, weather: DataFrame) -> DataFrame:

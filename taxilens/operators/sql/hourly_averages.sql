@@ -1,4 +1,4 @@
 SELECT service, CAST(hour(dropoff_ts) AS INTEGER) AS hour,
        avg(trip_distance) AS avg_trip_distance, avg(duration_s) AS avg_duration_in_seconds
 FROM timed GROUP BY service, hour(dropoff_ts)
-ORDER BY service, hour
+ORDER BY hour, service

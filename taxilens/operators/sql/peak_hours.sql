@@ -1,3 +1,3 @@
 SELECT service, CAST(hour(dropoff_ts) AS INTEGER) AS hour, count(*) AS total_rides
 FROM trips GROUP BY service, hour(dropoff_ts)
-ORDER BY service, total_rides DESC, hour
+ORDER BY total_rides DESC, hour, service

@@ -1,3 +1,3 @@
 SELECT service, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS rides_count
 FROM trips GROUP BY service, hour(pickup_ts)
-ORDER BY service, hour
+ORDER BY hour, service

@@ -4,4 +4,4 @@ WITH per_date AS (
 )
 SELECT p.service, p.date, p.total_rides, w.precipitation_mm, w.temperature_c
 FROM per_date p JOIN weather_days w ON p.date = w.date
-ORDER BY p.service, p.total_rides, p.date
+ORDER BY p.total_rides, p.date, p.service

@@ -13,4 +13,4 @@ ranked AS (
   FROM counts WHERE pickup_count > 0 AND dropoff_count > 0
 )
 SELECT service, loc_id, pickup_count, dropoff_count, total_count FROM ranked WHERE rk <= 10
-ORDER BY service, rk
+ORDER BY total_count DESC, loc_id, service

@@ -4,4 +4,4 @@ WITH totals AS (
 )
 SELECT t.service, CAST(t.zone_id AS INTEGER) AS zone_id, z.zone_name, t.total_tips
 FROM totals t LEFT JOIN zone_rows z ON t.zone_id = z.zone_id
-ORDER BY t.service, t.zone_id
+ORDER BY t.zone_id, t.service

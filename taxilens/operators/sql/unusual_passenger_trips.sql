@@ -3,4 +3,4 @@ FROM trips t
 JOIN (SELECT service, avg(passenger_count) + 2 * stddev_samp(passenger_count) AS threshold
       FROM trips GROUP BY service) s ON t.service = s.service
 WHERE t.passenger_count > s.threshold
-ORDER BY t.service, t.passenger_count DESC
+ORDER BY t.passenger_count DESC, t.service

@@ -62,6 +62,6 @@ def unusual_passenger_trips(
             checkpoint_root(trips.sparkSession)
             out = out.checkpoint()
         out = out.orderBy(
-            "service", F.desc("passenger_count"), "pickup_ts", "dropoff_ts", "VendorID"
+            F.desc("passenger_count"), "service", "pickup_ts", "dropoff_ts", "VendorID"
         )
     return out

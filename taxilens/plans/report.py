@@ -94,7 +94,7 @@ def _shared_service_datasets(
         return summary_view(sets, name).where(F.col("service") == F.lit(service))
 
     def out(df: DataFrame, *order) -> DataFrame:
-        return sort_bounded(df, "service", *order).drop("service") if order else df.drop("service")
+        return sort_bounded(df, *order).drop("service") if order else df.drop("service")
 
     by_dropoff_hour = view("dropoff_hour").withColumnRenamed("dropoff_hour", "hour")
     pickups = view("pickup_location").where(F.col("pickup_location").isNotNull()).select(

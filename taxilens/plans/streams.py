@@ -104,7 +104,7 @@ def stream_top_locations(
     query.awaitTermination()
     schema = reports.rank_locations(spark.createDataFrame([], counts.schema)).schema
     ranking = read_latest_snapshot(spark, out_path, schema)
-    return sort_bounded(ranking, "service", F.desc("total_count"), "loc_id")
+    return sort_bounded(ranking, F.desc("total_count"), "loc_id", "service")
 
 
 def stream_hourly_windows(

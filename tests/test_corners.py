@@ -206,3 +206,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir, tmp_path,
     assert expected[1] == (dt.datetime(2024, 2, 23, 0, 0), dt.datetime(2024, 2, 29, 23, 0))
     assert expected[3] == dt.datetime(2024, 3, 10, 2, 30, 5)
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("hourly_averages", lambda r: r.hour),
+        ("weekday_averages", lambda r: r.day_of_week_num),
+        ("rides_by_hour", lambda r: r.hour),
+        ("fares_by_day", lambda r: r.date),
+        ("peak_hours", lambda r: (-r.total_rides, r.hour)),
+        ("top_payment_methods", lambda r: -r["count"]),
+        ("top_locations", lambda r: (-r.total_count, r.loc_id)),
+        ("tips_by_zone", lambda r: r.zone_id),
+        ("rides_with_weather", lambda r: (r.total_rides, r.date)),
+        ("unusual_passenger_trips", lambda r: -r.passenger_count),
+    ],
+)
+def test_report_order_holds_over_the_whole_result(spark, small_dir, name, key):
+    keys = [key(r) for r in getattr(batch, name)(spark, small_dir).collect()]
+    assert keys == sorted(keys)
