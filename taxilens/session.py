@@ -10,7 +10,6 @@ required, because executors cannot see a machine-local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,29 +57,30 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if needed.
+    """The shared folder for lineage cuts, stream progress and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). If
+    This is the folder named by ``spark.checkpoint.dir``, or the one given to
+    ``SparkContext.setCheckpointDir``. It is the configured folder itself, not
+    the new subfolder that Spark makes in it for each application, so a process
+    started later with the same setting finds what an earlier one left. If
     neither is set, a local-mode session gets a fresh temporary folder; any
-    other session raises, since lineage cuts and stream progress must live
-    on storage every executor shares.
+    other session raises, since these files must live on storage every executor
+    shares. After the call, ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (current and current.rsplit("/", 1)[0])
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="taxilens-ckpt-")
-    if not sc.getCheckpointDir():
+    if not current:
         sc.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder (inside the checkpoint root)."""
-    base = checkpoint_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "taxilens-work", *parts)
+    """A path under the shared folder, in the file system that its setting names."""
+    return "/".join([checkpoint_root(spark).rstrip("/"), "taxilens-work", *parts])
