@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row.
+
+    Spark inlines a column into the expressions above it. Inside a lambda that
+    would compute it again for every element; a lambda variable is not inlined.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` in lower case, in order; null has none."""
     parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_SEPARATORS)

@@ -7,8 +7,11 @@ a whole table and returns one row per document (or vector).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.llm.common import read_table
+from taxilens.llm.decontaminate import contamination
+from taxilens.llm.mixing import mix_sources
 from taxilens.llm.site_lines import drop_boilerplate_lines
 
 
@@ -16,3 +19,20 @@ def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that their own source repeats on many of its pages."""
     docs = drop_boilerplate_lines(read_table(spark, folder, "documents"))
     return docs.select("doc_id", "source", "n_lines", "n_dropped", "text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with the items of the benchmark."""
+    docs, items = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return contamination(docs, items).select(
+        "doc_id", "n_words", "n_hit", "n_items",
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture with set source weights takes from every document."""
+    return mix_sources(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "repeats"
+    )
