@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.common import WORD_SEPARATORS, fresh_name, let, stored, words_of
+from taxilens.llm.common import fresh_name, let, stored, words_of
+from taxilens.operators.common import bounded_broadcast
 
 SPAN = 10
 GRAM = 5
@@ -46,10 +47,6 @@ def _place(gram: int):
     return lambda h, i: F.struct(h.alias("hash"), i.alias("pos"), F.lit(gram).alias("gram"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else df
-
-
 def benchmark_fingerprints(
     items: DataFrame, item_id: str = "item_id", text: str = "text", span: int = SPAN, k: int = GRAM
 ) -> DataFrame:
@@ -119,14 +116,14 @@ def leaked_spans(
         keyed.select(
             "doc", "text_hash", F.explode(let(words_of(F.col("doc_text")), fingerprints)).alias("hash")
         )
-        .join(_small(prints.select("hash").distinct()), "hash")
+        .join(bounded_broadcast(prints.select("hash").distinct(), MAX_BROADCAST_ROWS), "hash")
         .groupBy("doc", "text_hash")
         .agg(F.collect_set("hash").alias("hashes")),
         "benchmark-matches",
     )
 
     # Only documents with a match are looked at again, to find where it stands.
-    match = _small(found.toDF("of_doc", "of_hash", "hashes"))
+    match = bounded_broadcast(found.toDF("of_doc", "of_hash", "hashes"), MAX_BROADCAST_ROWS)
     again = keyed.join(
         match, keyed.doc.eqNullSafe(match.of_doc) & (keyed.text_hash == match.of_hash)
     )
@@ -198,7 +195,7 @@ def contamination(
         "contamination",
     )
     names = [fresh_name(docs, x) for x in ("_doc", "_text_hash", "_n_hit", "_item_ids")]
-    result = _small(result.toDF(*names))
+    result = bounded_broadcast(result.toDF(*names), MAX_BROADCAST_ROWS)
     of_doc, of_hash, n_hit, ids = (F.col(x) for x in names)
     joined = docs.join(
         result, docs[doc_id].eqNullSafe(of_doc) & (F.xxhash64(docs[text]) == of_hash), "left"

@@ -6,13 +6,53 @@ a whole table and returns one row per document (or vector).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.classifier import Features, character_features, score, train, word_features
 from taxilens.llm.common import read_table
 from taxilens.llm.decontaminate import contamination
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.site_lines import drop_boilerplate_lines
+from taxilens.operators.common import bounded_broadcast
+
+# Labels (a number and a flag each) up to this many are broadcast to the documents.
+MAX_BROADCAST_LABELS = 1_000_000
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """The fold of a document: a checksum of its id as text, so it never changes."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def label_scores(
+    docs: DataFrame, labels: DataFrame, label: str, features: Features, folds: int, held_out: int
+) -> DataFrame:
+    """Score every document for a label, learned from the folds other than ``held_out``."""
+    known = labels.select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("label").isNotNull() & (fold(F.col("of"), folds) != held_out))
+    known = bounded_broadcast(known, MAX_BROADCAST_LABELS)
+    model = train(docs.join(known, F.col("doc_id") == F.col("of")), features, F.xxhash64("doc_id"))
+    return score(docs, model).withColumns(
+        {
+            "held_out": fold(F.col("doc_id"), folds) == held_out,
+            "predicted": (F.col("score") >= 0.5).cast("int"),
+        }
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, judged by its words."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    scored = label_scores(docs, labels, "quality", word_features, folds=3, held_out=1)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, judged by its character n-grams."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    scored = label_scores(docs, labels, "toxic", character_features, folds=5, held_out=0)
+    return scored.select("doc_id", "held_out", "score", "predicted")
 
 
 def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
