@@ -23,9 +23,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.hashing import byte_gram_hashes, pieces, run_hashes, text_bytes, word_hashes
+from taxilens.llm.hashing import byte_gram_hashes, distinct, pieces, run_hashes, text_bytes, word_hashes
 
-BITS = 18
+BITS = 20
+CHARACTERS = (5, 8)
 # Labelled documents used for the linear fit; counts use all of them.
 FIT_DOCUMENTS = 6_000
 CALIBRATION_SHARE = 0.25
@@ -36,12 +37,10 @@ EPOCHS = 10
 Features = Callable[[str | None], np.ndarray]
 
 
-def _distinct(parts: Iterable[np.ndarray], bits: int = BITS) -> np.ndarray:
-    """Distinct buckets of hashes, without sorting them all."""
-    seen = np.zeros(1 << bits, dtype=bool)
-    for hashes in parts:
-        seen[(hashes >> np.uint64(64 - bits)).astype(np.int64)] = True
-    return np.flatnonzero(seen).astype(np.int32)
+def _distinct(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Distinct buckets of hashes."""
+    buckets = [distinct((hashes >> np.uint64(64 - BITS)).astype(np.int32)) for hashes in parts]
+    return distinct(np.concatenate(buckets))
 
 
 # Letters and digits reduced to their kind; other ASCII characters stay.
@@ -67,9 +66,13 @@ def word_features(text: str | None) -> np.ndarray:
 
 
 def character_features(text: str | None) -> np.ndarray:
-    """Distinct runs of three to five bytes of a text, as bucket numbers."""
+    """Distinct runs of 5 and of 8 bytes of a text, as bucket numbers.
+
+    The long runs hold the start of a word with the blank before it. Very long texts
+    are cut into pieces at white space.
+    """
     return _distinct(
-        byte_gram_hashes(piece, n) for piece in pieces(text_bytes(text)) for n in (3, 4, 5)
+        byte_gram_hashes(b" " + piece, n) for piece in pieces(text_bytes(text)) for n in CHARACTERS
     )
 
 

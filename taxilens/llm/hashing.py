@@ -32,6 +32,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; on integers much faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64."""
     if not _powers or len(_powers[0]) < n:
@@ -89,11 +97,9 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 def byte_gram_hashes(text: bytes, n: int) -> np.ndarray:
     """A hash of each run of ``n`` (up to 8) bytes, in order."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    count = len(data) - n + 1
+    count = len(text) - n + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
-    packed = np.zeros(count, dtype=np.uint64)
-    for i in range(n):
-        packed = (packed << np.uint64(8)) | data[i : i + count]
-    return mixed(packed + np.uint64(n * _BASE & (1 << 64) - 1))
+    # every run of 8 bytes as one number, without a copy per byte
+    runs = np.ndarray((count,), dtype="<u8", buffer=text + bytes(8), strides=(1,))
+    return mixed((runs & np.uint64((1 << 8 * n) - 1)) + np.uint64(n * _BASE & (1 << 64) - 1))
