@@ -13,6 +13,7 @@ from taxilens.llm.classifier import Features, character_features, score, train,
 from taxilens.llm.common import read_table
 from taxilens.llm.decontaminate import contamination
 from taxilens.llm.mixing import mix_sources
+from taxilens.llm.shingle_join import near_duplicates
 from taxilens.llm.site_lines import drop_boilerplate_lines
 from taxilens.operators.common import bounded_broadcast
 
@@ -76,3 +77,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "repeats"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
