@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from taxilens.llm.hashing import byte_gram_hashes, distinct, pieces, run_hashes, text_bytes, word_hashes
 
 BITS = 20
+SLICE = 1 << 14
 CHARACTERS = (5, 8)
 # Labelled documents used for the linear fit; counts use all of them.
 FIT_DOCUMENTS = 6_000
@@ -156,6 +157,13 @@ def fit_logistic(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _pack(rows: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one slice of the buckets as one dense array."""
+    counts = np.zeros((SLICE, 2))
+    counts[rows["feature"] % SLICE] = rows[["n0", "n1"]]
+    return pd.DataFrame({"slice": [rows["feature"].iloc[0] // SLICE], "counts": [counts.tobytes()]})
+
+
 def train(labelled: DataFrame, features: Features, order: Column) -> TextClassifier | None:
     """Fit a classifier on ``labelled`` (``text``, ``label`` 0 or 1).
 
@@ -176,13 +184,15 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
     totals = (per_class.get(0, 0), per_class.get(1, 0))
     if not all(totals):
         return None
-    # one row per bucket at the most
-    counted = (
+    packed = (
         data.mapInPandas(count, "feature long, n0 long, n1 long").groupBy("feature")
-        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
+        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        .groupBy(F.floor(F.col("feature") / SLICE).alias("slice"))
+        .applyInPandas(_pack, "slice long, counts binary")
     )
     counts = np.zeros((1 << BITS, 2))
-    counts[counted["feature"]] = counted[["n0", "n1"]]
+    for row in packed.toLocalIterator():  # 2^BITS pairs of counts, in slices
+        counts[row.slice * SLICE :][:SLICE] = np.frombuffer(row.counts).reshape(-1, 2)
     scale = log_count_ratios(counts, totals)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -189,3 +189,19 @@ def mix_sources(
         .join(plan.drop("chance"), F.col("source").eqNullSafe(F.col("of")))
         .select(*keys, "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken"))
     )
+
+
+def take_mixture(
+    docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", **settings
+) -> DataFrame:
+    """The documents of the mixture, with all their columns and ``repeats``, 1 or more.
+
+    Documents that the mixture leaves out are gone. ``repeats`` replaces an input
+    column of that name. Settings and the treatment of odd rows are those of
+    :func:`mix_sources`.
+    """
+    taken = mix_sources(docs, doc_id, source, text, **settings).where(F.col("repeats") > 0)
+    keys = {"_doc": docs[doc_id], "_source": docs[source], "_size": word_count(docs[text])}
+    taken = taken.select("doc_id", "source", "size", "repeats").distinct().toDF(*keys, "_repeats")
+    same = reduce(lambda a, b: a & b, [taken[name].eqNullSafe(value) for name, value in keys.items()])
+    return docs.join(taken, same).withColumn("repeats", F.col("_repeats")).drop(*keys, "_repeats")

@@ -42,6 +42,16 @@ def label_scores(
     )
 
 
+def toxic_scores_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All columns of ``docs`` and ``_toxicity``, learned from every labelled document."""
+    known = labels.select(F.col("doc_id").alias("_of"), F.col("toxic").cast("int").alias("_label"))
+    known = bounded_broadcast(known.where(F.col("_label").isNotNull()), MAX_BROADCAST_LABELS)
+    labelled = docs.join(known, F.col("doc_id") == F.col("_of")).select(
+        "doc_id", "text", F.col("_label").alias("label")
+    )
+    return score(docs, train(labelled, character_features, F.xxhash64("doc_id")), score="_toxicity")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is of good quality, judged by its words."""
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
