@@ -15,6 +15,7 @@ from taxilens.llm.decontaminate import contamination
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.shingle_join import near_duplicates
 from taxilens.llm.site_lines import drop_boilerplate_lines
+from taxilens.llm.vector_links import vector_links
 from taxilens.operators.common import bounded_broadcast
 
 # Labels (a number and a flag each) up to this many are broadcast to the documents.
@@ -92,3 +93,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicates of every embedding and the group that they form."""
+    return vector_links(read_table(spark, folder, "embeddings"))
