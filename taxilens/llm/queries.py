@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from taxilens.llm.classifier import Features, character_features, score, train, word_features
 from taxilens.llm.common import read_table
 from taxilens.llm.decontaminate import contamination
+from taxilens.llm.licenses import license_notices
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.shingle_join import near_duplicates
 from taxilens.llm.site_lines import drop_boilerplate_lines
@@ -98,3 +99,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicates of every embedding and the group that they form."""
     return vector_links(read_table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, and where its fixed phrases stand."""
+    found = license_notices(read_table(spark, folder, "documents")).select("doc_id", "notices.*")
+    starts, named = F.col("phrases.word"), F.col("phrases.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, F.col("templates.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(
+            F.coalesce(F.array_max("templates.containment"), F.lit(0.0))
+        ).alias("score"),
+    )
