@@ -11,9 +11,10 @@ all links, and never compares all pairs:
 2. Equal sets are merged into one.
 3. T-occurrence search. In order of rarity, two linked sets have one of their first
    shingles in common. The documents with such a shingle form an inverted list. The
-   first document of a list is the query, the others are searched with DivideSkip:
-   the short lists of the query's shingles are merged with a heap, the long ones are
-   only probed for documents that can still reach the required overlap.
+   first document of a list is its head. Each document is searched for with the head
+   that most of its lists have, by DivideSkip: the short lists of the query's shingles
+   are merged with a heap, the long ones are only probed for documents that can still
+   reach the required overlap. This connects most groups with one search a document.
 4. Lists whose documents are not all connected by now are searched again, with each
    document outside of the list's largest group as a query. After this no link
    between two groups can be missing.
@@ -156,15 +157,18 @@ def _shared_sets(shards: int):
 
 
 def _first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The shingles of each set of which a linked set must hold one."""
+    """The shingles of each set of which a linked set must hold one.
+
+    ``left`` counts the shingles from there on: no linked set shares more of them.
+    """
     for batch in batches:
-        docs, keys = [], []
+        parts = []
         for doc, n, shared in zip(batch["doc"], batch["n"], batch["shared"]):
             own = np.frombuffer(shared, dtype=np.int64)
-            keys.append(own[: len(own) + 1 + n * SHARE[0] // -SHARE[1]])
-            docs.append(np.full(len(keys[-1]), doc))
-        if docs:
-            yield pd.DataFrame({"key": np.concatenate(keys), "doc": np.concatenate(docs)})
+            keys = own[: len(own) + 1 + n * SHARE[0] // -SHARE[1]]
+            parts.append(pd.DataFrame({"key": keys, "doc": doc, "n": n, "left": len(own) - np.arange(len(keys))}))
+        if parts:
+            yield pd.concat(parts)
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,26 +224,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         open_.join(classes.select("signature", F.col("first").alias("doc")), ["signature", "doc"]).dropDuplicates(["signature"]),
         "distinct-sets",
     )
-    lists = stored(single.mapInPandas(_first_shingles, "key long, doc long"), "inverted-lists")
-    heads = lists.groupBy("key").agg(F.min("doc").alias("query"), F.max("doc").alias("other"))
-    heads = heads.where(F.col("query") < F.col("other")).select("key", "query")
-    pairs = lists.join(heads, "key").where(F.col("doc") != F.col("query")).select("query", "doc").distinct()
+    lists = stored(single.mapInPandas(_first_shingles, "key long, doc long, n long, left long"), "inverted-lists")
+    heads = lists.groupBy("key").agg(F.min("doc").alias("query"))
+    common = (
+        lists.select("key", "doc").join(heads, "key").where(F.col("doc") != F.col("query"))
+        .groupBy("doc", "query").agg(F.count(F.lit(1)).alias("lists"))
+    )
+    pairs = common.groupBy("doc").agg(F.max_by("query", F.struct("lists", -F.col("query"))).alias("query"))
     equal = member.where(F.col("doc") != F.col("first")).select(F.col("first").alias("a"), F.col("doc").alias("b"))
     links = stored(_links(pairs, single).unionByName(equal), "links")
     groups = stored(components(links), "groups")
 
     # Lists that still hold several groups: all but the largest group search the list.
-    grouped = lists.join(groups, lists.doc == groups.node, "left").select("key", "doc", F.coalesce("component", "doc").alias("group"))
+    grouped = lists.join(groups, lists.doc == groups.node, "left").select(
+        "key", "doc", "n", "left", F.coalesce("component", "doc").alias("group")
+    )
     sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("key").agg(
         F.max_by("group", F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")
     )
     mixed_ = stored(grouped.join(largest.where(F.col("groups") > 1), "key").drop("groups"), "mixed-lists")
-    asking = mixed_.where(F.col("group") != F.col("largest")).select("key", F.col("doc").alias("query"), F.col("group").alias("from"))
+    asking = mixed_.where(F.col("group") != F.col("largest")).select(
+        "key", F.col("doc").alias("query"), F.col("n").alias("query_n"), F.col("left").alias("query_left"), F.col("group").alias("from")
+    )
+    part, whole = SHARE
+    enough = F.least("left", "query_left") * (part + whole) >= (F.col("n") + F.col("query_n")) * part
     rest = (
-        asking.join(mixed_, "key").where(F.col("from") != F.col("group"))
+        asking.join(mixed_, (asking.key == mixed_.key) & (F.col("from") != F.col("group")) & enough)
         .select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")).distinct()
-        .join(pairs, ["query", "doc"], "left_anti")
     )
     more = stored(_links(rest, single), "links")
     if more.head(1):
