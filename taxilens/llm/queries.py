@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.byte_model import language_scores
 from taxilens.llm.classifier import Features, character_features, score, train, word_features
 from taxilens.llm.common import read_table
 from taxilens.llm.decontaminate import contamination
@@ -117,3 +118,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.array_max("templates.containment"), F.lit(0.0))
         ).alias("score"),
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is for a language model trained on nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    return language_scores(docs, learn=fold(F.col("doc_id"), 10) != 0)
