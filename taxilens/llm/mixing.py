@@ -8,9 +8,10 @@ documents at a time along a direction that changes neither the expected number o
 documents nor the expected number of words, until they hit 0 or 1. What can't be
 moved any further is a small landing problem, solved by trying all combinations.
 
-The flight runs in groups of bounded size, so that a large source is spread over
-many tasks. Each group leaves two undecided documents; these form the groups of the
-next round, until one group per source is left.
+The longest documents are decided first, each against all others together, as nothing
+small could make up for them later. The flight runs in groups of bounded size, so that a
+large source is spread over many tasks. Each group leaves a few undecided documents;
+these form the groups of the next round, until one group per source is left.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from taxilens.llm.common import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
-# Documents decided in one group; each group leaves at most LEFT undecided.
+# Documents decided in one group; each group leaves LEFT undecided, or all if it has fewer.
 GROUP = 2000
-LEFT = 2
+LEFT = 8
 # Documents left for the last step, which tries all 2^n combinations.
 LANDING = 16
 EPSILON = 1e-9
@@ -101,6 +102,30 @@ def fly(chance: list[float], size: Sequence[float], rng: random.Random, leave: i
         active = still
 
 
+def decide_largest(chance: list[float], size: Sequence[float], rng: random.Random, count: int = LANDING) -> None:
+    """Decide the ``count`` largest, in place, each by moving the chances of all others a little.
+
+    Sums and averages are kept as in :func:`fly`. It stops early if too few others are
+    undecided to make up for a large one.
+    """
+    p, s = np.array(chance), np.array(size, dtype=float)
+    for i in np.argsort(-s, kind="stable")[:count]:
+        while EPSILON < p[i] < 1 - EPSILON:
+            others = np.flatnonzero((p > EPSILON) & (p < 1 - EPSILON) & (np.arange(len(p)) != i))
+            x = np.stack([np.ones(len(others)), s[others]])
+            square = x @ x.T
+            if len(others) <= count or abs(np.linalg.det(square)) < 1e-6 * square[0, 0] * square[1, 1]:
+                break
+            move = np.zeros(len(p))
+            move[i], move[others] = 1.0, -x.T @ np.linalg.solve(square, [1.0, s[i]])
+            with np.errstate(divide="ignore", invalid="ignore"):
+                ahead = np.nanmin(np.where(move > 0, 1 - p, p) / np.abs(move), initial=np.inf, where=move != 0)
+                back = np.nanmin(np.where(move > 0, p, 1 - p) / np.abs(move), initial=np.inf, where=move != 0)
+            p = p + move * (ahead if rng.random() * (ahead + back) < back else -back)
+            p[p < EPSILON], p[p > 1 - EPSILON] = 0.0, 1.0
+    chance[:] = p.tolist()
+
+
 def land(chance: list[float], size: Sequence[float]) -> None:
     """Decide the remaining chances, in place, so that the words taken come closest to what is expected."""
     open_ = [i for i, c in enumerate(chance) if 0 < c < 1]
@@ -114,14 +139,12 @@ def land(chance: list[float], size: Sequence[float]) -> None:
 
 
 def _decide(group: pd.DataFrame) -> pd.DataFrame:
-    """One group's share of the work; the only group of a source also lands.
-
-    Long documents come last: with them left, some combination is near the target.
-    """
-    group = group.sort_values(["size", "order"], kind="stable")
+    """One group's share of the work; the only group of a source also lands."""
+    group = group.sort_values(["order", "size"], kind="stable")
     chance, size = group["chance"].tolist(), (group["size"] * group["copies"]).astype(float).tolist()
-    only = group["groups"].iloc[0] == 1
-    fly(chance, size, random.Random(int(group["order"].iloc[0])), LANDING if only else LEFT)
+    only, rng = group["groups"].iloc[0] == 1, random.Random(int(group["order"].iloc[0]))
+    decide_largest(chance, size, rng)
+    fly(chance, size, rng, LANDING if only else LEFT)
     if only:
         land(chance, size)
     return group.assign(chance=chance)
