@@ -24,6 +24,7 @@ STREAM_JOBS = {
         "stream_zone_names",
         "stream_top_locations",
         "stream_hourly_windows",
+        "stream_rides_outside_month",
         "stream_service_summary",
     )
 }
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("report", help="write every report of both services as Parquet")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True, help="output root for the datasets")
+    rep.add_argument("--month", default="2024-02", help="report month of the daily fares, as YYYY-MM")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -61,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(args.master)
     if args.command == "report":
-        report.full_report(spark, args.tables, args.out).show(40, truncate=False)
+        year, month = map(int, args.month.split("-"))
+        report.full_report(spark, args.tables, args.out, year, month).show(40, truncate=False)
         return 0
     if args.name not in available:
         print(f"unknown report {args.name!r}; see 'taxilens list'", file=sys.stderr)

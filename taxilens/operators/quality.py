@@ -60,24 +60,6 @@ def _issues(year: int, month: int) -> dict[str, Column]:
     }
 
 
-# The issues reported, in the order of :func:`_issues`.
-ISSUES: tuple[str, ...] = (
-    "dropoff_before_pickup",
-    "zero_duration",
-    "duration_over_12_hours",
-    "pickup_outside_month",
-    "missing_or_nan_distance",
-    "zero_distance",
-    "implausible_distance",
-    "negative_fare",
-    "missing_fare",
-    "missing_passenger_count",
-    "unknown_pickup_zone",
-    "unknown_dropoff_zone",
-    "total_does_not_add_up",
-)
-
-
 def trip_quality_summary(
     trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH
 ) -> DataFrame:
@@ -110,11 +92,12 @@ def duplicate_trip_records(trips: DataFrame) -> DataFrame:
 
     Every canonical column takes part in the comparison (null equals null).
     Rows are grouped on a 128-bit fingerprint of the whole record (two
-    independent 64-bit hashes) rather than on the record itself, so the
-    shuffle moves 20 bytes per trip instead of the full row; at a trillion
-    trips the chance that two different records collide is below 1e-14.
+    64-bit hashes with different seeds) rather than on the record itself, so the
+    shuffle moves 20 bytes per trip instead of the full row. Spark's hash skips
+    nulls, so both hashes also take in which columns are null.
     """
     cols = [F.col(c) for c in TRIP_COLUMNS if c != "service"]
+    cols += [c.isNull() for c in cols]
     fingerprint = trips.select(
         "service",
         F.xxhash64(*cols).alias("_h1"),

@@ -25,7 +25,7 @@ import logging
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.time import weekday_name_of
 from taxilens.operators import breakdowns, enrich, metrics
 from taxilens.operators import trips as trip_ops
+from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR
 from taxilens.operators.common import sort_bounded
 from taxilens.operators.summary_sets import summary_sets, summary_view
 from taxilens.session import checkpoint_root, work_dir
@@ -50,6 +51,8 @@ class Inputs:
     trips: DataFrame
     zones: DataFrame
     weather: DataFrame
+    year: int = REPORT_YEAR
+    month: int = REPORT_MONTH
 
 
 # Dataset prefix and the report that fills it, in the program's order.
@@ -63,7 +66,7 @@ SERVICE_DATASETS: tuple[tuple[str, Callable[[Inputs], DataFrame]], ...] = (
     ("rides_by_payment", lambda i: breakdowns.rides_by_payment_type(i.trips)),
     ("rides_by_hour", lambda i: breakdowns.rides_by_hour(i.trips)),
     ("max_tip_by_vendor", lambda i: breakdowns.max_tip_by_vendor(i.trips)),
-    ("fares_by_day", lambda i: breakdowns.fares_by_day(i.trips)),
+    ("fares_by_day", lambda i: breakdowns.fares_by_day(i.trips, i.year, i.month)),
     ("rides_with_weather", lambda i: enrich.rides_with_weather(i.trips, i.weather)),
     ("rides_with_zone_names", lambda i: enrich.trips_with_zone_names(i.trips, i.zones)),
     ("peak_hour", lambda i: breakdowns.peak_hours(i.trips)),
@@ -80,7 +83,7 @@ class ReportRun:
 
 
 def _service_dataset(inputs: Inputs, service: str, build) -> DataFrame:
-    scoped = Inputs(for_service(inputs.trips, service), inputs.zones, inputs.weather)
+    scoped = replace(inputs, trips=for_service(inputs.trips, service))
     report = build(scoped)
     return report.where(F.col("service") == F.lit(service)).drop("service")
 
@@ -184,7 +187,7 @@ def planned_datasets(
     spark = inputs.trips.sparkSession
     if shared:
         checkpoint_root(spark)
-        sets = summary_sets(inputs.trips).checkpoint()
+        sets = summary_sets(inputs.trips, inputs.year, inputs.month).checkpoint()
         plan: list[tuple[str, str | None, DataFrame]] = [(TICKET_AVGS, None, _ticket_avgs(sets))]
     else:
         plan = [(TICKET_AVGS, None, metrics.avg_ticket_price(inputs.trips))]
@@ -199,7 +202,11 @@ def planned_datasets(
 
 
 def run_full_report(
-    spark: SparkSession, inputs: Inputs, out_root: str, writers: int = WRITERS, shared: bool = True
+    spark: SparkSession,
+    inputs: Inputs,
+    out_root: str,
+    writers: int = WRITERS,
+    shared: bool = True,
 ) -> ReportRun:
     """Write every dataset under ``out_root`` and return the manifest and summary."""
     plan = planned_datasets(inputs, shared)
@@ -218,10 +225,16 @@ def run_full_report(
     return ReportRun(manifest, summary)
 
 
-def full_report(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+def full_report(
+    spark: SparkSession,
+    folder: str,
+    out_root: str | None = None,
+    year: int = REPORT_YEAR,
+    month: int = REPORT_MONTH,
+) -> DataFrame:
     """Run the report job on a table folder; returns the manifest of the 29 datasets.
 
-    Without ``out_root`` the datasets go under the session's shared work folder.
+    ``fares_by_day_*`` cover the given month. Without ``out_root`` the datasets go under the session's shared work folder.
     """
     from taxilens.plans.batch import folder_tag
 
@@ -230,5 +243,7 @@ def full_report(spark: SparkSession, folder: str, out_root: str | None = None) -
         trips_from_folder(spark, folder),
         zones_from_folder(spark, folder),
         weather_from_folder(spark, folder),
+        year,
+        month,
     )
     return run_full_report(spark, inputs, out_root).manifest

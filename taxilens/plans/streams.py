@@ -4,8 +4,9 @@ Each job starts the stream with an ``availableNow`` trigger (process every
 file present, in batches, then stop), waits for it, and returns the current
 state of its output table as a batch DataFrame. Output and progress live
 under the session's shared work folder, one location per job and input
-folder, so running a job again resumes from its checkpoint: files already
-processed are not read again and every row counts exactly once.
+folder, so running a job again, also in a new process, resumes from its
+checkpoint: files already processed are not read again and every row counts
+exactly once. A file that is replaced under the same name is not read again.
 
 For a long-running deployment call the ``start_*`` functions of
 :mod:`taxilens.streaming.sinks` with a processing-time trigger instead.
@@ -39,7 +40,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 # Part of every default stream location: raise it when a stream's state or
 # output schema changes, so the new version starts from a fresh checkpoint.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
@@ -79,6 +80,8 @@ def _keyed_job(report, name: str):
 stream_rides_by_hour = _keyed_job(reports.rides_by_hour, "stream_rides_by_hour")
 stream_tips_by_zone = _keyed_job(reports.tips_by_zone, "stream_tips_by_zone")
 stream_fares_by_day = _keyed_job(reports.fares_by_day, "stream_fares_by_day")
+stream_hourly_windows = _keyed_job(reports.hourly_windows, "stream_hourly_windows")
+stream_rides_outside_month = _keyed_job(reports.rides_outside_month, "stream_rides_outside_month")
 stream_service_summary = _keyed_job(reports.service_summary, "stream_service_summary")
 
 
@@ -107,21 +110,6 @@ def stream_top_locations(
     return sort_bounded(ranking, F.desc("total_count"), "loc_id", "service")
 
 
-def stream_hourly_windows(
-    spark: SparkSession,
-    folder: str,
-    out_path: str | None = None,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-) -> DataFrame:
-    """Rides per one-hour pickup window, emitted once the watermark closes each window."""
-    default_out, default_ckpt = _locations(spark, "stream_hourly_windows", folder)
-    out_path, checkpoint = out_path or default_out, checkpoint or default_ckpt
-    trips = stream_trips_from_folder(spark, folder, max_files_per_trigger)
-    start_append(reports.hourly_windows(trips), out_path, checkpoint).awaitTermination()
-    return spark.read.parquet(out_path)
-
-
 def stream_zone_names(
     spark: SparkSession,
     folder: str,

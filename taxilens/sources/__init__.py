@@ -16,7 +16,7 @@ from taxilens.sources.tables import (
 )
 from taxilens.sources.trips import (
     GREEN,
-    REQUIRED_COLUMNS,
+    NOT_EXPORTED,
     SERVICE_NAMES,
     SERVICES,
     TRIP_COLUMNS,
@@ -35,7 +35,7 @@ __all__ = [
     "GREEN",
     "GREEN_TRIPS",
     "MissingColumnError",
-    "REQUIRED_COLUMNS",
+    "NOT_EXPORTED",
     "SERVICES",
     "SERVICE_NAMES",
     "Service",

@@ -71,21 +71,12 @@ TRIP_SCHEMA: tuple[tuple[str, str], ...] = (
 )
 TRIP_COLUMNS: tuple[str, ...] = tuple(n for n, _ in TRIP_SCHEMA)
 
-# Columns every report needs; a source lacking one is rejected on load.
-# The others are optional and read as null when a service does not export them.
-REQUIRED_COLUMNS: tuple[str, ...] = (
-    "VendorID",
-    "pickup_ts",
-    "dropoff_ts",
-    "passenger_count",
-    "trip_distance",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-)
+# Columns that a service does not export; they are null for it. A source that
+# lacks any other column is rejected on load.
+NOT_EXPORTED: dict[str, tuple[str, ...]] = {
+    "yellow": ("ehail_fee", "trip_type"),
+    "green": ("Airport_fee",),
+}
 
 # The columns of a whole trip as the row-preserving reports return it.
 TRIP_ROW_COLUMNS: tuple[str, ...] = (
@@ -117,13 +108,16 @@ def canonical_trips(raw: DataFrame, service: Service) -> DataFrame:
     """Bind one service's raw meter export to the canonical trip columns.
 
     Works on batch and streaming frames alike. Extra source columns are
-    ignored, any column order is accepted, and a missing optional column is
-    null. A missing required column raises :class:`MissingColumnError`.
+    ignored and any column order is accepted. Names match in any case, as some
+    exports write ``airport_fee``. Columns that the service does not export are
+    null; any other missing column raises :class:`MissingColumnError`.
     """
     fields = {f.name: f.dataType for f in raw.schema.fields}
     renames = {service.pickup_column: "pickup_ts", service.dropoff_column: "dropoff_ts"}
-    available = {renames.get(name, name): name for name in fields}
-    missing = [c for c in REQUIRED_COLUMNS if c not in available]
+    canonical = {c.lower(): c for c in TRIP_COLUMNS}
+    available = {renames.get(name, canonical.get(name.lower(), name)): name for name in fields}
+    absent = ("service", *NOT_EXPORTED[service.name])
+    missing = [c for c in TRIP_COLUMNS if c not in available and c not in absent]
     if missing:
         wanted = [
             {"pickup_ts": service.pickup_column, "dropoff_ts": service.dropoff_column}.get(c, c)

@@ -20,7 +20,8 @@ from taxilens.operators import breakdowns
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR, TOP_K, location_counts
 from taxilens.operators.enrich import attach_zone_names
 
-WATERMARK_DELAY = "2 hours"
+# Records arrive up to weeks late; the state is one row per service and hour.
+WATERMARK_DELAY = "21 days"
 WINDOW_LENGTH = "1 hour"
 
 
@@ -86,17 +87,22 @@ def rank_locations(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def hourly_windows(trips: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Rides per service and one-hour pickup window; records later than the watermark are dropped.
+def hourly_windows(
+    trips: DataFrame, delay: str = WATERMARK_DELAY, year: int = REPORT_YEAR, month: int = REPORT_MONTH
+) -> KeyedStream:
+    """Running rides per service and one-hour pickup window of the report month.
 
-    The watermark trails the largest pickup time seen by ``delay``. A window
-    is emitted once, in the first micro-batch that starts with the watermark
-    past its end, and its state is then dropped; a record arriving for a
-    window already emitted is discarded. As in any Spark watermark, a late
-    record that arrives in the same batch that closes its window still counts.
+    The watermark trails the largest pickup time seen by ``delay``. Once it passes the
+    end of a window, the window's count is final: its state is dropped and later records
+    for it are discarded. Pickups outside the month are left out, so that a single clock
+    that runs ahead can't close every window; ``rides_outside_month`` counts them.
     """
-    event = trips.withColumn("_event", wall_clock_instant("pickup_ts")).withWatermark("_event", delay)
-    return (
+    event = (
+        trips.where(in_month("pickup_ts", year, month))
+        .withColumn("_event", wall_clock_instant("pickup_ts"))
+        .withWatermark("_event", delay)
+    )
+    windows = (
         event.groupBy("service", F.window("_event", WINDOW_LENGTH).alias("w"))
         .agg(F.count(F.lit(1)).alias("rides"))
         .select(
@@ -106,6 +112,17 @@ def hourly_windows(trips: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
             "rides",
         )
     )
+    return KeyedStream(windows, ("service", "window_start", "window_end"))
+
+
+def rides_outside_month(
+    trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH
+) -> KeyedStream:
+    """Running trips per service whose pickup time lies outside the report month."""
+    return KeyedStream(
+        trips.where(~in_month("pickup_ts", year, month)).groupBy("service").agg(F.count(F.lit(1)).alias("rides")),
+        ("service",),
+    )
 
 
 def zone_names(trips: DataFrame, zone_names_dim: DataFrame) -> DataFrame:

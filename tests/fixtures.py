@@ -68,7 +68,7 @@ EXPORT_EXTRAS = {
 }
 
 
-def trip_table(rows, prefix: str, extra_columns: bool = False, full_layout: bool = False) -> pa.Table:
+def trip_table(rows, prefix: str, extra_columns: bool = False, full_layout: bool = True) -> pa.Table:
     """A meter export of ``rows`` (golden-trip layout) with ``prefix`` timestamps.
 
     ``full_layout`` adds the remaining export columns as nulls.
@@ -99,7 +99,7 @@ def trip_table(rows, prefix: str, extra_columns: bool = False, full_layout: bool
 
 
 def write_folder(
-    folder: str, yellow, green, zones=GOLDEN_ZONES, weather=GOLDEN_WEATHER, full_layout: bool = False
+    folder: str, yellow, green, zones=GOLDEN_ZONES, weather=GOLDEN_WEATHER, full_layout: bool = True
 ) -> str:
     """Write a table folder with the given trips, zones and weather; returns the folder."""
     os.makedirs(folder, exist_ok=True)

@@ -46,6 +46,7 @@ def split_into_files(src_folder: str, dst_folder: str, parts: int, first: int) -
     [
         ("stream_rides_by_hour", "rides_by_hour"),
         ("stream_fares_by_day", "fares_by_day"),
+        ("stream_tips_by_zone", None),
         ("stream_top_locations", "top_locations"),
         ("stream_service_summary", None),
     ],
@@ -57,7 +58,11 @@ def test_restart_counts_every_row_once(spark, small_dir, tmp_path, stream_name,
     job(spark, folder, **kwargs).collect()  # first run sees half of the files
     deliver_rest()
     final = job(spark, folder, **kwargs)  # restart from the checkpoint
-    if batch_name is None:
+    if stream_name == "stream_tips_by_zone":
+        expected = batch.read_trips(spark, folder).selectExpr(
+            "service", "coalesce(PULocationID, 0) AS zone_id", "coalesce(tip_amount, 0.0) AS tip"
+        ).groupBy("service", "zone_id").agg({"tip": "sum"}).withColumnRenamed("sum(tip)", "total_tips")
+    elif batch_name is None:
         expected = (
             batch.read_trips(spark, folder)
             .groupBy("service")
@@ -83,34 +88,62 @@ def test_zone_names_append_exactly_once(spark, small_dir, tmp_path):
     assert_same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in expected.collect()], "zone names")
 
 
-def test_hourly_windows_drop_records_behind_the_watermark(spark, tmp_path):
-    from tests.fixtures import write_folder
+def test_hourly_windows_survive_a_clock_that_runs_ahead(spark, tmp_path):
+    from tests.fixtures import trip_table, write_folder
 
     def trip(i, pickup):
         return (i, 1, pickup, pickup, 1, 1.0, 1, 2, 1, 5.0, 0.0, 5.0)
 
-    # Made-up arrivals: the second file moves the watermark far ahead, the third
-    # lets the 10:00 window close, the fourth holds a record for that closed window.
-    root = tmp_path / "in"
-    write_folder(str(root), [], [])
-    ydir = table_path(str(root), YELLOW_TRIPS)
-    os.remove(ydir)
-    os.makedirs(ydir)
-    from tests.fixtures import trip_table
-
-    for i, rows in enumerate(
-        [
-            [trip(1, "2024-02-01 10:05:00"), trip(2, "2024-02-01 10:40:00")],
-            [trip(3, "2024-02-01 18:00:00")],
-            [trip(4, "2024-02-01 18:10:00")],
-            [trip(5, "2024-02-01 10:50:00"), trip(6, "2024-02-01 19:30:00")],
-        ]
-    ):
-        pq.write_table(trip_table(rows, "tpep"), os.path.join(ydir, f"part-{i}.parquet"))
-        os.utime(os.path.join(ydir, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
-    out = streams.stream_hourly_windows(
-        spark, str(root), out_path=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), max_files_per_trigger=1
+    # Made-up arrivals: the second file holds a pickup dated two months ahead. A ride that
+    # is 25 days late comes after its window was closed; one that is 10 days late counts.
+    files = [
+        [trip(1, "2024-02-01 10:05:00"), trip(2, "2024-02-16 09:00:00")],
+        [trip(3, "2024-04-02 18:00:00"), trip(4, "2024-02-02 08:00:00")],
+        [trip(5, "2024-02-27 18:10:00")],
+        [trip(6, "2024-02-28 18:10:00")],
+        [trip(7, "2024-02-01 10:50:00"), trip(8, "2024-02-16 09:30:00")],
+    ]
+    for per_batch, late_rides in ((1, 1), (10, 2)):
+        root = str(tmp_path / f"in-{per_batch}")
+        write_folder(root, [], [])
+        folder = table_path(root, YELLOW_TRIPS)
+        os.rename(folder, folder + "-empty")
+        os.makedirs(folder)
+        for i, rows in enumerate(files):
+            path = os.path.join(folder, f"part-{i}.parquet")
+            pq.write_table(trip_table(rows, "tpep"), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        where = dict(
+            out_path=str(tmp_path / f"out-{per_batch}"), checkpoint=str(tmp_path / f"ckpt-{per_batch}"),
+            max_files_per_trigger=per_batch,
+        )
+        got = {(r.window_start.day, r.window_start.hour): r.rides for r in streams.stream_hourly_windows(spark, root, **where).collect()}
+        assert got == {(1, 10): late_rides, (2, 8): 1, (16, 9): 2, (27, 18): 1, (28, 18): 1}
+
+
+def test_progress_survives_a_new_process(small_dir, tmp_path):
+    import subprocess
+    import sys
+
+    # Each process has a session of its own with the same shared folder.
+    folder, deliver_rest = split_into_files(small_dir, str(tmp_path / "in"), parts=4, first=2)
+    code = (
+        "import sys; from taxilens.session import build_session; from taxilens.plans import streams\n"
+        "spark = build_session('local[2]', conf={'spark.checkpoint.dir': sys.argv[2]})\n"
+        "rides = sum(r.rides for r in streams.stream_service_summary(spark, sys.argv[1]).collect())\n"
+        "batches = spark.read.parquet(streams._locations(spark, 'stream_service_summary', sys.argv[1])[0])\n"
+        "print('RESULT', rides, batches.select('batch_id').distinct().count())"
     )
-    got = {(r.window_start.hour, r.rides) for r in out.where("service = 'yellow'").collect()}
-    assert (10, 2) in got  # the late 10:50 record was discarded
-    assert all(h != 19 for h, _ in got)  # the newest window is still open
+
+    def run():
+        done = subprocess.run(
+            [sys.executable, "-c", code, folder, str(tmp_path / "shared")], capture_output=True, text=True, timeout=300
+        )
+        return [int(x) for x in done.stdout.split("RESULT")[1].split()]
+
+    first, batches = run()
+    deliver_rest()
+    second, more = run()
+    rows = sum(pq.read_table(table_path(small_dir, t)).num_rows for t in (YELLOW_TRIPS, GREEN_TRIPS))
+    assert first < second == rows
+    assert (batches, more) == (1, 2)  # the second process read the new files only
