@@ -255,7 +255,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     more = stored(_links(rest, single), "links")
     if more.head(1):
-        groups = components(links.unionByName(more))
+        groups = components(groups.toDF("a", "b").unionByName(more))
     component = groups.select(F.col("node").alias("doc"), "component")
     return sets.join(component, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
