@@ -11,7 +11,8 @@ all links, and never compares all pairs:
 2. Equal sets are merged into one.
 3. T-occurrence search. In order of rarity, two linked sets have one of their first
    shingles in common. The documents with such a shingle form an inverted list. The
-   first document of a list is its head. Each document is searched for with the head
+   document whose shingles are the most common is the head of its lists: among copies
+   with different changes that is the original, or close to it. Each document is searched for with the head
    that most of its lists have, by DivideSkip: the short lists of the query's shingles
    are merged with a heap, the long ones are only probed for documents that can still
    reach the required overlap. This connects most groups with one search a document.
@@ -140,7 +141,7 @@ def _shared_sets(shards: int):
         rows = []
         for doc, text in zip(block["doc"], block["text"]):
             own = shingles(text)
-            n, shared, signature = len(own), None, None
+            n, shared, signature, common = len(own), None, None, None
             if n and len(known):
                 short = own >> (np.uint64(64 - bits) - LOW)
                 at = np.minimum(np.searchsorted(known, short), len(known) - 1)
@@ -148,10 +149,11 @@ def _shared_sets(shards: int):
                 if hit.sum() * SHARE[1] >= n * SHARE[0]:
                     rare_first = np.lexsort((own[hit], counts[at[hit]]))
                     shared = own[hit][rare_first].tobytes()
+                    common = counts[at[hit]].sum() / n
                     both = np.array([own.sum(dtype=np.uint64), mixed(own).sum(dtype=np.uint64), n], dtype=np.uint64)
                     signature = both.tobytes()
-            rows.append((doc, n, shared, signature))
-        return pd.DataFrame(rows, columns=["doc", "n", "shared", "signature"])
+            rows.append((doc, n, shared, signature, common))
+        return pd.DataFrame(rows, columns=["doc", "n", "shared", "signature", "common"])
 
     return look_up
 
@@ -163,10 +165,10 @@ def _first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for batch in batches:
         parts = []
-        for doc, n, shared in zip(batch["doc"], batch["n"], batch["shared"]):
+        for doc, n, shared, common in zip(batch["doc"], batch["n"], batch["shared"], batch["common"]):
             own = np.frombuffer(shared, dtype=np.int64)
             keys = own[: len(own) + 1 + n * SHARE[0] // -SHARE[1]]
-            parts.append(pd.DataFrame({"key": keys, "doc": doc, "n": n, "left": len(own) - np.arange(len(keys))}))
+            parts.append(pd.DataFrame({"key": keys, "doc": doc, "n": n, "left": len(own) - np.arange(len(keys)), "common": common}))
         if parts:
             yield pd.concat(parts)
 
@@ -213,7 +215,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     answered = asked.groupBy("shard").applyInPandas(_answer, blob)
     sets = stored(
         rows.groupBy("block").cogroup(answered.groupBy("block"))
-        .applyInPandas(_shared_sets(shards), "doc long, n long, shared binary, signature binary"),
+        .applyInPandas(_shared_sets(shards), "doc long, n long, shared binary, signature binary, common double"),
         "shingle-sets",
     )
 
@@ -224,8 +226,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         open_.join(classes.select("signature", F.col("first").alias("doc")), ["signature", "doc"]).dropDuplicates(["signature"]),
         "distinct-sets",
     )
-    lists = stored(single.mapInPandas(_first_shingles, "key long, doc long, n long, left long"), "inverted-lists")
-    heads = lists.groupBy("key").agg(F.min("doc").alias("query"))
+    lists = stored(single.mapInPandas(_first_shingles, "key long, doc long, n long, left long, common double"), "inverted-lists")
+    heads = lists.groupBy("key").agg(F.max_by("doc", F.struct("common", "doc")).alias("query"))
     common = (
         lists.select("key", "doc").join(heads, "key").where(F.col("doc") != F.col("query"))
         .groupBy("doc", "query").agg(F.count(F.lit(1)).alias("lists"))
