@@ -13,7 +13,7 @@ def prose(seed: int, words: int = 60) -> str:
     return " ".join("".join(rng.choice(["ka", "lo", "mi", "ter", "sun", "é"]) for _ in range(rng.randint(1, 3))) for _ in range(words))
 
 
-def documents(spark, rows, **extra):
+def documents(spark, rows):
     """Rows of (doc_id, text) or (doc_id, text, source) as a documents table."""
     full = [(r[0], r[1], "xx", r[2] if len(r) > 2 else "s", len(r[1] or "")) for r in rows]
     return spark.createDataFrame(full, DOCS)
