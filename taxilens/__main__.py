@@ -25,6 +25,7 @@ STREAM_JOBS = {
         "stream_top_locations",
         "stream_hourly_windows",
         "stream_rides_outside_month",
+        "stream_late_arrivals",
         "stream_service_summary",
     )
 }

@@ -144,3 +144,10 @@ def hour_start(c: str | Column) -> Column:
     """The wall-clock hour a time falls in, as ``timestamp_ntz`` (no zone shift)."""
     ts = _c(c)
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds since 1970 of a zone-less time, free of any time-zone rule."""
+    ts = _c(c)
+    within = F.pmod(F.unix_micros(ts.cast("timestamp")), F.lit(1_000_000))
+    return F.unix_timestamp(ts) * F.lit(1_000_000) + within

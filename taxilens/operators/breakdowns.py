@@ -28,6 +28,10 @@ REPORT_MONTH = 2
 TOP_K = 10
 
 
+# Reports by time of day or date take ``time``, the column to group on; each names its
+# usual one.
+
+
 def _mean_distance_and_duration() -> list[Column]:
     return [
         F.avg("trip_distance").alias("avg_trip_distance"),
@@ -35,18 +39,18 @@ def _mean_distance_and_duration() -> list[Column]:
     ]
 
 
-def hourly_averages(trips: DataFrame) -> DataFrame:
+def hourly_averages(trips: DataFrame, time: str = "dropoff_ts") -> DataFrame:
     """Mean distance and duration per **dropoff** hour of day, in hour order."""
-    per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
+    per_hour = trips.groupBy("service", F.hour(time).alias("hour")).agg(
         *_mean_distance_and_duration()
     )
     return sort_bounded(per_hour, "hour", "service")
 
 
-def weekday_averages(trips: DataFrame) -> DataFrame:
+def weekday_averages(trips: DataFrame, time: str = "dropoff_ts") -> DataFrame:
     """Mean distance and duration per **dropoff** weekday, Sunday (1) first."""
     per_day = (
-        trips.groupBy("service", weekday_num("dropoff_ts").alias("day_of_week_num"))
+        trips.groupBy("service", weekday_num(time).alias("day_of_week_num"))
         .agg(*_mean_distance_and_duration())
         .select(
             "service",
@@ -64,9 +68,9 @@ def rides_by_payment_type(trips: DataFrame) -> DataFrame:
     return trips.groupBy("service", "payment_type").agg(F.count(F.lit(1)).alias("rides_count"))
 
 
-def rides_by_hour(trips: DataFrame) -> DataFrame:
+def rides_by_hour(trips: DataFrame, time: str = "pickup_ts") -> DataFrame:
     """Rows per **pickup** hour of day, in hour order; empty hours are absent."""
-    per_hour = trips.groupBy("service", F.hour("pickup_ts").alias("hour")).agg(
+    per_hour = trips.groupBy("service", F.hour(time).alias("hour")).agg(
         F.count(F.lit(1)).alias("rides_count")
     )
     return sort_bounded(per_hour, "hour", "service")
@@ -79,15 +83,17 @@ def max_tip_by_vendor(trips: DataFrame) -> DataFrame:
     )
 
 
-def fares_by_day(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+def fares_by_day(
+    trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH, time: str = "dropoff_ts"
+) -> DataFrame:
     """Sum of fares per **dropoff** date within one month, in date order.
 
     The month test is a range on the raw dropoff time, so it reaches the
     Parquet scan as a pushed filter and runs before aggregation.
     """
     per_day = (
-        trips.where(in_month("dropoff_ts", year, month))
-        .groupBy("service", F.to_date("dropoff_ts").alias("date"))
+        trips.where(in_month(time, year, month))
+        .groupBy("service", F.to_date(time).alias("date"))
         .agg(F.sum("fare_amount").alias("total_fares"))
     )
     return sort_bounded(per_day, "date", "service")
@@ -142,9 +148,9 @@ def top_locations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def peak_hours(trips: DataFrame) -> DataFrame:
+def peak_hours(trips: DataFrame, time: str = "dropoff_ts") -> DataFrame:
     """Rows per **dropoff** hour, busiest first (ties by hour), no limit."""
-    per_hour = trips.groupBy("service", F.hour("dropoff_ts").alias("hour")).agg(
+    per_hour = trips.groupBy("service", F.hour(time).alias("hour")).agg(
         F.count(F.lit(1)).alias("total_rides")
     )
     return sort_bounded(per_hour, F.desc("total_rides"), "hour", "service")

@@ -64,10 +64,12 @@ def trips_with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def rides_in_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips paired with each zone row of their pickup id; unknown or null ids drop out."""
+def rides_in_known_zones(
+    trips: DataFrame, zones: DataFrame, zone_column: str = "PULocationID"
+) -> DataFrame:
+    """Trips paired with each zone row of their id in ``zone_column``; unknown or null ids drop out."""
     names = bounded_broadcast(zone_lookup(zones))
-    return trips.join(names, F.col("PULocationID") == F.col("zone_id")).select(
+    return trips.join(names, F.col(zone_column) == F.col("zone_id")).select(
         "service", "zone_id", "zone_name", "VendorID", "pickup_ts", "dropoff_ts"
     )
 

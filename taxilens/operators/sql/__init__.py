@@ -2,7 +2,7 @@
 
 Each ``<report>.sql`` file is an independent statement of a report over the
 raw tables ``yellow_trips``, ``green_trips``, ``taxi_zones`` and
-``weather_daily``. It may use the shared views of ``views.sql``:
+``weather_daily``, or the receipt log ``meter_receipts``. It may use the shared views of ``views.sql``:
 
 * ``trips`` -- both services in canonical columns,
 * ``timed`` -- ``trips`` plus ``duration_s``, whole seconds pickup to dropoff,

@@ -12,10 +12,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.operators import approx, breakdowns, dimensions, enrich, graph, metrics, models, quality
+from taxilens.operators import approx, breakdowns, dimensions, enrich, fleet, graph, metrics, models, quality
 from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
+from taxilens.sources.tables import METER_RECEIPTS, table_path
 from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
 
 
@@ -191,7 +192,19 @@ zone_demand_forecast = _per_trips(models.zone_demand_forecast)
 zone_clusters = _per_trips(models.zone_clusters)
 fare_outlier_scores = _per_trips(models.fare_outlier_scores)
 
+# Fleet planning
+
+trips_under_way = _per_trips(fleet.trips_under_way)
+demand_surges = _per_trips(fleet.demand_surges)
+
 # Feed quality
 
+
+def duplicate_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay of each repeated meter record in the receipt log of a table folder."""
+    return fleet.duplicate_arrival_delay(spark.read.parquet(table_path(folder, METER_RECEIPTS)))
+
+
+
 trip_quality_summary = _per_trips(quality.trip_quality_summary)
 duplicate_trip_records = _per_trips(quality.duplicate_trip_records)

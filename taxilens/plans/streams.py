@@ -31,7 +31,7 @@ from taxilens.streaming.sinks import (
     start_append,
     start_changelog,
 )
-from taxilens.streaming.sources import stream_trips_from_folder
+from taxilens.streaming.sources import stream_receipts_from_folder, stream_trips_from_folder
 
 
 # Files per micro-batch: a large backlog is processed in bounded batches
@@ -60,7 +60,7 @@ def run_keyed(
     return read_latest_by_key(spark, out_path, list(keyed.keys), keyed.frame.schema)
 
 
-def _keyed_job(report, name: str):
+def _keyed_job(report, name: str, source=stream_trips_from_folder):
     def job(
         spark: SparkSession,
         folder: str,
@@ -69,8 +69,8 @@ def _keyed_job(report, name: str):
         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     ) -> DataFrame:
         default_out, default_ckpt = _locations(spark, name, folder)
-        trips = stream_trips_from_folder(spark, folder, max_files_per_trigger)
-        return run_keyed(spark, report(trips), out_path or default_out, checkpoint or default_ckpt)
+        rows = source(spark, folder, max_files_per_trigger)
+        return run_keyed(spark, report(rows), out_path or default_out, checkpoint or default_ckpt)
 
     job.__name__ = name
     job.__doc__ = report.__doc__
@@ -82,6 +82,7 @@ stream_tips_by_zone = _keyed_job(reports.tips_by_zone, "stream_tips_by_zone")
 stream_fares_by_day = _keyed_job(reports.fares_by_day, "stream_fares_by_day")
 stream_hourly_windows = _keyed_job(reports.hourly_windows, "stream_hourly_windows")
 stream_rides_outside_month = _keyed_job(reports.rides_outside_month, "stream_rides_outside_month")
+stream_late_arrivals = _keyed_job(reports.late_arrivals, "stream_late_arrivals", stream_receipts_from_folder)
 stream_service_summary = _keyed_job(reports.service_summary, "stream_service_summary")
 
 

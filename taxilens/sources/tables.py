@@ -13,6 +13,7 @@ YELLOW_TRIPS = "yellow_trips"
 GREEN_TRIPS = "green_trips"
 TAXI_ZONES = "taxi_zones"
 WEATHER_DAILY = "weather_daily"
+METER_RECEIPTS = "meter_receipts"
 
 
 def table_path(folder: str, table: str) -> str:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.functions.time import in_month, wall_clock_instant, wall_clock_of
+from taxilens.functions.time import hour_start, in_month, wall_clock_instant, wall_clock_micros, wall_clock_of
 from taxilens.functions.values import location_key
 from taxilens.operators import breakdowns
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR, TOP_K, location_counts
@@ -125,6 +125,24 @@ def rides_outside_month(
     )
 
 
+def late_arrivals(receipts: DataFrame) -> KeyedStream:
+    """Running receipts per service and hour of arrival, and how many came late.
+
+    Late means hours (at least one, under 24) or days after the pickup. A receipt without
+    a pickup time, or from before it, counts in ``records`` only.
+    """
+    delay = wall_clock_micros("received_at") - wall_clock_micros("pickup_datetime")
+    hour, day = F.lit(3_600_000_000), F.lit(86_400_000_000)
+    return KeyedStream(
+        receipts.groupBy("service", hour_start("received_at").alias("arrival_hour")).agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if((delay >= hour) & (delay < day)).alias("hours_late"),
+            F.count_if(delay >= day).alias("days_late"),
+        ),
+        ("service", "arrival_hour"),
+    )
+
+
 def zone_names(trips: DataFrame, zone_names_dim: DataFrame) -> DataFrame:
     """Each arriving trip with its pickup and dropoff zone names (stream-static join)."""
     return attach_zone_names(

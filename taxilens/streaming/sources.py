@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.sources.tables import table_path
+from taxilens.sources.tables import METER_RECEIPTS, table_path
 from taxilens.sources.trips import GREEN, YELLOW, Service, canonical_trips
 
 
@@ -21,20 +21,23 @@ def _is_single_file(path: str) -> bool:
     return os.path.isfile(path)
 
 
-def stream_service_trips(
-    spark: SparkSession, path: str, service: Service, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """One service's trips as a canonical streaming DataFrame."""
+def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of a path as a stream, in the columns of those present."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_single_file(path):
         folder, name = os.path.split(path)
-        raw = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        raw = reader.parquet(path)
-    return canonical_trips(raw, service)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def stream_service_trips(
+    spark: SparkSession, path: str, service: Service, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One service's trips as a canonical streaming DataFrame."""
+    return canonical_trips(stream_files(spark, path, max_files_per_trigger), service)
 
 
 def stream_trips(
@@ -58,3 +61,10 @@ def stream_trips_from_folder(
         table_path(folder, GREEN.table),
         max_files_per_trigger,
     )
+
+
+def stream_receipts_from_folder(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The receipt log of a table folder as a stream."""
+    return stream_files(spark, table_path(folder, METER_RECEIPTS), max_files_per_trigger)

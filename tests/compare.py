@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
-from taxilens.sources.tables import GREEN_TRIPS, TAXI_ZONES, WEATHER_DAILY, YELLOW_TRIPS, table_path
+from taxilens.sources.tables import GREEN_TRIPS, METER_RECEIPTS, TAXI_ZONES, WEATHER_DAILY, YELLOW_TRIPS, table_path
 
-TABLES = (YELLOW_TRIPS, GREEN_TRIPS, TAXI_ZONES, WEATHER_DAILY)
+TABLES = (YELLOW_TRIPS, GREEN_TRIPS, TAXI_ZONES, WEATHER_DAILY, METER_RECEIPTS)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (t for t in TABLES if os.path.exists(table_path(folder, t))):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
