@@ -20,7 +20,7 @@ from taxilens.functions.time import pickup_date
 from taxilens.functions.values import location_key
 from taxilens.operators.breakdowns import TOP_K, top_locations
 from taxilens.operators.common import bounded_broadcast, sort_bounded
-from taxilens.operators.dimensions import daily_weather, zone_lookup
+from taxilens.operators.dimensions import WEATHER_DATE_PATTERN, daily_weather, zone_lookup
 from taxilens.operators.trips import unusual_passenger_trips
 from taxilens.sources.trips import TRIP_ROW_COLUMNS
 
@@ -124,19 +124,23 @@ def rides_per_pickup_date(trips: DataFrame) -> DataFrame:
     )
 
 
-def pair_with_weather(per_date: DataFrame, weather: DataFrame) -> DataFrame:
+def pair_with_weather(
+    per_date: DataFrame, weather: DataFrame, pattern: str = WEATHER_DATE_PATTERN
+) -> DataFrame:
     """Rides per date (``service``, ``date``, ``total_rides``) paired with each weather row of that date."""
-    days = bounded_broadcast(daily_weather(weather))
+    days = bounded_broadcast(daily_weather(weather, pattern))
     return per_date.join(days, "date")
 
 
-def _rides_and_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    return pair_with_weather(rides_per_pickup_date(trips), weather)
+def _rides_and_weather(trips: DataFrame, weather: DataFrame, pattern: str) -> DataFrame:
+    return pair_with_weather(rides_per_pickup_date(trips), weather, pattern)
 
 
-def rides_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+def rides_with_weather(
+    trips: DataFrame, weather: DataFrame, pattern: str = WEATHER_DATE_PATTERN
+) -> DataFrame:
     """Rides per pickup date with that day's weather, fewest rides first."""
-    return order_weather_pairs(_rides_and_weather(trips, weather))
+    return order_weather_pairs(_rides_and_weather(trips, weather, pattern))
 
 
 def order_weather_pairs(paired: DataFrame) -> DataFrame:
@@ -145,10 +149,12 @@ def order_weather_pairs(paired: DataFrame) -> DataFrame:
     return sort_bounded(cols, "total_rides", "date", "service")
 
 
-def rides_vs_precipitation(trips: DataFrame, weather: DataFrame) -> DataFrame:
+def rides_vs_precipitation(
+    trips: DataFrame, weather: DataFrame, pattern: str = WEATHER_DATE_PATTERN
+) -> DataFrame:
     """Mean daily rides on wet (precipitation above 0) and dry days."""
     return (
-        _rides_and_weather(trips, weather)
+        _rides_and_weather(trips, weather, pattern)
         .groupBy("service", (F.col("precipitation_mm") > 0).alias("wet"))
         .agg(F.count(F.lit(1)).alias("days"), F.avg("total_rides").alias("avg_rides"))
     )

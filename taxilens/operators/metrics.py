@@ -74,13 +74,18 @@ def ride_count(trips: DataFrame) -> DataFrame:
     return per_service(trips, total_rides_agg())
 
 
-def earliest_latest_ride(trips: DataFrame) -> DataFrame:
+def earliest_latest_ride(trips: DataFrame, by_time_of_day: bool = True) -> DataFrame:
     """Earliest pickup and latest dropoff by time of day, as full timestamps.
 
     The date is ignored when comparing, so the earliest pickup can be later
-    than the latest dropoff.
+    than the latest dropoff. Without ``by_time_of_day`` the plain first pickup
+    and last dropoff are returned.
     """
-    return per_service(trips, earliest_pickup_agg(), latest_dropoff_agg())
+    if by_time_of_day:
+        return per_service(trips, earliest_pickup_agg(), latest_dropoff_agg())
+    return per_service(
+        trips, F.min("pickup_ts").alias("earliest_pickup"), F.max("dropoff_ts").alias("latest_dropoff")
+    )
 
 
 def total_passengers(trips: DataFrame) -> DataFrame:
