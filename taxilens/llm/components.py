@@ -24,12 +24,13 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.join(least, "a").where(F.col("b") > F.col("a"))
+        larger = larger.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        moved = larger.join(least, "a").select(
-            F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
-        )
-        edges = stored(moved.select("e.*").where(F.col("a") != F.col("b")).distinct(), "components")
+        low = F.col("low").alias("b")
+        ends = F.array(F.struct("a", low), F.struct(F.col("b").alias("a"), low))
+        moved = larger.join(least, "a").select(F.inline(ends))
+        edges = stored(moved.where(F.col("a") != F.col("b")).distinct(), "components")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

@@ -174,7 +174,8 @@ def mix_sources(
         "document-sizes",
     )
     # One row per source of the mixture: as many as its configuration names.
-    totals = {r.source: (r.words, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).collect()}
+    summed = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+    totals = {r.source: (r.words, r.n) for r in summed.collect()}
     targets = source_targets({s: words for s, (words, _) in totals.items()}, weights, share, max_repeats)
     ratio = {s: targets[s] / words if words else 0.0 for s, (words, _) in totals.items()}
     groups = {s: math.ceil(n / GROUP) for s, (_, n) in totals.items()}

@@ -194,71 +194,99 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("query").mapInPandas(_search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    ``component_id`` is the smallest id that links can reach, the own id included. Words
-    are runs of characters other than ASCII white space, with A-Z in lower case. A text
-    with fewer than five words is one shingle; null and blank texts have none and are
-    linked with nothing. Ids are whole numbers. Rows with the same id count as one
-    document with several texts; rows with a null id have a null component.
-    """
+def _shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row per row of ``docs``; with its shared shingles if it may have a partner."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK + 1
     shards = 1 << max(4, int(blocks).bit_length())
     rows = docs.select(
-        F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"),
+        F.col(doc_id).cast("long").alias("doc"),
+        F.col(text).alias("text"),
         F.pmod(F.xxhash64(doc_id), F.lit(blocks)).alias("block"),
     )
-    blob = "shard long, block long, keys binary, counts binary"
-    asked = rows.groupBy("block").applyInPandas(_requests(shards), blob)
-    answered = asked.groupBy("shard").applyInPandas(_answer, blob)
-    sets = stored(
-        rows.groupBy("block").cogroup(answered.groupBy("block"))
-        .applyInPandas(_shared_sets(shards), "doc long, n long, shared binary, signature binary, common double"),
-        "shingle-sets",
-    )
+    packet = "shard long, block long, keys binary, counts binary"
+    asked = rows.groupBy("block").applyInPandas(_requests(shards), packet)
+    answered = asked.groupBy("shard").applyInPandas(_answer, packet)
+    schema = "doc long, n long, shared binary, signature binary, common double"
+    both = rows.groupBy("block").cogroup(answered.groupBy("block"))
+    return both.applyInPandas(_shared_sets(shards), schema)
 
-    open_ = sets.where(F.col("signature").isNotNull() & F.col("doc").isNotNull())
-    classes = open_.groupBy("signature").agg(F.min("doc").alias("first"))
-    member = stored(open_.select("doc", "signature").join(classes, "signature").select("doc", "first").distinct(), "equal-sets")
-    single = stored(
-        open_.join(classes.select("signature", F.col("first").alias("doc")), ["signature", "doc"]).dropDuplicates(["signature"]),
-        "distinct-sets",
-    )
-    lists = stored(single.mapInPandas(_first_shingles, "key long, doc long, n long, left long, common double"), "inverted-lists")
+
+def _likely_pairs(lists: DataFrame) -> DataFrame:
+    """Each document with the head that most of its inverted lists have."""
     heads = lists.groupBy("key").agg(F.max_by("doc", F.struct("common", "doc")).alias("query"))
-    common = (
-        lists.select("key", "doc").join(heads, "key").where(F.col("doc") != F.col("query"))
-        .groupBy("doc", "query").agg(F.count(F.lit(1)).alias("lists"))
+    together = (
+        lists.select("key", "doc")
+        .join(heads, "key")
+        .where(F.col("doc") != F.col("query"))
+        .groupBy("doc", "query")
+        .agg(F.count(F.lit(1)).alias("lists"))
     )
-    pairs = common.groupBy("doc").agg(F.max_by("query", F.struct("lists", -F.col("query"))).alias("query"))
-    equal = member.where(F.col("doc") != F.col("first")).select(F.col("first").alias("a"), F.col("doc").alias("b"))
-    links = stored(_links(pairs, single).unionByName(equal), "links")
-    groups = stored(components(links), "groups")
+    return together.groupBy("doc").agg(
+        F.max_by("query", F.struct("lists", -F.col("query"))).alias("query")
+    )
+
+
+def _open_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of different groups that share a list and may still be linked.
 
-    # Lists that still hold several groups: all but the largest group search the list.
+    In each list, the documents outside of its largest group are paired with all others.
+    """
     grouped = lists.join(groups, lists.doc == groups.node, "left").select(
         "key", "doc", "n", "left", F.coalesce("component", "doc").alias("group")
     )
     sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("key").agg(
-        F.max_by("group", F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")
+        F.max_by("group", F.struct("size", "group")).alias("largest"),
+        F.count(F.lit(1)).alias("groups"),
+    )
+    several = stored(
+        grouped.join(largest.where(F.col("groups") > 1), "key").drop("groups"), "mixed-lists"
     )
-    mixed_ = stored(grouped.join(largest.where(F.col("groups") > 1), "key").drop("groups"), "mixed-lists")
-    asking = mixed_.where(F.col("group") != F.col("largest")).select(
-        "key", F.col("doc").alias("query"), F.col("n").alias("query_n"), F.col("left").alias("query_left"), F.col("group").alias("from")
+    asking = several.where(F.col("group") != F.col("largest")).select(
+        F.col("key").alias("asked_key"),
+        F.col("doc").alias("query"),
+        F.col("n").alias("query_n"),
+        F.col("left").alias("query_left"),
+        F.col("group").alias("from"),
     )
     part, whole = SHARE
     enough = F.least("left", "query_left") * (part + whole) >= (F.col("n") + F.col("query_n")) * part
-    rest = (
-        asking.join(mixed_, (asking.key == mixed_.key) & (F.col("from") != F.col("group")) & enough)
-        .select(F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")).distinct()
+    meet = (F.col("asked_key") == F.col("key")) & (F.col("from") != F.col("group")) & enough
+    pair = F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")
+    return asking.join(several, meet).select(*pair).distinct()
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest id that links can reach, the own id included. Words
+    are runs of characters other than ASCII white space, with A-Z in lower case. A text
+    with fewer than five words is one shingle; null and blank texts have none and are
+    linked with nothing. Ids are whole numbers. Rows with the same id count as one
+    document with several texts; rows with a null id have a null component.
+    """
+    sets = stored(_shingle_sets(docs, doc_id, text), "shingle-sets")
+    candidates = sets.where(F.col("signature").isNotNull() & F.col("doc").isNotNull())
+
+    # Equal sets are one: the document with the smallest id stands for all.
+    classes = candidates.groupBy("signature").agg(F.min("doc").alias("a"))
+    equal = candidates.select("signature", F.col("doc").alias("b")).join(classes, "signature")
+    equal = equal.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    first = classes.select("signature", F.col("a").alias("doc"))
+    single = stored(
+        candidates.join(first, ["signature", "doc"]).dropDuplicates(["signature"]), "distinct-sets"
     )
-    more = stored(_links(rest, single), "links")
+
+    schema = "key long, doc long, n long, left long, common double"
+    lists = stored(single.mapInPandas(_first_shingles, schema), "inverted-lists")
+    links = stored(_links(_likely_pairs(lists), single).unionByName(equal), "links")
+    groups = stored(components(links), "groups")
+    more = stored(_links(_open_pairs(lists, groups), single), "links")
     if more.head(1):
         groups = components(groups.toDF("a", "b").unionByName(more))
-    component = groups.select(F.col("node").alias("doc"), "component")
-    return sets.join(component, "doc", "left").select(
-        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
+    return sets.join(groups, sets.doc == groups.node, "left").select(
+        F.col("doc").alias("doc_id"),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component", "doc").alias("component_id"),
     )

@@ -40,13 +40,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     named = entries.select("list", F.lower("domain").alias("domain"), "listed_at", "verdict").dropna(
         subset=["list", "domain", "listed_at"]
     )
-    # 'block' comes after 'allow' in the alphabet, and max ignores null
-    once = named.groupBy("list", "domain", "listed_at").agg(F.max(F.when(F.col("verdict") == "block", 2).when(F.col("verdict") == "allow", 1)).alias("level"))
+    level = F.when(F.col("verdict") == "block", 2).when(F.col("verdict") == "allow", 1)
+    once = named.groupBy("list", "domain", "listed_at").agg(F.max(level).alias("level"))
     following = F.lead("listed_at").over(Window.partitionBy("list", "domain").orderBy("listed_at"))
     return (
         once.withColumn("valid_to", following)
         .where(F.col("level").isNotNull())
-        .select("domain", "list", F.when(F.col("level") == 2, "block").otherwise("allow").alias("verdict"), F.col("listed_at").alias("valid_from"), "valid_to")
+        .select(
+            "domain",
+            "list",
+            F.when(F.col("level") == 2, "block").otherwise("allow").alias("verdict"),
+            F.col("listed_at").alias("valid_from"),
+            "valid_to",
+        )
     )
 
 

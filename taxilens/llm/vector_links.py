@@ -69,7 +69,12 @@ def _filtered(words: int):
             for dim, rows in batch.groupby(batch["vector"].map(len)):
                 unit = _unit(np.stack(rows["vector"].to_list()).astype(float))
                 filters = passed_filters(unit, words)
-                rows = rows.assign(vector=[v.tobytes() for v in unit], filters=[f.tobytes() for f in filters], filter=filters, dim=dim)
+                rows = rows.assign(
+                    vector=[v.tobytes() for v in unit],
+                    filters=[f.tobytes() for f in filters],
+                    filter=filters,
+                    dim=dim,
+                )
                 yield rows.explode("filter").dropna(subset=["filter"]).astype({"filter": "int64"})
 
     return decode
@@ -123,15 +128,17 @@ def vector_links(
     rows count as vectors of their own; rows with a null id have no component.
     """
     x = F.col(embedding)
-    good = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), x.alias("vector"), F.coalesce(good, F.lit(False)).alias("good"))
-    valid = rows.where("good and vec_id is not null")
-    single = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    good = F.coalesce(finite & F.exists(x, lambda v: v != 0) & F.col(vec_id).isNotNull(), F.lit(False))
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), x.alias("vector"), good.alias("good"))
+    valid = rows.where("good")
+    copies = valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    single = stored(copies, "distinct-vectors")
     words = max(8, math.ceil(math.sqrt(single.count() * PASSED / PER_FILTER)))
 
     schema = "vector binary, id long, copies long, filters binary, filter long, dim int"
     passed = stored(single.mapInPandas(_filtered(words), schema), "passed-filters")
-    sizes = passed.groupBy("filter", "dim").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts")).where(F.col("parts") > 0)
+    sizes = passed.groupBy("filter", "dim").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
     tiled = (
         passed.join(sizes, ["filter", "dim"])
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
@@ -140,15 +147,23 @@ def vector_links(
         .drop("with", "parts")
     )
     found = stored(
-        tiled.groupBy("filter", "dim", "one", "other").applyInPandas(_compare(min_cosine), "id long, links long, low long"),
+        tiled.groupBy("filter", "dim", "one", "other").applyInPandas(
+            _compare(min_cosine), "id long, links long, low long"
+        ),
         "vector-links",
     )
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")))
     result = (
         single.join(linked, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-        .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+        .select(
+            "vector",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "id").alias("component"),
+        )
     )
     joined = valid.join(result, "vector").select("vec_id", "n_links", F.col("component").alias("component_id"))
-    alone = rows.where("not (good and vec_id is not null)").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.where("not good").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    )
     return joined.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
