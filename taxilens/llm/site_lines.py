@@ -4,7 +4,8 @@ A navigation bar, a cookie notice or a licence footer stands on a large share of
 the pages of one site, while a line of real content stands on few. For every site
 the operator counts the pages that hold a line, divides by the site's number of
 pages, and drops lines above a ratio. A line common on one site is left alone on
-others.
+others. Pages of a site with the same lines count as one page, so copies of a page
+don't turn its content into boilerplate.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from taxilens.llm.common import fresh_name, stored
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
-MAX_DROPPED = 0.5
 # Boilerplate lines are held as 8-byte hashes; up to this many (32 MB) are broadcast.
 MAX_BROADCAST_LINES = 4_000_000
 
@@ -34,20 +34,23 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Lines on more than ``max_ratio`` of a site's pages, and on ``min_pages`` at least.
 
-    Returns ``site``, ``line_hash`` and ``n_pages``. A line counts once per page.
-    Blank lines and null texts hold no lines. Pages without a site form one site.
+    Returns ``site``, ``line_hash`` and ``n_pages``. A line counts once per page, and
+    pages of a site with the same lines count as one. Blank lines and null texts hold
+    no lines. Pages without a site form one site.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     hashes = F.array_distinct(
         F.transform(F.filter(lines, lambda x: F.trim(x) != ""), _line_hash)
     )
+    different = pages.select(F.col(site).alias("site"), hashes.alias("hashes")).distinct()
+    different = stored(different, "different-pages")
     per_line = (
-        pages.select(F.col(site).alias("site"), F.explode(hashes).alias("line_hash"))
+        different.select("site", F.explode("hashes").alias("line_hash"))
         .groupBy("site", "line_hash")
         .agg(F.count(F.lit(1)).alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = pages.groupBy(F.col(site).alias("of_site")).agg(F.count(F.lit(1)).alias("site_pages"))
+    totals = different.groupBy(F.col("site").alias("of_site")).agg(F.count(F.lit(1)).alias("site_pages"))
     return (
         per_line.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
         .where(F.col("n_pages") > F.lit(max_ratio) * F.col("site_pages"))
@@ -61,7 +64,6 @@ def drop_boilerplate_lines(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
-    max_dropped: float = MAX_DROPPED,
 ) -> DataFrame:
     """Every page with its boilerplate lines removed from ``text``.
 
@@ -69,11 +71,9 @@ def drop_boilerplate_lines(
     are added and replace input columns of these names. Lines are compared without
     surrounding blanks, by a 64-bit hash.
 
-    A page that would lose more than ``max_dropped`` of its characters is left
-    whole: it is then not a page with boilerplate but a copy of a page that the
-    site repeats, which is for document deduplication to judge. So no page is
-    emptied. Null texts stay null with 0 lines; repeated rows are pages of their
-    own; pages with a null site are treated as one site.
+    A page is left whole only if nothing but blanks would remain of it, so no page is
+    emptied. Null texts stay null with 0 lines; repeated rows get equal results; pages
+    with a null site are treated as one site.
     """
     found = stored(boilerplate_lines(pages, site, text, max_ratio, min_pages), "site-lines")
     # A site has at most (lines per page / max_ratio) such lines, whatever its size.
@@ -92,7 +92,7 @@ def drop_boilerplate_lines(
     kept = F.array_join(
         F.filter(lines, lambda x: ~F.array_contains(repeated, _line_hash(x))), "\n"
     )
-    enough = F.length(left) >= (1 - max_dropped) * F.length(text)
+    enough = F.col(left).rlike(r"\S")
     joined = pages.join(per_site, pages[site].eqNullSafe(per_site[of_site]), "left")
     cut = joined.withColumn(
         hits, F.coalesce(F.array_intersect(hashes, F.col(boilerplate)), F.array().cast("array<bigint>"))

@@ -25,6 +25,13 @@ def test_copies_of_a_page_stay_whole(spark):
     assert {r.text for r in drop_boilerplate_lines(documents(spark, rows)).collect()} == {rows[0][1]}
 
 
+def test_short_pages_lose_a_long_menu(spark):
+    menu = prose(1)
+    rows = [(i, f"{menu}\n{prose(10 + i, 5)}") for i in range(30)] + [(30, menu)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(documents(spark, rows)).collect()}
+    assert got == {i: prose(10 + i, 5) for i in range(30)} | {30: menu}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD).withColumnsRenamed({"lang": "_site", "n_chars": "n_dropped"})
     out = drop_boilerplate_lines(docs)
