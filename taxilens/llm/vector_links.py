@@ -8,14 +8,18 @@ thousands of filters are decoded from a few dozen scores, because a word of the
 half matters only if the best word of the second half lifts it over the threshold.
 
 The code grows with the number of vectors, so the number of vectors per filter stays
-the same. A filter with very many vectors is compared in tiles, each in a task of its
-own. Equal vectors are merged beforehand.
+the same. As narrower filters separate close vectors more often, the number of codes
+grows too, until random pairs at the least cosine share a filter as often as wanted. A
+fixed random rotation beforehand makes every pair behave like such a random one. A
+filter with very many vectors is compared in tiles, each in a task of its own. Equal
+vectors are merged beforehand.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -27,11 +31,16 @@ from taxilens.llm.common import stored
 from taxilens.llm.components import components
 
 MIN_COSINE = 0.95
-# Independent codes, filters passed per code and vector on average, vectors per filter.
+# The share of pairs at the least cosine that share a filter, and the pairs to measure it.
+RECALL = 0.998
+SAMPLE = 2000
+# Fewest independent codes, filters passed per code and vector on average, vectors per filter.
 CODES = 4
 PASSED = 8
 PER_FILTER = 400
 TILE = 1024
+# Shorter vectors are rotated into this many dimensions, where narrow filters still exist.
+LEAST_DIM = 64
 
 
 def code_words(dim: int, code: int, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,17 +53,52 @@ def code_words(dim: int, code: int, words: int) -> tuple[np.ndarray, np.ndarray]
     return halves[0], halves[1]
 
 
-def passed_filters(vectors: np.ndarray, words: int) -> list[np.ndarray]:
-    """For each unit vector the numbers of all filters that it passes, in order."""
+def _passed(vectors: np.ndarray, words: int, code: int) -> list[np.ndarray]:
     dim = vectors.shape[1]
     threshold = NormalDist().inv_cdf(1 - min(0.5, PASSED / words**2)) / math.sqrt(dim)
-    found: list[list[np.ndarray]] = [[] for _ in vectors]
-    for code in range(CODES):
-        first, second = code_words(dim, code, words)
-        for i, (a, b) in enumerate(zip(vectors[:, : first.shape[1]] @ first.T, vectors[:, first.shape[1] :] @ second.T)):
-            for x in np.flatnonzero(a + b.max() >= threshold):
-                found[i].append((code * words + x) * words + np.flatnonzero(a[x] + b >= threshold))
-    return [np.concatenate([np.zeros(0, dtype=np.int64), *f]) for f in found]
+    first, second = code_words(dim, code, words)
+    found = []
+    for a, b in zip(vectors[:, : first.shape[1]] @ first.T, vectors[:, first.shape[1] :] @ second.T):
+        near = [
+            (code * words + x) * words + np.flatnonzero(a[x] + b >= threshold)
+            for x in np.flatnonzero(a + b.max() >= threshold)
+        ]
+        found.append(np.concatenate([np.zeros(0, dtype=np.int64), *near]))
+    return found
+
+
+@lru_cache(maxsize=4)
+def rotation(dim: int) -> np.ndarray:
+    """A random rotation of ``dim`` dimensions into ``LEAST_DIM`` or more; the same on every call."""
+    size = max(dim, LEAST_DIM)
+    return np.linalg.qr(np.random.default_rng(dim).standard_normal((size, size)))[0][:dim]
+
+
+def passed_filters(vectors: np.ndarray, words: int, codes: int) -> list[np.ndarray]:
+    """For each unit vector the numbers of all filters that it passes, in order."""
+    rotated = vectors @ rotation(vectors.shape[1])
+    return [np.concatenate(f) for f in zip(*(_passed(rotated, words, code) for code in range(codes)))]
+
+
+def codes_needed(dim: int, words: int, min_cosine: float) -> int:
+    """How many codes it takes until ``RECALL`` of random pairs at ``min_cosine`` share a filter.
+
+    Vectors with more dimensions than ``dim`` need no more codes than this.
+    """
+    rng = np.random.default_rng(0)
+    one, other = rng.standard_normal((2, SAMPLE, max(dim, LEAST_DIM)))
+    one = _unit(one)
+    other = _unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+    other = min_cosine * one + math.sqrt(max(0.0, 1 - min_cosine**2)) * other
+    apart = np.ones(SAMPLE, dtype=bool)
+    codes = 0
+    while codes < CODES or apart.mean() > 1 - RECALL:
+        left = np.flatnonzero(apart)
+        pairs = zip(left, _passed(one[left], words, codes), _passed(other[left], words, codes))
+        for i, a, b in pairs:
+            apart[i] = not np.isin(a, b).any()
+        codes += 1
+    return codes
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -63,12 +107,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _filtered(words: int):
+def _filtered(words: int, codes: int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dim, rows in batch.groupby(batch["vector"].map(len)):
                 unit = _unit(np.stack(rows["vector"].to_list()).astype(float))
-                filters = passed_filters(unit, words)
+                filters = passed_filters(unit, words, codes)
                 rows = rows.assign(
                     vector=[v.tobytes() for v in unit],
                     filters=[f.tobytes() for f in filters],
@@ -121,7 +165,9 @@ def vector_links(
     ``n_links`` counts the other vectors found with a cosine of ``min_cosine`` or more;
     every link is verified in double precision. ``component_id`` is the smallest id that
     links can reach, the own id included, and ``kept`` marks the vector with that id. The
-    filters may miss a pair, the less likely the closer it is.
+    filters may miss a pair, the less likely the closer it is: at ``min_cosine`` itself
+    about ``1 - RECALL`` of the pairs, whatever the number of vectors. The lower
+    ``min_cosine``, the more filters that takes.
 
     Vectors that are null, empty or zero, or that hold null, NaN or infinite components
     are linked with nothing. Vectors of different lengths are never compared. Repeated
@@ -134,10 +180,12 @@ def vector_links(
     valid = rows.where("good")
     copies = valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     single = stored(copies, "distinct-vectors")
-    words = max(8, math.ceil(math.sqrt(single.count() * PASSED / PER_FILTER)))
+    count, dim = single.agg(F.count(F.lit(1)), F.min(F.size("vector"))).first()
+    words = max(8, math.ceil(math.sqrt(count * PASSED / PER_FILTER)))
+    codes = codes_needed(dim or 1, words, min_cosine)
 
     schema = "vector binary, id long, copies long, filters binary, filter long, dim int"
-    passed = stored(single.mapInPandas(_filtered(words), schema), "passed-filters")
+    passed = stored(single.mapInPandas(_filtered(words, codes), schema), "passed-filters")
     sizes = passed.groupBy("filter", "dim").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
     tiled = (
         passed.join(sizes, ["filter", "dim"])

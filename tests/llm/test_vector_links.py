@@ -1,8 +1,9 @@
 """Linked vectors are those of a comparison of all pairs, at least nine in ten."""
 
 import numpy as np
+import pytest
 
-from taxilens.llm.vector_links import TILE, vector_links
+from taxilens.llm.vector_links import TILE, codes_needed, passed_filters, vector_links
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -28,6 +29,20 @@ def test_recall_and_precision_against_all_pairs(spark):
     assert all(got[1500 + i].component_id == got[i].component_id for i in range(50))
 
 
+@pytest.mark.parametrize("words", [8, 45, 142, 448])  # as for up to 10 million vectors
+@pytest.mark.parametrize("first_half", [1, 20])
+def test_pairs_share_a_filter_at_every_size(words, first_half):
+    rng = np.random.default_rng(3)
+    scale = np.repeat([first_half, 1], 32)
+    one, other = rng.standard_normal((2, 500, 64)) * scale
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + (1 - 0.95**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    codes = codes_needed(64, words, 0.95)
+    shared = [np.isin(a, b).any() for a, b in zip(passed_filters(one, words, codes), passed_filters(other, words, codes))]
+    assert np.mean(shared) >= 0.985
+
+
 def test_a_large_group_is_compared_in_tiles(spark):
     rng = np.random.default_rng(2)
     n = TILE + 200
