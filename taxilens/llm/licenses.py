@@ -1,7 +1,9 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with templates.
 
-A text block (a line) matches a template if it holds at least ``MIN_CONTAINMENT`` of the
-template's distinct words. Instead of comparing every block with every template, words
+A text block matches a template if it holds at least ``MIN_CONTAINMENT`` of the
+template's distinct words. Blocks are the lines of a text and, as notices are often
+wrapped, all runs of words across line breaks that are a little longer than the
+template. Instead of comparing every block with every template, words
 are put in order of their frequency in the whole corpus, rarest first. To reach the
 threshold, a block must hold one of a template's first words (prefix filter), enough
 words of any template (length filter), and enough words after the first one that it
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from taxilens.llm.hashing import text_bytes
 
 MIN_CONTAINMENT = 0.9
+# Length of a run of words across line breaks, as a multiple of the template's length.
+RUN_LENGTH = 1.25
 
 # Phrases that name a licence beyond doubt, and its label.
 PHRASES = {
@@ -59,6 +63,7 @@ class Template:
     label: str
     order: tuple[bytes, ...]  # distinct words, rarest in the corpus first
     needed: int
+    run: int  # words in a block across line breaks
 
 
 class TemplateIndex:
@@ -72,7 +77,8 @@ class TemplateIndex:
         for label, text in templates:
             order = tuple(sorted(set(words(text)), key=self.rank.__getitem__))
             if order:
-                found.append(Template(label, order, math.ceil(share * len(order) - 1e-9)))
+                needed, run = math.ceil(share * len(order) - 1e-9), math.ceil(RUN_LENGTH * len(words(text)))
+                found.append(Template(label, order, needed, run))
                 for i, word in enumerate(order[: len(order) - found[-1].needed + 1]):
                     self.by_word.setdefault(word, []).append((i, found[-1]))
         self.fewest = min((t.needed for t in found), default=0)
@@ -97,6 +103,37 @@ class TemplateIndex:
                     found[template.label] = max(found.get(template.label, 0.0), overlap / len(template.order))
         return found
 
+    def notices(self, lines: Sequence[Sequence[bytes]]) -> list[tuple[int, str, float]]:
+        """Line, label and share of every template that a line or a run across lines holds.
+
+        A run counts for the line of its first word of the template, and only if none of
+        its lines holds a template of that label by itself.
+        """
+        found = {(i, label): share for i, line in enumerate(lines) for label, share in self.matches(line).items()}
+        every = [w for line in lines for w in line]
+        if len(self.rank.keys() & every) < max(1, self.fewest):
+            return [(i, label, share) for (i, label), share in found.items()]
+        line_of = [i for i, line in enumerate(lines) for _ in line]
+        whole = set(found)
+        for at, word in enumerate(every):
+            for _, template in self.by_word.get(word, ()):
+                start, end = max(0, at - template.run + 1), min(len(every), at + template.run)
+                if line_of[start] == line_of[end - 1]:
+                    continue
+                members = set(template.order)
+                if len(members.intersection(every[start:end])) < template.needed:
+                    continue
+                held = [i for i in range(start, end) if every[i] in members]
+                for n, first in enumerate(held):
+                    block = [i for i in held[n:] if i < first + template.run]
+                    overlap = len({every[i] for i in block})
+                    if overlap < template.needed:
+                        continue
+                    key = line_of[first], template.label
+                    if not any((i, template.label) in whole for i in range(key[0], line_of[block[-1]] + 1)):
+                        found[key] = max(found.get(key, 0.0), overlap / len(template.order))
+        return [(i, label, share) for (i, label), share in sorted(found.items())]
+
 
 def phrase_places(text_words: Sequence[bytes], phrases: Mapping[str, str]) -> list[tuple[int, str]]:
     """Where the words of a phrase stand one after the other: number of the first word, and label."""
@@ -121,8 +158,8 @@ def license_notices(
     """All columns of ``docs`` and a struct ``notices`` with what each text says on licences.
 
     Its fields are ``n_words``, ``phrases`` (``word``, the number of the first word from
-    0, and ``label``, in order) and ``templates`` (``line`` from 0, ``label`` and
-    ``containment``). Null and blank texts have no words and no notices. An input column
+    0, and ``label``, in order) and ``templates`` (``line`` from 0, the first one of a
+    wrapped notice, ``label`` and ``containment``). Null and blank texts have no words and no notices. An input column
     named ``notices`` is replaced. Repeated rows get equal results.
     """
     vocabulary = {w for _, t in templates for w in words(t)}
@@ -148,11 +185,7 @@ def license_notices(
         for value in texts:
             lines = [line.translate(_TO_BLANK).split() for line in text_bytes(value).split(b"\n")]
             every = [w for line in lines for w in line]
-            found = [
-                {"line": i, "label": label, "containment": share}
-                for i, line in enumerate(lines)
-                for label, share in index.matches(line).items()
-            ]
+            found = [{"line": i, "label": label, "containment": share} for i, label, share in index.notices(lines)]
             places = [{"word": word, "label": label} for word, label in phrase_places(every, phrases)]
             rows.append((len(every), places, found))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "templates"])

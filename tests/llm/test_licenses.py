@@ -37,3 +37,19 @@ def test_places_and_labels(spark):
     assert [t.label for t in got[22].templates] == ["gpl-3"]
     assert got[23].phrases == got[1].phrases == [] and got[1].n_words == 0
     assert license_notices(documents(spark, ODD).limit(0)).count() == 0
+
+
+def test_wrapped_notices():
+    index = TemplateIndex(TEMPLATES, {}, 0.9)
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files, to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions are met:",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+    }
+    for label, notice in notices.items():
+        lines = [words(x) for x in f"{prose(1)}\n\n{notice}\n{prose(2)}".split("\n")]
+        assert index.notices(lines) == [(2, label, 1.0)]
+    far = f"All rights\n{prose(3)}\nreserved"
+    assert index.notices([words(x) for x in far.split("\n")]) == []
