@@ -17,6 +17,9 @@ from taxilens.llm.common import fresh_name, stored
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+# A line on all pages of a smaller site is boilerplate too, from this many pages on. With
+# two pages it may as well be the content of a page and its edited copy.
+MIN_SITE = 3
 # Boilerplate lines are held as 8-byte hashes; up to this many (32 MB) are broadcast.
 MAX_BROADCAST_LINES = 4_000_000
 
@@ -34,6 +37,7 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Lines on more than ``max_ratio`` of a site's pages, and on ``min_pages`` at least.
 
+    On sites with fewer pages, but ``MIN_SITE`` at least, these are the lines on all pages.
     Returns ``site``, ``line_hash`` and ``n_pages``. A line counts once per page, and
     pages of a site with the same lines count as one. Blank lines and null texts hold
     no lines. Pages without a site form one site.
@@ -48,11 +52,12 @@ def boilerplate_lines(
         different.select("site", F.explode("hashes").alias("line_hash"))
         .groupBy("site", "line_hash")
         .agg(F.count(F.lit(1)).alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .where(F.col("n_pages") >= min(min_pages, MIN_SITE))
     )
     totals = different.groupBy(F.col("site").alias("of_site")).agg(F.count(F.lit(1)).alias("site_pages"))
     return (
         per_line.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
+        .where(F.col("n_pages") >= F.least(F.lit(min_pages), F.col("site_pages")))
         .where(F.col("n_pages") > F.lit(max_ratio) * F.col("site_pages"))
         .select("site", "line_hash", "n_pages")
     )

@@ -32,6 +32,12 @@ def test_short_pages_lose_a_long_menu(spark):
     assert got == {i: prose(10 + i, 5) for i in range(30)} | {30: menu}
 
 
+def test_small_sites_lose_lines_on_all_pages(spark):
+    rows = [(10 * n + i, f"{prose(n)}\n{prose(10 * n + i)}", f"site{n}") for n in (2, 3, 4) for i in range(n)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(documents(spark, rows)).collect()}
+    assert got == {i: text if site == "site2" else prose(i) for i, text, site in rows}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD).withColumnsRenamed({"lang": "_site", "n_chars": "n_dropped"})
     out = drop_boilerplate_lines(docs)
