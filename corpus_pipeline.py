@@ -35,11 +35,22 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id can't be named in a group and stay.
+    Repeated rows are one document. Different texts under one id are documents of their
+    own, so each of them is judged by itself. Documents without an id can't be named in a
+    group and stay.
     """
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    named = docs.where(F.col("doc_id").isNotNull())
+    content = F.xxhash64("text")
+    texts = named.groupBy(F.col("doc_id").alias("_shared")).agg(F.min(content).alias("a"), F.max(content).alias("b"))
+    shared = stored(texts.where("a != b").select("_shared"), "shared-ids")
+    key = F.when(F.col("_shared").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    keyed = named.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn("_key", key)
+
+    groups = near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    members = keyed.select("_key", "doc_id").join(groups, "_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    kept = keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_stages(spark, tmp_path):
     assert {r.repeats for r in kept["mixing"]} <= {1, 2} and ids["mixing"] <= ids["decontamination"]
 
 
+def test_different_texts_under_one_id_are_judged_separately(spark):
+    rows = [(3, prose(3)), (5, prose(3) + " end"), (5, prose(5)), (5, prose(6)), (5, prose(6)), (7, prose(6)), (8, None), (8, None)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(3, prose(3)), (5, prose(5)), (5, prose(6)), (8, "")])
+
+
 def test_empty_tables(spark, tmp_path):
     folder = folder_with(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, folder).count() == 0
