@@ -15,8 +15,10 @@ from taxilens.llm.common import read_table
 from taxilens.llm.decontaminate import contamination
 from taxilens.llm.licenses import license_notices
 from taxilens.llm.mixing import mix_sources
+from taxilens.llm.packing import pack_pieces, token_pieces
 from taxilens.llm.shingle_join import near_duplicates
 from taxilens.llm.site_lines import drop_boilerplate_lines
+from taxilens.llm.tokens import tokenizer_file
 from taxilens.llm.vector_links import vector_links
 from taxilens.operators.common import bounded_broadcast
 
@@ -124,3 +126,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every text is for a language model trained on nine tenths of the documents."""
     docs = read_table(spark, folder, "documents")
     return language_scores(docs, learn=fold(F.col("doc_id"), 10) != 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document go when all are packed into sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
