@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.alignment import align_tokenizers
 from taxilens.llm.byte_model import language_scores
 from taxilens.llm.classifier import Features, character_features, score, train, word_features
 from taxilens.llm.common import read_table
@@ -132,3 +133,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of every document go when all are packed into sequences of 2048 tokens."""
     pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align in every document."""
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    first, second = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokenizers(read_table(spark, folder, "documents"), first, second, groups=groups)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
