@@ -4,14 +4,16 @@ Both tokenizers cut the same bytes. Wherever both end a token, a group ends; all
 a group that the two tokenizers see there are linked. Two vocabulary entries that are linked
 in many documents stand for the same text.
 
-Tasks work on Arrow tables of a few megabytes of text, called blocks: flattened token lists
-with the document of each token, running totals of the tokens' bytes within it, a hash join
-on document and end, and grouped counts. Spark adds up the counts of all blocks and sends
+Both tokenizers end a token before the blank after a word, so the words of a text are aligned
+one by one, and each distinct word once. This works on Arrow tables: flattened token lists
+with the word of each token, running totals of the tokens' bytes within it, a hash join
+on word and end, and grouped counts of links for blocks of documents. Spark adds up the counts of all blocks and sends
 each block those of its own links, so nothing has to hold the links of the whole corpus.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.common import stored
-from taxilens.llm.tokens import by_size, byte_level_encoder, flat_ranges, piece_encoder
+from taxilens.llm.tokens import BLANKS, Chunks, by_size, byte_level_encoder, flat_ranges, piece_encoder, sums
 
-# Characters of a block, which is always made of whole documents.
-BLOCK = 4 << 20
+# Bytes of text of a block, which is always made of whole documents.
+BLOCK = 1 << 20
 # In a group with more links than this, equal tokens are counted first.
 LARGE = 10_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -100,58 +102,110 @@ def _one_array(column: pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
 
 
-def _same_bytes(ids: np.ndarray, sizes: np.ndarray, pieces: pa.Array, texts: list[bytes]) -> np.ndarray:
+def _same_bytes(ids: np.ndarray, sizes: np.ndarray, pieces: pa.Array, texts: list[str]) -> np.ndarray:
     """Whether the tokens of each text spell it."""
-    widths = pc.binary_length(pieces).to_numpy()[ids]
-    ends = np.concatenate([[0], np.cumsum(widths)])[np.cumsum(sizes)].tolist()
-    found = pieces.take(pa.array(ids))
-    spelled = memoryview(found.buffers()[2] or b"").cast("B")
-    return np.array([spelled[i:j] == text for i, j, text in zip([0, *ends], ends, texts)], dtype=bool)
+    ends = np.cumsum(sums(pc.binary_length(pieces).to_numpy()[ids], sizes)).tolist()
+    spelled = memoryview(pieces.take(pa.array(ids)).buffers()[2] or b"").cast("B")
+    return np.array([spelled[i:j] == text.encode() for i, j, text in zip([0, *ends], ends, texts)], dtype=bool)
 
 
-def _aligner(first: bytes, second: bytes):
+class Aligner:
+    """Aligns each distinct chunk of the texts once.
+
+    A chunk starts with the blank or line break after a word. Both tokenizers always end a
+    token there, so the groups of a text are those of its chunks.
+    """
+
+    split = re.compile(f"[ \\n][{BLANKS}]*[^{BLANKS}]*(?:(?![ \\n])[{BLANKS}]+[^{BLANKS}]*)*").findall
+
+    def __init__(self, first: bytes, second: bytes):
+        self._encoders, pieces = zip(byte_level_encoder(first), piece_encoder(second))
+        self._pieces = [pa.array(x, pa.large_binary()) for x in pieces]
+        self._widths = [pc.binary_length(x) for x in self._pieces]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._chunks = Chunks(self.split)
+        self.groups: list[str] = []
+        # tokens of both, groups and links of each chunk; whether its tokens spell it
+        self._counts = np.zeros((5, 0), dtype=np.int64)
+        self._pairs = self._times = self._sizes = np.zeros(0, dtype=np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        found = [encode(new) for encode in self._encoders]
+        good = np.logical_and(*(_same_bytes(*x, p, new) for x, p in zip(found, self._pieces)))
+        (a, n_a), (b, n_b) = ((ids[np.repeat(good, n)], n * good) for ids, n in found)
+        tables = token_table(a, n_a, self._widths[0]), token_table(b, n_b, self._widths[1])
+        in_a, in_b = group_numbers(*tables)
+        chunk = np.zeros(int(in_a[-1]) + 1 if len(in_a) else 0, dtype=np.int64)
+        chunk[in_a] = tables[0]["doc"].to_numpy()
+        sides = [
+            pc.binary_join(_lists(pc.cast(pa.array(ids), pa.string()), group, len(chunk)), ",")
+            for ids, group in ((a, in_a), (b, in_b))
+        ]
+        texts = _lists(pc.binary_join_element_wise(*sides, "|"), chunk, len(new))
+        self.groups += pc.binary_join(texts, ";").to_pylist()
+        links = links_of(a, b, in_a, in_b, chunk)
+        sizes, times = np.bincount(links["doc"].to_numpy(), minlength=len(new)), links["times_sum"].to_numpy()
+        counts = [n_a, n_b, np.bincount(chunk, minlength=len(new)), sums(times, sizes), good]
+        self._counts = np.concatenate([self._counts, counts], axis=1)
+        self._pairs = np.concatenate([self._pairs, links["pair"].to_numpy()])
+        self._times = np.concatenate([self._times, times])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, list[str], pa.Table]:
+        """Counts and groups of each text, and its links as ``links_of`` returns them."""
+        if self._chunks.full():
+            self._forget()
+        numbers, sizes, new = self._chunks.numbers(texts)
+        if new:
+            self._learn(new)
+        *counts, good = (sums(row[numbers], sizes) for row in self._counts)
+        good = good == sizes
+        ends = np.cumsum(sizes).tolist()
+        names = numbers.tolist()
+        groups = [
+            ";".join(map(self.groups.__getitem__, names[i:j])) if fine else ""
+            for i, j, fine in zip([0, *ends], ends, good.tolist())
+        ]
+        used = np.repeat(good, sizes)
+        held = pa.table({"doc": np.repeat(np.arange(len(texts)), sizes)[used], "chunk": numbers[used]})
+        held = held.group_by(["doc", "chunk"], use_threads=False).aggregate([([], "count_all")])
+        doc, chunk, often = (column.to_numpy() for column in held.columns)
+        each = self._sizes[chunk]
+        at = flat_ranges(self._starts[chunk], each)
+        links = pa.table(
+            {"doc": np.repeat(doc, each), "pair": self._pairs[at], "times": self._times[at] * np.repeat(often, each)}
+        )
+        links = links.group_by(["doc", "pair"], use_threads=False).aggregate([("times", "sum")])
+        return np.array(counts) * good, groups, links.sort_by("doc")
+
+
+def _aligned(first: bytes, second: bytes):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = byte_level_encoder(first), piece_encoder(second)
-        pieces = [pa.array(x, pa.large_binary()) for _, x in encoders]
-        widths = [pc.binary_length(x) for x in pieces]
-        task = TaskContext.get().partitionId() << 32
-        rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"].to_pylist()))
-        for number, block in enumerate(by_size(rows, BLOCK, lambda row: len(row[1] or ""))):
-            texts = [f" {text}" if text else "" for _, text in block]
-            found = [encoder(texts) for encoder, _ in encoders]
-            raw = [text.encode() for text in texts]
-            good = np.logical_and(*(_same_bytes(*x, p, raw) for x, p in zip(found, pieces)))
-            (a, n_a), (b, n_b) = ((ids[np.repeat(good, n)], n * good) for ids, n in found)
-            tables = token_table(a, n_a, widths[0]), token_table(b, n_b, widths[1])
-            in_a, in_b = group_numbers(*tables)
-            n_groups = int(in_a[-1]) + 1 if len(in_a) else 0
-            doc = np.zeros(n_groups, dtype=np.int64)
-            doc[in_a] = tables[0]["doc"].to_numpy()
-
-            texts_of = [
-                pc.binary_join(_lists(pc.cast(pa.array(ids), pa.string()), group, n_groups), ",")
-                for ids, group in ((a, in_a), (b, in_b))
-            ]
-            groups = pc.binary_join(_lists(pc.binary_join_element_wise(*texts_of, "|"), doc, len(block)), ";")
-            links = links_of(a, b, in_a, in_b, doc)
+        aligner, task = Aligner(first, second), TaskContext.get().partitionId() << 32
+        rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"]))
+        for number, block in enumerate(by_size(rows, BLOCK, lambda row: row[1].as_buffer().size if row[1].is_valid else 0)):
+            texts = (text.as_py() for _, text in block)
+            counts, groups, links = aligner([f" {text}" if text else "" for text in texts])
             pairs = links.group_by("pair", use_threads=False).aggregate([([], "count_all")])
             local = pc.index_in(_one_array(links["pair"]), _one_array(pairs["pair"]))
-            owner, times = links["doc"].to_numpy(), _one_array(links["times_sum"])
-            total = np.concatenate([[0], np.cumsum(times.to_numpy())])
-            ends = np.cumsum(np.bincount(owner, minlength=len(block)))
-            columns = {
-                "doc_id": pa.array([i.as_py() for i, _ in block], block[0][0].type),
-                "n_a": n_a, "n_b": n_b,
-                "n_groups": np.bincount(doc, minlength=len(block)),
-                "n_links": np.diff(total[ends], prepend=0),
-                "groups": groups,
-                "links": _lists(local, owner, len(block)),
-                "times": _lists(times, owner, len(block)),
-            }
-            documents = pa.table(columns).append_column("pairs", pa.nulls(len(block), pa.list_(pa.int64())))
-            documents = documents.append_column("holders", documents["pairs"])
+            owner = links["doc"].to_numpy()
+            documents = pa.table(
+                {
+                    "doc_id": pa.array([i.as_py() for i, _ in block], block[0][0].type),
+                    **dict(zip(COUNTS, counts)),
+                    "groups": groups,
+                    "links": _lists(local, owner, len(block)),
+                    "times": _lists(_one_array(links["times_sum"]), owner, len(block)),
+                    "pairs": pa.nulls(len(block), pa.list_(pa.int64())),
+                    "holders": pa.nulls(len(block), pa.list_(pa.int64())),
+                }
+            )
+            all_pairs = np.zeros(len(pairs), dtype=np.int64)
             shared = {
-                name: _lists(_one_array(pairs[column]), np.zeros(len(pairs), dtype=np.int64), 1)
+                name: _lists(_one_array(pairs[column]), all_pairs, 1)
                 for name, column in (("pairs", "pair"), ("holders", "count_all"))
             }
             both = pa.concat_tables([documents, pa.table(shared)], promote_options="default")
@@ -205,7 +259,7 @@ def align_tokenizers(
         f"block long, doc_id {kind}, {counts}, groups string, links array<int>, times array<long>, "
         "pairs array<long>, holders array<long>"
     )
-    blocks = keyed.mapInArrow(_aligner(first, second), schema)
+    blocks = keyed.mapInArrow(_aligned(first, second), schema)
     if groups is not None:
         blocks = blocks.withColumn("groups", groups)
     blocks = stored(blocks, "alignments")

@@ -25,7 +25,7 @@ T = TypeVar("T")
 
 # Characters encoded at once, and held by the store of encoded chunks: they bound the memory of a task.
 PART = 1 << 20
-STORE = 1 << 25
+STORE = 1 << 22
 
 # White space as the tokenizers' patterns understand it.
 BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -79,13 +79,36 @@ def flat_ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first looked up."""
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of the first ``counts[0]`` values, of the next ``counts[1]``, and so on."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum(counts)], prepend=0)
 
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
+
+class Chunks(dict):
+    """Numbers the distinct chunks of texts in the order in which they are first seen."""
+
+    def __init__(self, split: Callable[[str], list[str]]):
+        super().__init__()
+        self._split, self._held = split, 0
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = number = len(self)
         return number
 
+    def numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The numbers of all chunks in order, how many each text has, and the new chunks."""
+        known = len(self)
+        chunks = [self._split(text) for text in texts]
+        per_text = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        numbers = np.fromiter(map(self.__getitem__, chain(*chunks)), np.int64, per_text.sum())
+        new = list(islice(self, known, None))
+        self._held += sum(map(len, new))
+        return numbers, per_text, new
+
+    def full(self) -> bool:
+        """Whether it is time to start anew, as the chunks take too much memory."""
+        return self._held > STORE
+
 
 class PlainEncoder:
     """Encodes texts in parts of bounded size by a function from texts to lists of ids."""
@@ -100,6 +123,8 @@ class PlainEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
+        if sum(map(len, texts)) <= PART:
+            return self._encoded(texts)
         cut = [(i, part) for i, text in enumerate(texts) for part in parts(text)]
         ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for group in by_size(cut, PART, lambda x: len(x[1])):
@@ -110,34 +135,28 @@ class PlainEncoder:
 
 
 class Encoder(PlainEncoder):
-    """Encodes each distinct chunk of the texts once; ``chunks`` splits a text."""
+    """Encodes each distinct chunk of the texts once; ``split`` cuts a text into chunks."""
 
-    def __init__(self, chunks: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]):
         super().__init__(encode)
-        self._chunks = chunks
+        self._split = split
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers, self._held = _Numbers(), 0
+        self._chunks = Chunks(self._split)
         self._ids, self._starts, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._held > STORE:
+        if self._chunks.full():
             self._forget()
-        known = len(self._numbers)
-        chunks = [self._chunks(text) for text in texts]
-        per_text = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        numbers = np.fromiter(map(self._numbers.__getitem__, chain(*chunks)), np.int64, per_text.sum())
-        if len(self._numbers) > known:
-            new = list(islice(self._numbers, known, None))
+        numbers, per_text, new = self._chunks.numbers(texts)
+        if new:
             ids, sizes = super()._encoded(new)
-            self._held += sum(map(len, new))
             self._ids = np.concatenate([self._ids, ids])
             self._sizes = np.concatenate([self._sizes, sizes])
             self._starts = np.cumsum(self._sizes) - self._sizes
         sizes = self._sizes[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(per_text)]
-        return self._ids[flat_ranges(self._starts[numbers], sizes)], np.diff(ends, prepend=0)
+        return self._ids[flat_ranges(self._starts[numbers], sizes)], sums(sizes, per_text)
 
 
 def _library_encoder(content: bytes, rest: str, plain: Callable[[str], str]) -> tuple[Encoder, Tokenizer]:
@@ -184,16 +203,23 @@ def byte_level_encoder(content: bytes) -> tuple[Encoder, list[bytes]]:
 def piece_encoder(content: bytes) -> tuple[PlainEncoder, list[bytes]]:
     """For a SentencePiece model that puts a blank before the text; with each id's bytes.
 
-    Takes texts that start with this blank. No piece may hold a blank after another
-    character, as is usual: then nothing is joined across the start of a blank.
+    Takes texts that start with this blank, or parts of texts that start with a line break.
+    No piece may hold a blank after another character, or a line break, as is usual: then
+    nothing is joined across the start of a part.
     """
     model = SentencePieceProcessor(model_proto=content)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    if any(re.search("[^▁]▁", name) for name in names):
+    if any(re.search("[^▁]▁|\n", name) for name in names):
         raise ValueError("the model has pieces that join words")
 
+    blank = model.piece_to_id("▁")
+
     def encode(texts: list[str]) -> list[list[int]]:
-        return model.encode([text[1:] for text in texts], num_threads=1)
+        found = model.encode([text[1:] if text[:1] == " " else text for text in texts], num_threads=1)
+        # the model adds no blank to an empty text, and one too many before a line break
+        return [
+            [blank] if text == " " else ids[1:] if text[:1] == "\n" else ids for text, ids in zip(texts, found)
+        ]
 
     pieces = [
         bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()

@@ -12,7 +12,7 @@ from tests.llm.rows import prose
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
-    "A quick word.", "", None, "  two  blanks \n", "a▁b", "<|endoftext|> <s>x", "中文 🙂 é\x00", "a" * 3000, "x" + "a" * 777,
+    "A quick word.", "", None, "  two  blanks \n", "a\nb.\n\n c\n\n\nd \n e\t\nf\u3000g \u3000 h", "\n", "a▁b", "<|endoftext|> <s>x", "中文 🙂 é\x00", "a" * 3000, "x" + "a" * 777,
     prose(1), prose(2, 500), prose(1), "A quick word.",
 ]
 

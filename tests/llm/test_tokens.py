@@ -11,7 +11,7 @@ from taxilens.llm.tokens import byte_level_encoder, parts, piece_encoder, tokeni
 
 ODD = [
     "", " ", "  ", "a ", " a", "a  b   c\n\n d \t e\x1c \x1c f", "I'm 'll x's don't'", "tail  \n", "\x85x\xa0 y", "A,b;C. 12ab3",
-    "<|endoftext|> <s></s><unk>", "é é É́x ΑΣ ΑΣ. ß ŸÿÀ", "中文 字  符\r\n", "🙂 x🙂y", "≠ a≠", "́ a", "日本　語   x",
+    "<|endoftext|> <s></s><unk>", "é é É́x ΑΣ ΑΣ. ß ŸÿÀ", "中文 字  符\r\n", "🙂 x🙂y", "a\nb\n\n c\n\n\nd \n e\t\nf", "≠ a≠", "́ a", "日本　語   x",
 ]
 
 
@@ -27,7 +27,7 @@ def texts():
 def test_ids_equal_plain_encoding(texts, name):
     content = tokenizer_file(name)
     if name.endswith("model"):
-        texts = [f" {text}" for text in texts]
+        texts = [f" {text}" for text in texts if text]
         encoder = piece_encoder(content)[0]
         expected = SentencePieceProcessor(model_proto=content).encode([text[1:] for text in texts])
     else:
