@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.common import stored
-from taxilens.llm.tokens import BLANKS, Chunks, by_size, byte_level_encoder, flat_ranges, piece_encoder, sums
+from taxilens.llm.tokens import Chunks, by_size, byte_level_encoder, flat_ranges, piece_encoder, sums
 
 # Bytes of text of a block, which is always made of whole documents.
 BLOCK = 1 << 20
@@ -116,7 +116,7 @@ class Aligner:
     token there, so the groups of a text are those of its chunks.
     """
 
-    split = re.compile(f"[ \\n][{BLANKS}]*[^{BLANKS}]*(?:(?![ \\n])[{BLANKS}]+[^{BLANKS}]*)*").findall
+    split = re.compile(r"[ \n]\s*\S*(?:(?![ \n])\s+\S*)*").findall
 
     def __init__(self, first: bytes, second: bytes):
         self._encoders, pieces = zip(byte_level_encoder(first), piece_encoder(second))

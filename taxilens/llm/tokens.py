@@ -11,6 +11,7 @@ so executors need no copy of the file.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,7 @@ from itertools import chain, islice
 from typing import TypeVar
 
 import numpy as np
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -27,12 +29,12 @@ T = TypeVar("T")
 PART = 1 << 20
 STORE = 1 << 22
 
-# White space as the tokenizers' patterns understand it.
-BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters of one and two bytes that no normalisation changes as long as no mark follows.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_CUT = re.compile(f"(?<=[^{BLANKS}])(?= [^{BLANKS}])")
+_CUT = re.compile(r"(?<=\S)(?= \S)")
 
+# How byte-level tokenizers split a text before they look for merges.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # How byte-level vocabularies write each byte: printable ones as themselves, others from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -159,45 +161,49 @@ class Encoder(PlainEncoder):
         return self._ids[flat_ranges(self._starts[numbers], sizes)], sums(sizes, per_text)
 
 
-def _library_encoder(content: bytes, rest: str, plain: Callable[[str], str]) -> tuple[Encoder, Tokenizer]:
-    """Encoder for a tokenizer that splits texts into runs of letters, of digits and of signs.
+def word_encoder(content: bytes) -> Encoder:
+    """For a tokenizer that ignores case, drops white space, and splits letters, digits and signs.
 
-    Plain runs of letters go straight to the vocabulary, normalised by ``plain``; the
-    pattern ``rest`` finds all other chunks.
+    Plain runs of letters go straight to the vocabulary; the library's own normalisation
+    is for all other chunks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel already
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
     tokenizer.encode_special_tokens = True
-    tokenize, is_plain = tokenizer.model.tokenize, re.compile(f" ?[{LETTERS}]+").fullmatch
+    tokenize, is_plain = tokenizer.model.tokenize, re.compile(f"[{LETTERS}]+").fullmatch
 
     def encode(new: list[str]) -> list[list[int]]:
         others = [chunk for chunk in new if not is_plain(chunk)]
         found = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
         return [
-            [token.id for token in tokenize(_byte_characters(plain(chunk)))] if is_plain(chunk) else next(found).ids
+            [token.id for token in tokenize(_byte_characters(chunk.lower()))] if is_plain(chunk) else next(found).ids
             for chunk in new
         ]
 
     # an apostrophe or a mark after the letters may belong to them
-    chunks = re.compile(f" ?[{LETTERS}]++(?![^\\x00-&(-\\x7f])|{rest}")
-    return Encoder(chunks.findall, encode), tokenizer
-
+    split = re.compile(f"[{LETTERS}]++(?![^\\x00-&(-\\x7f])|[^\\t\\n\\r ]+")
+    return Encoder(split.findall, encode)
 
-def word_encoder(content: bytes) -> Encoder:
-    """For a tokenizer that ignores case and drops white space."""
-    return _library_encoder(content, r"[^\t\n\r ]+", lambda chunk: chunk.lstrip().lower())[0]
 
+def byte_level_encoder(content: bytes) -> tuple[PlainEncoder, list[bytes]]:
+    """For a byte-level tokenizer that keeps a blank with the word after it; with each id's bytes.
 
-def byte_level_encoder(content: bytes) -> tuple[Encoder, list[bytes]]:
-    """For a byte-level tokenizer that keeps a blank with the word after it; with each id's bytes."""
-    rest = f" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]"
-    encoder, tokenizer = _library_encoder(content, rest, str)
+    The file is the one of the ``tokenizers`` library. Its ids must be in the order of its
+    merges, as is usual, since then ``tiktoken`` finds the same ids in less time.
+    """
+    described = json.loads(content)
+    vocabulary, special = described["model"]["vocab"], {x["id"] for x in described["added_tokens"]}
+    merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in described["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the tokenizer are not in the order of its merges")
     byte_of = {c: b for b, c in enumerate(BYTE_CHARACTERS)}
-    special = tokenizer.get_added_tokens_decoder()
-    pieces = [b""] * tokenizer.get_vocab_size()
-    for piece, number in tokenizer.get_vocab().items():
-        pieces[number] = piece.encode() if number in special else bytes(byte_of[c] for c in piece)
-    return encoder, pieces
+    pieces = [b""] * (1 + max([*vocabulary.values(), *special]))
+    for piece, number in vocabulary.items():
+        if number not in special:
+            pieces[number] = bytes(byte_of[c] for c in piece)
+    ranks = {piece: number for number, piece in enumerate(pieces) if piece}
+    encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return PlainEncoder(lambda texts: [encoding.encode_ordinary(text) for text in texts]), pieces
 
 
 def piece_encoder(content: bytes) -> tuple[PlainEncoder, list[bytes]]:
