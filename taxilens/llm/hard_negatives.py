@@ -32,45 +32,49 @@ SHARE = (50, 95)
 MOST = 1 << 24
 # Numbers that the vectors of a tile hold at most, fewest vectors in it, and tiles wanted at least.
 TILE = 1 << 22
-TILE_ROWS = 1024
+TILE_ROWS = 8192
 TILES = 64
 # Dimensions read between two looks at the bounds.
-STEP = 8
+STEP = 16
 ANY = (-(1 << 62), 1 << 62)
 
 
 def best_in_ranges(
-    anchor: np.ndarray, columns: np.ndarray, ids: np.ndarray, ranges: list[tuple[int, int]], n: int
+    anchor: np.ndarray, columns: np.ndarray, ids: np.ndarray, ranges: list[tuple[int, int]], n: int, ends: np.ndarray
 ) -> list[list[tuple[int, int]]]:
     """For each range of scores the ``n`` best (id, score) in it; ties go to the smaller id.
 
-    ``columns`` has a row for each dimension and a column for each candidate.
+    ``columns`` has a row for each dimension and a column for each candidate; ``ends`` holds the
+    smallest and the greatest number of each row. Of two ranges that aren't empty, one must
+    have both the smaller start and the smaller end.
     """
-    if not len(ids):
+    real = [r for r in ranges if r[0] <= r[1]]
+    if not len(ids) or not real:
         return [[] for _ in ranges]
+    lowest, top = min(real), max(last for _, last in real)
     order = np.argsort(-np.abs(anchor), kind="stable")
-    ends = np.sort([anchor * columns.min(axis=1), anchor * columns.max(axis=1)], axis=0)[:, order]
+    added = np.sort(anchor * ends, axis=0)[:, order]
     # what the dimensions from each one on add at least and at most
-    least, most = np.cumsum(ends[:, ::-1], axis=1)[:, ::-1]
-    left, score = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+    least, most = np.cumsum(added[:, ::-1], axis=1)[:, ::-1]
+    left, score = np.arange(len(ids)), np.zeros(len(ids), dtype=columns.dtype)
     for at in range(0, len(order), STEP):
-        read = order[at : at + STEP]
-        score = score + anchor[read] @ columns[read[:, None], left]
-        after = at + STEP
-        low, high = (score + least[after], score + most[after]) if after < len(order) else (score, score)
-        wanted = np.zeros(len(left), dtype=bool)
-        for first, last in ranges:
-            possible = (high >= first) & (low <= last)
-            sure = low[(low >= first) & (high <= last)]
-            if len(sure) > n:
-                possible &= high >= np.partition(sure, -n)[-n]
-            wanted |= possible
-        left, score = left[wanted], score[wanted]
-    found = []
+        read, after = order[at : at + STEP], at + STEP
+        part = columns[read] if len(left) == len(ids) else columns[read[:, None], left]
+        score = score + anchor[read] @ part
+        low, high = (least[after], most[after]) if after < len(order) else (0, 0)
+        wanted = (score >= lowest[0] - high) & (score <= top - low)
+        # the best of the lowest range lie in every range that reaches below them
+        sure = score[(score >= lowest[0] - low) & (score <= lowest[1] - high)]
+        if len(sure) > n:
+            wanted &= score >= np.partition(sure, -n)[-n] + low - high
+        if 2 * np.count_nonzero(wanted) < len(left) or after >= len(order):
+            left, score = left[wanted], score[wanted]
     best = np.lexsort((ids[left], -score))
+    left, score = ids[left[best]], score[best]
+    found = []
     for first, last in ranges:
-        inside = best[(score[best] >= first) & (score[best] <= last)][:n]
-        found.append(list(zip(ids[left][inside].tolist(), score[inside].tolist())))
+        inside = np.flatnonzero((score >= first) & (score <= last))[:n]
+        found.append(list(zip(left[inside].tolist(), score[inside].astype(np.int64).tolist())))
     return found
 
 
@@ -82,20 +86,29 @@ def _matrix(vectors: Iterable[np.ndarray], dim: int) -> np.ndarray:
     return np.ascontiguousarray(matrix.T)
 
 
+def _exact_type(dim: int, *tables: np.ndarray) -> type:
+    """The fastest type of numbers that holds all scores exactly."""
+    score = dim * max(int(np.abs(table).max(initial=0)) for table in tables) ** 2
+    return np.float32 if score < 1 << 22 else np.float64 if score < 1 << 51 else np.int64
+
+
 def _search_tile(dim: int, n: int, same_label: bool, share: tuple[int, int]):
     def search(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(anchors) and len(rows):
             columns, ids, labels = _matrix(rows["vector"], dim), rows["id"].to_numpy(), rows["label"].to_numpy()
-            for label, alike in anchors.groupby("label"):
+            vectors = _matrix(anchors["vector"], dim).T
+            exact = _exact_type(dim, columns, vectors)
+            columns, vectors = columns.astype(exact), vectors.astype(exact)
+            for label, alike in anchors.reset_index(drop=True).groupby("label"):
                 use = np.flatnonzero((labels == label) == same_label)
                 part, part_ids = columns[:, use], ids[use]
-                vectors = _matrix(alike["vector"], dim).T
-                for anchor, vector, positives in zip(alike["id"].tolist(), vectors, alike["positives"]):
+                ends = np.array([part.min(axis=1, initial=0), part.max(axis=1, initial=0)])
+                for anchor, vector, positives in zip(alike["id"].tolist(), vectors[alike.index], alike["positives"]):
                     scores = [int(p["score"]) for p in positives]
                     ranges = [(-(-share[0] * s // 100), share[1] * s // 100) for s in scores] or [ANY]
                     # one more, as an anchor may find itself
-                    best = best_in_ranges(vector, part, part_ids, ranges, n + same_label)
+                    best = best_in_ranges(vector, part, part_ids, ranges, n + same_label, ends)
                     for number, few in enumerate(best):
                         found += [(anchor, number, i, score) for i, score in few if i != anchor]
         return pd.DataFrame(found, columns=["anchor", "number", "id", "score"], dtype="int64")

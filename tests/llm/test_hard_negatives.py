@@ -70,7 +70,8 @@ def test_ranges_resolve_exactly():
     draw = np.random.default_rng(1)
     columns, anchor, ids = draw.integers(-50, 50, (40, 500)), draw.integers(-50, 50, 40), draw.permutation(500)
     score = anchor @ columns
-    ranges = [(0, 2000), (1500, 9000), (10**9, 10**9 + 1), (-300, -300)]
-    for (low, high), found in zip(ranges, best_in_ranges(anchor, columns, ids, ranges, 4)):
+    ranges = [(0, 2000), (1500, 9000), (10**9, 10**9 + 1), (-300, -300), (5, 4)]
+    ends = np.array([columns.min(axis=1), columns.max(axis=1)])
+    for (low, high), found in zip(ranges, best_in_ranges(anchor, columns, ids, ranges, 4, ends)):
         inside = sorted((-s, i) for s, i in zip(score.tolist(), ids.tolist()) if low <= s <= high)[:4]
         assert found == [(i, -s) for s, i in inside]
