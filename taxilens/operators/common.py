@@ -1,11 +1,13 @@
-"""Helpers shared by operators: per-service aggregates and bounded broadcasts."""
+"""Helpers shared by operators: per-service aggregates, bounded broadcasts, repeated records."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.sources.trips import SERVICE_NAMES, for_service
+from taxilens.sources.trips import SERVICE_NAMES, TRIP_COLUMNS, for_service
 
 # Dimension tables (zones, weather days, per-service statistics) are broadcast
 # only when a count proves them below this many rows.
@@ -49,3 +51,21 @@ def sort_bounded(df: DataFrame, *order) -> DataFrame:
     it on row-preserving outputs; those use ``orderBy``.
     """
     return df.repartition(1).sortWithinPartitions(*order)
+
+
+def record_fingerprint(columns: Iterable[str]) -> list[Column]:
+    """Two 64-bit hashes that tell whole records apart, null from every value included.
+
+    Comparing them instead of the records moves 16 bytes a row. Spark's hash skips nulls,
+    so both also take in which columns are null.
+    """
+    cols = [F.col(c) for c in columns]
+    cols += [c.isNull() for c in cols]
+    return [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("taxilens"), *cols).alias("_h2")]
+
+
+def distinct_records(trips: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every trip, records that are equal in all columns counted once."""
+    own = [c for c in TRIP_COLUMNS if c != "service"]
+    prints = trips.select("service", *columns, *record_fingerprint(own))
+    return prints.dropDuplicates(["service", "_h1", "_h2"]).select("service", *columns)

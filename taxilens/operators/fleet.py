@@ -1,4 +1,4 @@
-"""Fleet planning: cabs under way, demand surges, and records that arrive again.
+"""Fleet planning: cabs under way, demand surges, rides to share, and records that arrive again.
 
 Only the columns at hand are compared and grouped; every per-hour table is bounded by
 the hours of one month, and long trips are cut at hour limits, so no single task has to
@@ -15,11 +15,14 @@ from pyspark.sql.window import Window
 
 from taxilens.functions.time import hour_start, in_month, wall_clock_literal, wall_clock_micros, weekday_num
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR
-from taxilens.operators.common import sort_bounded
+from taxilens.operators.common import distinct_records, sort_bounded
 from taxilens.sources.trips import SERVICE_NAMES
 
 HOUR = "INTERVAL 1 HOUR"
 SURGE_DEVIATIONS = 3.0
+# Two rides can share a cab if they start at most this many microseconds apart.
+SHARING_MICROS = 5 * 60 * 1_000_000
+UNKNOWN_ZONES = (264, 265)
 
 
 def _month(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
@@ -34,9 +37,9 @@ def trips_under_way(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPO
     """
     first, end = _month(year, month)
     first_hour, last_hour = wall_clock_literal(first), wall_clock_literal(end - dt.timedelta(hours=1))
+    within = (F.col("pickup_ts") < wall_clock_literal(end)) & (F.col("dropoff_ts") > first_hour)
     spells = (
-        trips.where((F.col("pickup_ts") < F.col("dropoff_ts")) & (F.col("pickup_ts") < wall_clock_literal(end)) & (F.col("dropoff_ts") > first_hour))
-        .distinct()
+        distinct_records(trips.where((F.col("pickup_ts") < F.col("dropoff_ts")) & within), "pickup_ts", "dropoff_ts")
         .select(
             "service", "pickup_ts", "dropoff_ts",
             F.explode(
@@ -96,6 +99,43 @@ def demand_surges(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT
     )
 
 
+def shared_ride_potential(trips: DataFrame) -> DataFrame:
+    """How many rides pooling could save: pairs of trips on one route at nearly the same time.
+
+    Trips between the same two known zones can share a cab if their pickups are at most five
+    minutes apart. In a run of trips without a longer gap, neighbours can always be paired,
+    so the largest number of pairs is half the trips of the run, rounded down. Runs are found
+    within each hour first, then joined across hours: a busy route is spread over many tasks,
+    and what is left to join depends on the length of the period, not on the number of trips.
+    """
+    known = [F.col(c).isNotNull() & ~F.col(c).isin(*UNKNOWN_ZONES) for c in ("PULocationID", "DOLocationID")]
+    rides = distinct_records(trips.where(known[0] & known[1]), "PULocationID", "DOLocationID", "pickup_ts")
+    route = ["service", "PULocationID", "DOLocationID"]
+    moments = rides.groupBy(*route, "pickup_ts", wall_clock_micros("pickup_ts").alias("first")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+
+    def runs(parts: DataFrame, *within: str) -> DataFrame:
+        """Join parts (``first``, ``last``, ``trips``) that follow each other without a gap."""
+        order = Window.partitionBy(*within).orderBy("first")
+        begins = F.coalesce(F.col("first") - F.lag("last").over(order) > SHARING_MICROS, F.lit(True))
+        numbered = parts.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
+        return numbered.groupBy(*within, "run").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips")
+        )
+
+    hour = hour_start("pickup_ts").alias("hour")
+    hourly = runs(moments.select(*route, hour, "first", F.col("first").alias("last"), "trips"), *route, "hour")
+    # trips without a pickup time are trips, but can't be paired
+    pairs = F.when(F.col("first").isNotNull(), F.floor(F.col("trips") / 2)).otherwise(0)
+    per_zone = (
+        runs(hourly.drop("run", "hour"), *route)
+        .groupBy("service", F.col("PULocationID").alias("zone_id"))
+        .agg(F.sum("trips").alias("trips"), F.sum(pairs).alias("shared_pairs"))
+    )
+    return per_zone.withColumn("saved_share", F.col("shared_pairs") / F.col("trips"))
+
+
 def duplicate_arrival_delay(receipts: DataFrame) -> DataFrame:
     """How long after its first copy each further copy of a meter record arrived.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.time import duration_seconds, in_month
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR
-from taxilens.operators.common import per_service, sort_bounded
+from taxilens.operators.common import per_service, record_fingerprint, sort_bounded
 from taxilens.sources.trips import TRIP_COLUMNS
 
 LONG_DURATION_HOURS = 12
@@ -93,16 +93,10 @@ def duplicate_trip_records(trips: DataFrame) -> DataFrame:
     Every canonical column takes part in the comparison (null equals null).
     Rows are grouped on a 128-bit fingerprint of the whole record (two
     64-bit hashes with different seeds) rather than on the record itself, so the
-    shuffle moves 20 bytes per trip instead of the full row. Spark's hash skips
-    nulls, so both hashes also take in which columns are null.
+    shuffle moves 20 bytes per trip instead of the full row.
     """
-    cols = [F.col(c) for c in TRIP_COLUMNS if c != "service"]
-    cols += [c.isNull() for c in cols]
-    fingerprint = trips.select(
-        "service",
-        F.xxhash64(*cols).alias("_h1"),
-        F.xxhash64(F.lit("taxilens"), *cols).alias("_h2"),
-    )
+    own = [c for c in TRIP_COLUMNS if c != "service"]
+    fingerprint = trips.select("service", *record_fingerprint(own))
     copies = fingerprint.groupBy("service", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
     repeated = copies.where(F.col("n") > 1)
     per = repeated.groupBy("service").agg(

@@ -12,10 +12,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.operators import approx, breakdowns, dimensions, enrich, fleet, graph, metrics, models, quality
+from taxilens.operators import approx, breakdowns, clean, dimensions, enrich, fleet, graph, metrics, models, quality
 from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
+from taxilens.sources.published import publish, read_published
 from taxilens.sources.tables import METER_RECEIPTS, table_path
 from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
 
@@ -53,6 +54,29 @@ def write_report(spark: SparkSession, folder: str, out_path: str | None = None)
     return sources.write_report(report, out_path)
 
 
+def clean_trip_table(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Publish the clean and the rejected trips of a table folder; returns the clean ones.
+
+    Both tables, ``clean_trips`` and ``rejected_trips``, become visible together. Running
+    it again, also after a stop halfway, leaves the same two tables. Without ``out_path`` they
+    go to a folder under the session's shared work folder, one per input folder.
+    """
+    out_path = out_path or work_dir(spark, "clean_trip_table", folder_tag(folder))
+    trips = trips_from_folder(spark, folder)
+    publish({"rejected_trips": clean.rejected_trips(trips), "clean_trips": clean.clean_trips(trips)}, out_path)
+    return read_published(spark, out_path, "clean_trips")
+
+
+def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that can't be used for reporting, each once, with every reason."""
+    return clean.rejected_trips(trips_from_folder(spark, folder))
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rides could share a cab, per service and pickup zone."""
+    return fleet.shared_ride_potential(trips_from_folder(spark, folder))
+
+
 # Dimensions
 
 
