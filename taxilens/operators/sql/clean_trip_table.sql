@@ -5,5 +5,5 @@ SELECT service, VendorID, pickup_ts, dropoff_ts, passenger_count, trip_distance,
        count(*) AS copies
 FROM trips
 WHERE pickup_ts >= TIMESTAMP '2024-02-01' AND pickup_ts < TIMESTAMP '2024-03-01' AND dropoff_ts > pickup_ts
-  AND trip_distance BETWEEN 0 AND 1000
+  AND trip_distance BETWEEN 0 AND 1000 AND NOT isnan(trip_distance)
 GROUP BY ALL
