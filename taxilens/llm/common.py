@@ -35,6 +35,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, size: Column, most: int) -> DataFrame:
+    """Mark a stored table for broadcast joins if its rows, and ``size`` of each, add up to ``most``.
+
+    ``size`` counts the elements of a row whose length has no limit. Beyond ``most`` Spark
+    plans a shuffled join.
+    """
+    total = df.agg(F.sum(size + 1)).first()[0] or 0
+    return F.broadcast(df) if total <= most else df
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.common import fresh_name, let, stored, words_of
+from taxilens.llm.common import broadcast_if_small, fresh_name, let, stored, words_of
 from taxilens.operators.common import bounded_broadcast
 
 SPAN = 10
 GRAM = 5
-# Fingerprints (8 bytes each) and matches up to this many are broadcast.
+# Fingerprints (8 bytes each), and the fingerprints or items of all matches, are broadcast up to this many.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -43,8 +43,15 @@ def _winnowed(words: Column, k: int, window: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def _place(gram: int):
-    return lambda h, i: F.struct(h.alias("hash"), i.alias("pos"), F.lit(gram).alias("gram"))
+def _with_neighbours(words: Column, pos: Column, gram: int | Column, most: int | Column) -> list[Column]:
+    """The ``gram`` words from ``pos`` on, and up to ``most`` words on each side, nearest first."""
+    pos, gram, most = (x if isinstance(x, Column) else F.lit(x) for x in (pos, gram, most))
+    near = F.least(pos, most)
+    return [
+        F.slice(words, pos + 1, gram).alias("own"),
+        F.reverse(F.slice(words, pos - near + 1, near)).alias("before"),
+        F.slice(words, pos + gram + 1, most).alias("after"),
+    ]
 
 
 def benchmark_fingerprints(
@@ -52,39 +59,35 @@ def benchmark_fingerprints(
 ) -> DataFrame:
     """Every place in a benchmark item where a fingerprint may stand.
 
-    Returns ``hash``, ``item``, ``item_words``, ``at`` (first word, from 0), ``gram``
-    (words hashed) and ``need`` (words that must match). Items with fewer than
-    ``span`` words are hashed whole; items without words have no rows.
+    Returns ``hash``, ``item``, ``gram`` (words hashed), ``need`` (words that must match), the
+    hashed words ``own`` and the words ``before`` and ``after`` them that a match may take in,
+    nearest first. Items with fewer than ``span`` words are hashed whole; items without words
+    have no rows.
     """
-    words = items.select(F.col(item_id).alias("item"), words_of(F.col(text)).alias("item_words"))
-    n = F.size("item_words")
-    kept = let(F.col("item_words"), lambda w: _winnowed(w, k, span - k + 1))
+    words = items.select(F.col(item_id).alias("item"), words_of(F.col(text)).alias("words"))
+    n = F.size("words")
+    kept = let(F.col("words"), lambda w: _winnowed(w, k, span - k + 1))
     long_items = (
         words.where(n >= span)
         .withColumn("kept", kept)
-        .select("item", "item_words", "kept", F.posexplode(let(F.col("item_words"), lambda w: _grams(w, k))).alias("at", "hash"))
+        .select("item", "words", "kept", F.posexplode(let(F.col("words"), lambda w: _grams(w, k))).alias("at", "hash"))
         .where(F.array_contains("kept", F.col("hash")))
-        .select("hash", "item", "item_words", "at", F.lit(k).alias("gram"), F.lit(span).alias("need"))
+        .select(
+            "hash", "item", F.lit(k).alias("gram"), F.lit(span).alias("need"),
+            *_with_neighbours(F.col("words"), F.col("at"), k, span - k),
+        )
     )
     short_items = words.where((n > 0) & (n < span)).select(
-        F.xxhash64("item_words").alias("hash"), "item", "item_words", F.lit(0).alias("at"),
-        n.alias("gram"), n.alias("need"),
+        F.xxhash64("words").alias("hash"), "item", n.alias("gram"), n.alias("need"),
+        *_with_neighbours(F.col("words"), F.lit(0), n, 0),
     )
     return long_items.unionByName(short_items)
 
 
-def _run_length(words: Column, item_words: Column, pos: Column, at: Column, step: int, most: Column) -> Column:
-    """Equal words in a row from (pos, at) on, in steps of ``step``, ``most`` at the most."""
-    def further(n, i):
-        # try_element_at counts from 1; index 0 is avoided and negative ones would wrap around
-        a, b = pos + i * step + 1, at + i * step + 1
-        same = (a > 0) & (b > 0) & (
-            F.try_element_at(words, F.greatest(a, F.lit(1))) == F.try_element_at(item_words, F.greatest(b, F.lit(1)))
-        )
-        return F.when((n == i) & F.coalesce(same, F.lit(False)), n + 1).otherwise(n)
-
-    tries = F.when(most > 0, F.sequence(F.lit(0), most - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(tries, F.lit(0), further)
+def _shared_start(a: Column, b: Column) -> Column:
+    """How many elements two arrays have in common from their start on."""
+    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return let(same, lambda s: F.coalesce(F.nullif(F.array_position(s, False), F.lit(0)) - 1, F.size(s)))
 
 
 def leaked_spans(
@@ -112,7 +115,7 @@ def leaked_spans(
     def fingerprints(words: Column) -> Column:
         return F.concat(_winnowed(words, k, span - k + 1), *[_grams(words, n) for n in sorted(short)])
 
-    found = stored(
+    matches = stored(
         keyed.select(
             "doc", "text_hash", F.explode(let(words_of(F.col("doc_text")), fingerprints)).alias("hash")
         )
@@ -123,39 +126,38 @@ def leaked_spans(
     )
 
     # Only documents with a match are looked at again, to find where it stands.
-    match = bounded_broadcast(found.toDF("of_doc", "of_hash", "hashes"), MAX_BROADCAST_ROWS)
+    match = broadcast_if_small(matches.toDF("of_doc", "of_hash", "hashes"), F.size("hashes"), MAX_BROADCAST_ROWS)
     again = keyed.join(
         match, keyed.doc.eqNullSafe(match.of_doc) & (keyed.text_hash == match.of_hash)
     )
 
     def places(words: Column) -> Column:
-        """Where the runs of words stand whose hash matched, with the words there."""
-        found = [
-            F.filter(
-                F.transform(_grams(words, n), _place(n)), lambda x: F.array_contains("hashes", x["hash"])
-            )
-            for n in sorted({k, *short})
-        ]
-        return F.struct(words.alias("words"), F.concat(*found).alias("hits"))
-
-    hits = (
-        again.select("doc", "text_hash", let(words_of(F.col("doc_text")), places).alias("place"))
-        .select("doc", "text_hash", F.col("place.words").alias("words"), F.explode("place.hits").alias("hit"))
-        .select("doc", "text_hash", "words", "hit.*")
-        .join(prints, ["hash", "gram"])
+        """Where the runs of words stand whose hash matched, with the words around them only."""
+        return F.concat(*[located(words, n, span - k if n == k else 0) for n in sorted({k, *short})])
+
+    def located(words: Column, n: int, most: int) -> Column:
+        runs = F.transform(_grams(words, n), lambda h, i: F.struct(h.alias("hash"), i.alias("pos")))
+        hits = F.filter(runs, lambda x: F.array_contains("hashes", x["hash"]))
+        return F.transform(
+            hits,
+            lambda x: F.struct(x["hash"], x["pos"], F.lit(n).alias("gram"), *_with_neighbours(words, x["pos"], n, most)),
+        )
+
+    hits = again.select("doc", "text_hash", F.explode(let(words_of(F.col("doc_text")), places)).alias("hit"))
+    hits = hits.select("doc", "text_hash", "hit.*").alias("d").join(prints.alias("i"), ["hash", "gram"])
+    pos, gram, need = F.col("pos"), F.col("gram"), F.col("need")
+    # a short item is matched whole, without its neighbours
+    before, after = (
+        F.when(need > gram, _shared_start(F.col(f"d.{side}"), F.col(f"i.{side}"))).otherwise(0)
+        for side in ("before", "after")
     )
-    words = F.col("words")
-    pos, at, gram, item_words = F.col("pos"), F.col("at"), F.col("gram"), F.col("item_words")
-    most = F.col("need") - gram
-    before = _run_length(words, item_words, pos - 1, at - 1, -1, most)
-    after = _run_length(words, item_words, pos + gram, at + gram, 1, most)
     return (
-        hits.where(F.slice(words, pos + 1, gram) == F.slice(item_words, at + 1, gram))
-        .withColumns({"before": before, "after": after})
-        .where(F.col("before") + gram + F.col("after") >= F.col("need"))
+        hits.where(F.col("d.own") == F.col("i.own"))
+        .select("doc", "text_hash", "item", "pos", "gram", "need", before.alias("left"), after.alias("right"))
+        .where(F.col("left") + gram + F.col("right") >= need)
         .select(
             "doc", "text_hash", "item",
-            (pos - F.col("before")).alias("first"), (pos + gram + F.col("after") - 1).alias("last"),
+            (pos - F.col("left")).cast("int").alias("first"), (pos + gram + F.col("right") - 1).cast("int").alias("last"),
         )
     )
 
@@ -195,7 +197,7 @@ def contamination(
         "contamination",
     )
     names = [fresh_name(docs, x) for x in ("_doc", "_text_hash", "_n_hit", "_item_ids")]
-    result = bounded_broadcast(result.toDF(*names), MAX_BROADCAST_ROWS)
+    result = broadcast_if_small(result.toDF(*names), F.size(names[3]), MAX_BROADCAST_ROWS)
     of_doc, of_hash, n_hit, ids = (F.col(x) for x in names)
     joined = docs.join(
         result, docs[doc_id].eqNullSafe(of_doc) & (F.xxhash64(docs[text]) == of_hash), "left"

@@ -49,3 +49,13 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert not any(r.contaminated for r in contamination(docs, items).collect())
     assert contamination(docs.limit(0), items).count() == 0
+
+
+def test_long_text_with_many_matches(spark):
+    """Each match keeps its own words only, so 50,000 words with 10,000 matches are no problem."""
+    item = [f"w{i}" for i in range(20)]
+    words = (item * 2500)[:50_000]
+    items = spark.createDataFrame([("long", " ".join(item)), ("one", "w3")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "x " * 50_000 + "w3")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination(docs, items).collect()}
+    assert got == {1: (50_000, 50_000, ["long", "one"]), 2: (50_001, 1, ["one"])}
