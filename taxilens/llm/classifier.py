@@ -164,11 +164,12 @@ def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"slice": [rows["feature"].iloc[0] // SLICE], "counts": [counts.tobytes()]})
 
 
-def train(labelled: DataFrame, features: Features, order: Column) -> TextClassifier | None:
+def train(labelled: DataFrame, features: Features, order: Column) -> TextClassifier | float:
     """Fit a classifier on ``labelled`` (``text``, ``label`` 0 or 1).
 
     ``order`` decides which documents are in the sample of the linear fit: a hash that
-    spreads over 64 bits. Returns None if there is no document of one of the classes.
+    spreads over 64 bits. If all documents have the same label there is nothing to tell apart:
+    then the result is this label, or 0 without any document.
     """
     data = labelled.select("text", "label", order.alias("order")).where(F.col("label").isin(0, 1))
 
@@ -183,7 +184,7 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
     per_class = {r.label: r.n for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     totals = (per_class.get(0, 0), per_class.get(1, 0))
     if not all(totals):
-        return None
+        return float(totals[1] > 0)
     packed = (
         data.mapInPandas(count, "feature long, n0 long, n1 long").groupBy("feature")
         .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
@@ -227,15 +228,15 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
 
 
 def score(
-    docs: DataFrame, model: TextClassifier | None, text: str = "text", score: str = "score"
+    docs: DataFrame, model: TextClassifier | float, text: str = "text", score: str = "score"
 ) -> DataFrame:
-    """All columns of ``docs`` and the probability of label 1, 0 without a model.
+    """All columns of ``docs`` and the probability of label 1; ``model`` may be a fixed one.
 
     Null and empty texts hold no n-grams and get the probability of the bias alone.
     A column named ``score`` is replaced.
     """
-    if model is None:
-        return docs.withColumn(score, F.lit(0.0))
+    if isinstance(model, float):
+        return docs.withColumn(score, F.lit(model))
     # two arrays of fixed size: 2^BITS weights and scales
     arrays = docs.sparkSession.sparkContext.broadcast((model.weights, model.scale))
     rest = replace(model, weights=None, scale=None)

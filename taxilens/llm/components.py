@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     contraction: every node hands its neighbours to its smallest neighbour, until each
     component is a star around its smallest node. The number of rounds grows with the
     logarithm of the longest path. A node with very many links is aggregated before
-    it is shuffled and joined by a join that Spark can split.
+    it is shuffled. The aggregate is stored before it is joined, so that Spark can split the
+    links of such a node over several tasks.
     """
     forward = links.where(F.col("a") != F.col("b"))
     edges = forward.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -24,6 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        least = stored(least, "least-neighbours")
         larger = both.join(least, "a").where(F.col("b") > F.col("a"))
         larger = larger.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.common import stored
+from taxilens.llm.common import fresh_name, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -225,7 +225,8 @@ def take_mixture(
     :func:`mix_sources`.
     """
     taken = mix_sources(docs, doc_id, source, text, **settings).where(F.col("repeats") > 0)
-    keys = {"_doc": docs[doc_id], "_source": docs[source], "_size": word_count(docs[text])}
-    taken = taken.select("doc_id", "source", "size", "repeats").distinct().toDF(*keys, "_repeats")
+    doc, of, size, times = (fresh_name(docs, x) for x in ("doc", "of", "size", "times"))
+    keys = {doc: docs[doc_id], of: docs[source], size: word_count(docs[text])}
+    taken = taken.select("doc_id", "source", "size", "repeats").distinct().toDF(*keys, times)
     same = reduce(lambda a, b: a & b, [taken[name].eqNullSafe(value) for name, value in keys.items()])
-    return docs.join(taken, same).withColumn("repeats", F.col("_repeats")).drop(*keys, "_repeats")
+    return docs.join(taken, same).withColumn("repeats", F.col(times)).drop(*keys, times)

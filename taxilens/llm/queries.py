@@ -35,7 +35,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 def label_scores(
     docs: DataFrame, labels: DataFrame, label: str, features: Features, folds: int, held_out: int
 ) -> DataFrame:
-    """Score every document for a label, learned from the folds other than ``held_out``."""
+    """Score every document for a label, learned from the folds other than ``held_out``.
+
+    Returns ``doc_id``, ``text``, ``score``, ``held_out`` and ``predicted``. Null and empty texts
+    have a score too, repeated rows the same one, and a null id is in no fold.
+    """
+    docs = docs.select("doc_id", "text")
     known = labels.select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isNotNull() & (fold(F.col("of"), folds) != held_out))
     known = bounded_broadcast(known, MAX_BROADCAST_LABELS)
@@ -48,14 +53,15 @@ def label_scores(
     )
 
 
-def toxic_scores_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All columns of ``docs`` and ``_toxicity``, learned from every labelled document."""
-    known = labels.select(F.col("doc_id").alias("_of"), F.col("toxic").cast("int").alias("_label"))
-    known = bounded_broadcast(known.where(F.col("_label").isNotNull()), MAX_BROADCAST_LABELS)
-    labelled = docs.join(known, F.col("doc_id") == F.col("_of")).select(
-        "doc_id", "text", F.col("_label").alias("label")
-    )
-    return score(docs, train(labelled, character_features, F.xxhash64("doc_id")), score="_toxicity")
+def toxic_scores_of(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and the toxicity as ``name``, learned from every labelled document.
+
+    Null and empty texts have a score too, and repeated rows the same one.
+    """
+    known = labels.select(F.col("doc_id").alias("of"), F.col("toxic").cast("int").alias("label"))
+    known = bounded_broadcast(known.where(F.col("label").isNotNull()), MAX_BROADCAST_LABELS)
+    labelled = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("of"))
+    return score(docs, train(labelled, character_features, F.xxhash64("doc_id")), score=name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

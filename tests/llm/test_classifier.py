@@ -25,7 +25,7 @@ def test_one_class_or_no_labels_gives_no_model(spark):
     docs = documents(spark, ODD)
     for label in (F.lit(1), F.lit(None).cast("int")):
         model = train(docs.withColumn("label", label), word_features, F.xxhash64("doc_id"))
-        assert model is None and {r.score for r in score(docs, model).collect()} == {0.0}
+        assert {r.score for r in score(docs, model).collect()} == {model}
 
 
 def test_ratios_and_margins():

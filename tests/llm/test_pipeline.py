@@ -1,5 +1,7 @@
 """Every stage makes its decisions take effect and leaves the other documents alone."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents, prose
 
@@ -21,6 +23,10 @@ def test_stages(spark, tmp_path):
     labels = [(i, 1, int(i in toxic)) for i in range(200)]
     folder = folder_with(spark, tmp_path, rows, labels, [(1, prose(9999, 20))])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # columns that the operators also use must come through unchanged
+    extra = ["label", "of", "row", "key", "shared", "toxicity", "n_hit", "n_lines", "times", "_doc"]
+    docs = docs.select("*", *[F.concat(F.lit(name), F.xxhash64("doc_id").cast("string")).alias(name) for name in extra])
+    added = {r.doc_id: [r[x] for x in extra] for r in docs.collect()}
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, folder)
@@ -28,6 +34,7 @@ def test_stages(spark, tmp_path):
         out.write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         kept[name] = docs.collect()
+        assert all([r[x] for x in extra] == added[r.doc_id] for r in kept[name])
     ids = {name: {r.doc_id for r in found} for name, found in kept.items()}
     everyone = {r[0] for r in rows}
     assert everyone - ids["toxicity"] == toxic
