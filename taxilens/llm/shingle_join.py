@@ -17,10 +17,8 @@ all links, and never compares all pairs:
    are merged with a heap, the long ones are only probed for documents that can still
    reach the required overlap. This connects most groups with one search a document.
 4. Lists whose documents are not all connected by now are searched again, with each
-   document outside of the list's largest group as a query. Two linked sets have not one
-   but an eighth of their first shingles in common if these are taken a little longer, so
-   only such pairs are searched: texts that merely share a passage rarely are. After this no
-   link between two groups can be missing.
+   document outside of the list's largest group as a query. After this no link
+   between two groups can be missing.
 """
 
 from __future__ import annotations
@@ -41,8 +39,6 @@ from taxilens.llm.hashing import distinct, mixed, run_hashes, text_bytes, word_h
 WORDS = 5
 # Similarity as a fraction of whole numbers, so that the bound is met exactly.
 SHARE = (3, 4)
-# By what part of its size the first shingles of a set are taken longer.
-LONGER = 8
 # Text held at once by a task, in bytes.
 BLOCK = 8 << 20
 LOW = np.uint64(32)
@@ -163,20 +159,16 @@ def _shared_sets(shards: int):
 
 
 def _first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first shingles of each set; a linked set holds ``more`` + 1 of them among its own.
+    """The shingles of each set of which a linked set must hold one.
 
-    ``left`` counts the shingles from there on: no linked set shares more of them. Without the
-    last ``more``, which are marked ``late``, a linked set still holds one.
+    ``left`` counts the shingles from there on: no linked set shares more of them.
     """
     for batch in batches:
         parts = []
         for doc, n, shared, common in zip(batch["doc"], batch["n"], batch["shared"], batch["common"]):
             own = np.frombuffer(shared, dtype=np.int64)
-            first, more = len(own) + 1 + n * SHARE[0] // -SHARE[1], n // LONGER
-            keys = own[: first + more]
-            at = np.arange(len(keys))
-            columns = {"key": keys, "doc": doc, "n": n, "left": len(own) - at, "more": more, "late": at >= first, "common": common}
-            parts.append(pd.DataFrame(columns))
+            keys = own[: len(own) + 1 + n * SHARE[0] // -SHARE[1]]
+            parts.append(pd.DataFrame({"key": keys, "doc": doc, "n": n, "left": len(own) - np.arange(len(keys)), "common": common}))
         if parts:
             yield pd.concat(parts)
 
@@ -236,12 +228,12 @@ def _likely_pairs(lists: DataFrame) -> DataFrame:
 
 
 def _open_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of different groups that may still be linked, as they share enough lists.
+    """All pairs of different groups that share a list and may still be linked.
 
     In each list, the documents outside of its largest group are paired with all others.
     """
     grouped = lists.join(groups, lists.doc == groups.node, "left").select(
-        "key", "doc", "n", "left", "more", F.coalesce("component", "doc").alias("group")
+        "key", "doc", "n", "left", F.coalesce("component", "doc").alias("group")
     )
     sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("key").agg(
@@ -249,25 +241,20 @@ def _open_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("groups"),
     )
     # stored, so that Spark can split a list with very many documents
-    mixed_keys = stored(largest.where(F.col("groups") > 1).drop("groups"), "mixed-keys")
-    several = stored(grouped.join(mixed_keys, "key"), "mixed-lists")
+    mixed = stored(largest.where(F.col("groups") > 1).drop("groups"), "mixed-keys")
+    several = stored(grouped.join(mixed, "key"), "mixed-lists")
     asking = several.where(F.col("group") != F.col("largest")).select(
         F.col("key").alias("asked_key"),
         F.col("doc").alias("query"),
         F.col("n").alias("query_n"),
         F.col("left").alias("query_left"),
-        F.col("more").alias("query_more"),
         F.col("group").alias("from"),
     )
     part, whole = SHARE
-    more = F.least("more", "query_more")
-    enough = (F.least("left", "query_left") + more) * (part + whole) >= (F.col("n") + F.col("query_n")) * part
-    # two documents that both ask meet once in a list
-    once = (F.col("group") == F.col("largest")) | (F.col("query") < F.col("doc"))
-    meet = (F.col("asked_key") == F.col("key")) & (F.col("from") != F.col("group")) & once & enough
+    enough = F.least("left", "query_left") * (part + whole) >= (F.col("n") + F.col("query_n")) * part
+    meet = (F.col("asked_key") == F.col("key")) & (F.col("from") != F.col("group")) & enough
     pair = F.least("query", "doc").alias("query"), F.greatest("query", "doc").alias("doc")
-    shared = asking.join(several, meet).groupBy(*pair, more.alias("more")).agg(F.count(F.lit(1)).alias("lists"))
-    return shared.where(F.col("lists") > F.col("more")).select("query", "doc")
+    return asking.join(several, meet).select(*pair).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -292,9 +279,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         candidates.join(first, ["signature", "doc"]).dropDuplicates(["signature"]), "distinct-sets"
     )
 
-    schema = "key long, doc long, n long, left long, more long, late boolean, common double"
+    schema = "key long, doc long, n long, left long, common double"
     lists = stored(single.mapInPandas(_first_shingles, schema), "inverted-lists")
-    links = stored(_links(_likely_pairs(lists.where(~F.col("late"))), single).unionByName(equal), "links")
+    links = stored(_links(_likely_pairs(lists), single).unionByName(equal), "links")
     groups = stored(components(links), "groups")
     more = stored(_links(_open_pairs(lists, groups), single), "links")
     if more.head(1):
