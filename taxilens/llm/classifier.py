@@ -15,6 +15,7 @@ The model is one array of weights of fixed size, so scoring is a map over docume
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,8 @@ SLICE = 1 << 14
 CHARACTERS = (5, 8)
 # Labelled documents used for the linear fit; counts use all of them.
 FIT_DOCUMENTS = 6_000
+# Their texts have about this many bytes at most, so that the sample fits into one task.
+FIT_BYTES = 1 << 25
 CALIBRATION_SHARE = 0.25
 SMOOTHING = 1.0
 COST = 1.0
@@ -164,6 +167,15 @@ def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"slice": [rows["feature"].iloc[0] // SLICE], "counts": [counts.tobytes()]})
 
 
+def _squeezed(features: np.ndarray) -> bytes:
+    """Feature numbers, which rise, in about a byte each."""
+    return zlib.compress(np.diff(features, prepend=0).astype("<i4").tobytes(), 1)
+
+
+def _restored(squeezed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(squeezed), dtype="<i4"), dtype=np.int32)
+
+
 def train(labelled: DataFrame, features: Features, order: Column) -> TextClassifier | float:
     """Fit a classifier on ``labelled`` (``text``, ``label`` 0 or 1).
 
@@ -181,8 +193,9 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
         found = np.flatnonzero(counts.sum(1))
         yield pd.DataFrame({"feature": found, "n0": counts[found, 0], "n1": counts[found, 1]})
 
-    per_class = {r.label: r.n for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    totals = (per_class.get(0, 0), per_class.get(1, 0))
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))
+    per_class = {r.label: r for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n"), size.alias("bytes")).collect()}
+    totals = tuple(per_class[c].n if c in per_class else 0 for c in (0, 1))
     if not all(totals):
         return float(totals[1] > 0)
     packed = (
@@ -198,12 +211,12 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [features(t).tobytes() for t in batch["text"]]
+            found = [_squeezed(features(t)) for t in batch["text"]]
             yield pd.DataFrame({"order": batch["order"], "label": batch["label"], "found": found})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sample = pd.concat(list(batches)).sort_values(["order", "label"])
-        rows = [np.frombuffer(f, dtype=np.int32) for f in sample["found"]]
+        rows = [_restored(f) for f in sample.pop("found")]
         labels = sample["label"].to_numpy()
         held = np.zeros(len(rows), dtype=bool)
         for c in (0, 1):  # some of each class, if it has two documents
@@ -216,7 +229,9 @@ def train(labelled: DataFrame, features: Features, order: Column) -> TextClassif
         yield pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias], "slope": [slope], "offset": [offset]})
 
     # Each class gives up to half of the sample.
-    share = [min(1.0, FIT_DOCUMENTS / 2 / n) for n in totals]
+    share = [
+        min(1.0, FIT_DOCUMENTS / 2 / per_class[c].n, FIT_BYTES / 2 / max(1, per_class[c].bytes)) for c in (0, 1)
+    ]
     drawn = F.pmod("order", F.lit(1 << 30)) < F.when(F.col("label") == 1, share[1]).otherwise(share[0]) * (1 << 30)
     found = data.where(drawn).mapInPandas(extract, "order long, label int, found binary")
     model = found.repartition(1).mapInPandas(
