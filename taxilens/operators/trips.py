@@ -28,7 +28,7 @@ def trip_time_features(trips: DataFrame) -> DataFrame:
 
 
 def long_trips(trips: DataFrame, miles: float = LONG_TRIP_MILES) -> DataFrame:
-    """Whole trips strictly longer than ``miles`` (pushed to the scan as a filter)."""
+    """Whole trips strictly longer than ``miles``; NaN distances count as longer."""
     return trips.where(is_long_trip(miles)).select(*TRIP_ROW_COLUMNS)
 
 
