@@ -26,7 +26,8 @@ from taxilens.session import work_dir
 from taxilens.sources import zones_from_folder
 from taxilens.streaming import reports
 from taxilens.streaming.sinks import (
-    read_latest_by_key,
+    latest_of,
+    read_changelog,
     read_latest_snapshot,
     start_append,
     start_changelog,
@@ -40,7 +41,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 # Part of every default stream location: raise it when a stream's state or
 # output schema changes, so the new version starts from a fresh checkpoint.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
@@ -55,9 +56,9 @@ def run_keyed(
     checkpoint: str,
 ) -> DataFrame:
     """Run a keyed running aggregate to completion and return its current rows."""
-    query = start_changelog(keyed.frame, out_path, checkpoint, output_mode="update")
-    query.awaitTermination()
-    return read_latest_by_key(spark, out_path, list(keyed.keys), keyed.frame.schema)
+    merge = latest_of(list(keyed.keys))
+    start_changelog(keyed.frame, out_path, checkpoint, merge=merge).awaitTermination()
+    return read_changelog(spark, out_path, merge, keyed.frame.schema)
 
 
 def _keyed_job(report, name: str, source=stream_trips_from_folder):
@@ -86,6 +87,29 @@ stream_late_arrivals = _keyed_job(reports.late_arrivals, "stream_late_arrivals",
 stream_service_summary = _keyed_job(reports.service_summary, "stream_service_summary")
 
 
+def stream_record_register(
+    spark: SparkSession,
+    folder: str,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """One row per meter record, however often and however late its copies were received.
+
+    Each batch adds up its own receipts, and the table merges those sums, so no state
+    is held for records that may never be sent again.
+    """
+    default_out, default_ckpt = _locations(spark, "stream_record_register", folder)
+    out_path, checkpoint = out_path or default_out, checkpoint or default_ckpt
+    receipts = stream_receipts_from_folder(spark, folder, max_files_per_trigger)
+    schema = reports.receipts_per_record(spark.createDataFrame([], receipts.schema)).schema
+    start_changelog(
+        receipts, out_path, checkpoint, output_mode="append", transform=reports.receipts_per_record,
+        merge=reports.merge_record_copies, state_partitions=None,
+    ).awaitTermination()
+    return reports.record_register(read_changelog(spark, out_path, reports.merge_record_copies, schema))
+
+
 def stream_top_locations(
     spark: SparkSession,
     folder: str,

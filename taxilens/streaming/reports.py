@@ -143,6 +143,32 @@ def late_arrivals(receipts: DataFrame) -> KeyedStream:
     )
 
 
+def merge_record_copies(sums: DataFrame) -> DataFrame:
+    """Add up partial sums of receipts: the copies of each record, its first and its last."""
+    return sums.groupBy("service", "record_id").agg(
+        F.sum("copies").alias("copies"), F.min("first").alias("first"), F.max("last_received_at").alias("last_received_at")
+    )
+
+
+def receipts_per_record(receipts: DataFrame) -> DataFrame:
+    """The receipts of one batch, added up per record. Receipts without a record id are left out."""
+    first = F.struct("received_at", "receipt_id", "pickup_datetime")
+    return merge_record_copies(
+        receipts.where(F.col("record_id").isNotNull()).select(
+            "service", "record_id", F.lit(1).cast("long").alias("copies"), first.alias("first"),
+            F.col("received_at").alias("last_received_at"),
+        )
+    )
+
+
+def record_register(sums: DataFrame) -> DataFrame:
+    """The register's columns; the pickup time is the one sent first."""
+    return sums.select(
+        "service", "record_id", "copies", F.col("first.received_at").alias("first_received_at"),
+        "last_received_at", F.col("first.pickup_datetime").alias("pickup_datetime"),
+    )
+
+
 def zone_names(trips: DataFrame, zone_names_dim: DataFrame) -> DataFrame:
     """Each arriving trip with its pickup and dropoff zone names (stream-static join)."""
     return attach_zone_names(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from taxilens.operators.sql import reference_sql
 from taxilens.plans import batch, streams
-from taxilens.sources.tables import GREEN_TRIPS, TAXI_ZONES, WEATHER_DAILY, YELLOW_TRIPS, table_path
+from taxilens.sources.tables import GREEN_TRIPS, METER_RECEIPTS, TAXI_ZONES, WEATHER_DAILY, YELLOW_TRIPS, table_path
 from tests.compare import assert_same_rows
 
 
@@ -147,3 +149,40 @@ def test_progress_survives_a_new_process(small_dir, tmp_path):
     rows = sum(pq.read_table(table_path(small_dir, t)).num_rows for t in (YELLOW_TRIPS, GREEN_TRIPS))
     assert first < second == rows
     assert (batches, more) == (1, 2)  # the second process read the new files only
+
+
+def test_folders_of_a_changelog_cover_every_batch_once():
+    from taxilens.streaming.sinks import _merged_into, current_folders
+
+    for latest in (0, 8, 9, 10, 99, 998, 999, 1233):
+        covered = [n for f in current_folders(latest) for n in range(f, f - _merged_into(f), -1)]
+        assert covered == list(range(latest, -1, -1))
+    assert len(current_folders(9)) == len(current_folders(99)) == len(current_folders(999)) == 1
+
+
+def deliver(root: str, receipts, files: range, of: int):
+    """Write some of the ``of`` files that hold the receipts."""
+    os.makedirs(table_path(root, METER_RECEIPTS), exist_ok=True)
+    step = -(-receipts.num_rows // of)
+    for i in files:
+        pq.write_table(receipts.slice(i * step, step), os.path.join(table_path(root, METER_RECEIPTS), f"part-{i:03d}.parquet"))
+
+
+@pytest.mark.parametrize("name", ["stream_record_register", "stream_late_arrivals"])
+def test_receipts_count_once_over_restarts_and_merges(spark, odd_dir, tmp_path, name):
+    receipts = pq.read_table(table_path(odd_dir, METER_RECEIPTS)).slice(0, 5000)
+    root = str(tmp_path / "in")
+    where = dict(out_path=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    job = getattr(streams, name)
+    deliver(root, receipts, range(7), of=13)
+    assert job(spark, root, **where).count() > 0
+    # As after a crash between the table's write and the checkpoint's commit: batch 6 runs again.
+    for file in (".6.crc", "6"):
+        os.rename(tmp_path / "ckpt" / "commits" / file, tmp_path / f"uncommitted{file}")
+    deliver(root, receipts, range(7, 13), of=13)
+    got = job(spark, root, **where)
+    with duckdb.connect() as db:
+        db.register("meter_receipts", receipts)
+        want = db.sql(reference_sql(name)).fetchall()
+    assert_same_rows([tuple(r) for r in got.collect()], want, name)
+    assert {f.split("batch_id=")[1].split("/")[0] for f in got.inputFiles()} == {"9", "10", "11", "12"}
