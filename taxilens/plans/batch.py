@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.operators import approx, breakdowns, clean, dimensions, enrich, fleet, graph, metrics, models, quality
+from taxilens.operators import open_data, revisions, routes
 from taxilens.operators import trips as trip_ops
 from taxilens.session import work_dir
 from taxilens import sources
@@ -77,6 +79,20 @@ def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.shared_ride_potential(trips_from_folder(spark, folder))
 
 
+def nightly_count_revisions(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Load every night of a table folder's receipts; returns how each changed the counts per pickup date.
+
+    Without ``out_path`` the tables go to a folder under the session's shared work
+    folder, one per input folder. Running it again leaves them as they are.
+    """
+    out_path = out_path or work_dir(spark, "nightly_count_revisions", folder_tag(folder))
+    receipts = spark.read.parquet(table_path(folder, METER_RECEIPTS))
+    first, last = receipts.agg(F.min("received_at"), F.max("received_at")).first()
+    if first:
+        revisions.load_nights(receipts, out_path, first.date(), last.date())
+    return revisions.read_revisions(spark, out_path)
+
+
 # Dimensions
 
 
@@ -198,6 +214,8 @@ hourly_speed = _per_trips(breakdowns.hourly_speed)
 long_trips_by_zone = _per_trips(breakdowns.long_trips_by_zone)
 busiest_hour_per_zone = _per_trips(breakdowns.busiest_hour_per_zone)
 green_share_by_day = _per_trips(breakdowns.green_share_by_day)
+open_data_counts = _per_trips(open_data.open_data_counts)
+zone_travel_times = _per_trips(routes.zone_travel_times)
 
 # Approximate aggregates
 
