@@ -1,17 +1,19 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with templates.
 
 A text block matches a template if it holds at least ``MIN_CONTAINMENT`` of the
-template's distinct words. Blocks are the lines of a text and, as notices are often
-wrapped, all runs of words across line breaks that are a little longer than the
-template. Instead of comparing every block with every template, words
-are put in order of their frequency in the whole corpus, rarest first. To reach the
-threshold, a block must hold one of a template's first words (prefix filter), enough
-words of any template (length filter), and enough words after the first one that it
-shares (positional filter). No match is missed.
+template's distinct words. Blocks are all runs of words that are a little longer than the
+template, also across line breaks, so a long line that holds the words far apart is no
+match. Instead of comparing every block with every template, words are put in order of
+their frequency in the whole corpus, rarest first. To reach the threshold, a block must
+hold one of a template's first words (prefix filter), and the text around that word must
+hold enough words of the template (length filter) that come no earlier in its order
+(positional filter). No match is missed.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from taxilens.llm.hashing import text_bytes
 
 MIN_CONTAINMENT = 0.9
-# Length of a run of words across line breaks, as a multiple of the template's length.
+# Words in a block, as a multiple of the template's length.
 RUN_LENGTH = 1.25
 
 # Phrases that name a licence beyond doubt, and its label.
@@ -63,7 +65,7 @@ class Template:
     label: str
     order: tuple[bytes, ...]  # distinct words, rarest in the corpus first
     needed: int
-    run: int  # words in a block across line breaks
+    run: int  # words in a block
 
 
 class TemplateIndex:
@@ -83,56 +85,36 @@ class TemplateIndex:
                     self.by_word.setdefault(word, []).append((i, found[-1]))
         self.fewest = min((t.needed for t in found), default=0)
 
-    def matches(self, block: Sequence[bytes]) -> dict[str, float]:
-        """Labels of the templates that the block holds, and the largest share it holds of each."""
-        known = self.rank.keys() & block
-        if not known or len(known) < self.fewest:
-            return {}
-        held = sorted(known, key=self.rank.__getitem__)
-        found: dict[str, float] = {}
-        tried = set()
-        for at, word in enumerate(held):
-            for i, template in self.by_word.get(word, ()):
-                if id(template) in tried:
-                    continue
-                tried.add(id(template))
-                if min(len(template.order) - i, len(held) - at) < template.needed:
-                    continue
-                overlap = sum(w in known for w in template.order)
-                if overlap >= template.needed:
-                    found[template.label] = max(found.get(template.label, 0.0), overlap / len(template.order))
-        return found
+    def blocks(self, text: Sequence[bytes]) -> Iterator[tuple[str, int, int, float]]:
+        """Label, first and last word, and share held, of blocks that match.
 
-    def notices(self, lines: Sequence[Sequence[bytes]]) -> list[tuple[int, str, float]]:
-        """Line, label and share of every template that a line or a run across lines holds.
-
-        A run counts for the line of its first word of the template, and only if none of
-        its lines holds a template of that label by itself.
+        Every block that matches is found by its rarest word. The same notice may appear
+        more than once, each time with a little more or less of the text around it.
         """
-        found = {(i, label): share for i, line in enumerate(lines) for label, share in self.matches(line).items()}
-        every = [w for line in lines for w in line]
-        if len(self.rank.keys() & every) < max(1, self.fewest):
-            return [(i, label, share) for (i, label), share in found.items()]
-        line_of = [i for i, line in enumerate(lines) for _ in line]
-        whole = set(found)
-        for at, word in enumerate(every):
-            for _, template in self.by_word.get(word, ()):
-                start, end = max(0, at - template.run + 1), min(len(every), at + template.run)
-                if line_of[start] == line_of[end - 1]:
-                    continue
-                members = set(template.order)
-                if len(members.intersection(every[start:end])) < template.needed:
+        for at, word in enumerate(text):
+            for i, template in self.by_word.get(word, ()):
+                later = template.order[i:]
+                near = [n for n in range(max(0, at - template.run + 1), min(len(text), at + template.run)) if text[n] in later]
+                if len({text[n] for n in near}) < template.needed:
                     continue
-                held = [i for i in range(start, end) if every[i] in members]
-                for n, first in enumerate(held):
-                    block = [i for i in held[n:] if i < first + template.run]
-                    overlap = len({every[i] for i in block})
-                    if overlap < template.needed:
-                        continue
-                    key = line_of[first], template.label
-                    if not any((i, template.label) in whole for i in range(key[0], line_of[block[-1]] + 1)):
-                        found[key] = max(found.get(key, 0.0), overlap / len(template.order))
-        return [(i, label, share) for (i, label), share in sorted(found.items())]
+                for first in near[: near.index(at) + 1]:
+                    held = [n for n in near if first <= n < first + template.run]
+                    overlap = len({text[n] for n in held})
+                    if overlap >= template.needed:
+                        yield template.label, first, held[-1], overlap / len(template.order)
+
+    def notices(self, text: Sequence[bytes]) -> list[tuple[int, str, float]]:
+        """First word, label and share of every notice; of blocks that overlap, the one that holds most."""
+        if len(self.rank.keys() & text) < max(1, self.fewest):
+            return []
+        kept: list[tuple[str, int, int, float]] = []
+        for block in sorted(set(self.blocks(text))):
+            label, first, _, share = block
+            if not kept or kept[-1][0] != label or kept[-1][2] < first:
+                kept.append(block)
+            elif share > kept[-1][3]:
+                kept[-1] = block
+        return sorted((first, label, share) for label, first, _, share in kept)
 
 
 def phrase_places(text_words: Sequence[bytes], phrases: Mapping[str, str]) -> list[tuple[int, str]]:
@@ -141,9 +123,10 @@ def phrase_places(text_words: Sequence[bytes], phrases: Mapping[str, str]) -> li
     places = []
     for phrase, label in phrases.items():
         wanted = b" " + b" ".join(words(phrase)) + b" "
-        at = joined.find(wanted)
+        word, counted, at = 0, 0, joined.find(wanted)
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
+            word, counted = word + joined.count(b" ", counted, at), at
+            places.append((word, label))
             at = joined.find(wanted, at + 1)
     return sorted(places)
 
@@ -158,8 +141,8 @@ def license_notices(
     """All columns of ``docs`` and a struct ``notices`` with what each text says on licences.
 
     Its fields are ``n_words``, ``phrases`` (``word``, the number of the first word from
-    0, and ``label``, in order) and ``templates`` (``line`` from 0, the first one of a
-    wrapped notice, ``label`` and ``containment``). Null and blank texts have no words and no notices. An input column
+    0, and ``label``, in order) and ``templates`` (``line`` from 0, where the notice
+    begins, ``label`` and ``containment``). Null and blank texts have no words and no notices. An input column
     named ``notices`` is replaced. Repeated rows get equal results.
     """
     vocabulary = {w for _, t in templates for w in words(t)}
@@ -185,7 +168,11 @@ def license_notices(
         for value in texts:
             lines = [line.translate(_TO_BLANK).split() for line in text_bytes(value).split(b"\n")]
             every = [w for line in lines for w in line]
-            found = [{"line": i, "label": label, "containment": share} for i, label, share in index.notices(lines)]
+            ends = list(itertools.accumulate(map(len, lines)))
+            found = [
+                {"line": bisect.bisect_right(ends, first), "label": label, "containment": share}
+                for first, label, share in index.notices(every)
+            ]
             places = [{"word": word, "label": label} for word, label in phrase_places(every, phrases)]
             rows.append((len(every), places, found))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "templates"])

@@ -1,8 +1,10 @@
 """Licence notices: phrases at the right words, and templates as by comparing every pair."""
 
+import math
 import random
+import time
 
-from taxilens.llm.licenses import TEMPLATES, TemplateIndex, license_notices, words
+from taxilens.llm.licenses import PHRASES, RUN_LENGTH, TEMPLATES, TemplateIndex, license_notices, phrase_places, words
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -11,15 +13,38 @@ def test_filters_lose_no_match():
     vocabulary = sorted({w for _, t in TEMPLATES for w in words(t)}) + [b"x%d" % i for i in range(20)]
     for share in (0.5, 0.75, 0.9, 1.0):
         index = TemplateIndex(TEMPLATES, {w: rng.randint(0, 5) for w in vocabulary}, share)
-        for _ in range(500):
-            _, text = rng.choice(TEMPLATES)
-            block = [w for w in words(text) if rng.random() < 0.9] + rng.choices(vocabulary, k=rng.randint(0, 15))
+        for _ in range(200):
+            text = rng.choices(vocabulary, k=rng.randint(0, 15))
+            for _, notice in rng.choices(TEMPLATES, k=2):
+                text += [w for w in words(notice) if rng.random() < 0.95] + rng.choices(vocabulary, k=rng.randint(0, 9))
             best = {}
             for label, t in TEMPLATES:
-                held = len(set(words(t)) & set(block)) / len(set(words(t)))
+                wanted, run = set(words(t)), math.ceil(RUN_LENGTH * len(words(t)))
+                held = max(len(wanted.intersection(text[i : i + run])) for i in range(len(text) or 1)) / len(wanted)
                 if held >= share - 1e-9:
                     best[label] = max(held, best.get(label, 0))
-            assert index.matches(block) == best
+            found = {}
+            for _, label, held in index.notices(text):
+                found[label] = max(held, found.get(label, 0))
+            assert found == best
+
+
+def test_words_far_apart_are_no_notice():
+    index = TemplateIndex(TEMPLATES, {}, 0.9)
+    line = (
+        "The committee heard that all seats had been reserved for members, although nobody "
+        "could say who held the rights to them."
+    )
+    assert index.notices(words(line)) == []
+    found = index.notices(words(f"{line} All rights reserved. {line} All rights reserved."))
+    assert found == [(21, "all-rights-reserved", 1.0), (45, "all-rights-reserved", 1.0)]
+
+
+def test_time_grows_with_the_text():
+    text = words("Released under the MIT License. " * 40_000)
+    started = time.monotonic()
+    assert [place for place, _ in phrase_places(text, PHRASES)] == list(range(1, 200_000, 5))
+    assert time.monotonic() - started < 5
 
 
 def test_places_and_labels(spark):
@@ -49,7 +74,8 @@ def test_wrapped_notices():
         "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
     }
     for label, notice in notices.items():
-        lines = [words(x) for x in f"{prose(1)}\n\n{notice}\n{prose(2)}".split("\n")]
-        assert index.notices(lines) == [(2, label, 1.0)]
+        found = index.notices(words(f"{prose(1)}\n\n{notice}\n{prose(2)}"))
+        assert [(name, share) for _, name, share in found] == [(label, 1.0)]
+        assert len(words(prose(1))) <= found[0][0] < len(words(f"{prose(1)} {notice}"))
     far = f"All rights\n{prose(3)}\nreserved"
-    assert index.notices([words(x) for x in far.split("\n")]) == []
+    assert index.notices(words(far)) == []
