@@ -19,15 +19,16 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from taxilens.llm.common import fresh_name, stored
+from taxilens.llm.common import broadcast_if_small, fresh_name, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -37,6 +38,8 @@ GROUP = 2000
 LEFT = 8
 # Documents left for the last step, which tries all 2^n combinations.
 LANDING = 16
+# Characters and rows of the table of sources up to which it is broadcast.
+MAX_BROADCAST = 10_000_000
 EPSILON = 1e-9
 
 
@@ -47,31 +50,36 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(
-    sizes: Mapping[str | None, int],
-    weights: Sequence[float] = WEIGHTS,
-    share: float = SHARE,
-    max_repeats: float = MAX_REPEATS,
-) -> dict[str | None, float]:
-    """Words to take from each source.
+    totals: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: float = MAX_REPEATS
+) -> DataFrame:
+    """``totals``, one row per ``source`` with its ``words``, and ``target``, the words to take from it.
 
     Sources in order of their names, null last, get the ``weights`` in turn and
     divide ``share`` times the total size among them. None gets more than
     ``max_repeats`` times its own size; what is above goes to the others by weight.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    targets: dict[str | None, float] = {}
-    rest = share * sum(sizes.values())
-    free = names
-    while free:
-        unit = max(0.0, rest) / sum(weight[s] for s in free)
-        full = [s for s in free if unit * weight[s] > max_repeats * sizes[s]]
-        if not full:
-            return targets | {s: unit * weight[s] for s in free}
-        targets |= {s: max_repeats * sizes[s] for s in full}
-        rest -= sum(targets[s] for s in full)
-        free = [s for s in free if s not in targets]
-    return targets
+    # The id holds the number of the sorted part in its upper bits and the place there in its lower 33.
+    ordered = totals.orderBy(F.col("source").asc_nulls_last()).withColumn("id", F.monotonically_increasing_id())
+    ordered = stored(ordered.withColumn("part", F.shiftright("id", 33)), "sources")
+    parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    place = F.col("before") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights)).cast("int"))
+    starts = F.broadcast(parts.select("part", before.alias("before")))  # a row per part
+    weighted = stored(ordered.join(starts, "part").select(*totals.columns, weight.alias("weight")), "source-weights")
+
+    # Words per unit of weight: it grows as more sources reach their limit.
+    unit, limited, limit = 0.0, None, F.lit(float(max_repeats)) * F.col("words")
+    while True:
+        full = F.lit(unit) * F.col("weight") > limit
+        now = weighted.agg(
+            F.count_if(full).alias("limited"), F.sum("words").alias("words"),
+            F.sum(F.when(full, F.col("words")).otherwise(0)).alias("taken"), F.sum(F.when(~full, F.col("weight"))).alias("free"),
+        ).first()
+        if now.limited == limited:
+            return weighted.withColumn("target", F.least(F.lit(unit) * F.col("weight"), limit)).drop("weight")
+        limited = now.limited
+        unit = max(0.0, share * now.words - max_repeats * now.taken) / now.free if now.free else math.inf
 
 
 def fly(chance: list[float], size: Sequence[float], rng: random.Random, leave: int = LEFT) -> None:
@@ -167,42 +175,34 @@ def mix_sources(
     its own. Rows that agree in id, source and size share one decision. Null ids are
     allowed and count as one id.
     """
-    spark = docs.sparkSession
     keys = ["doc_id", "source", "size"]
     sized = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")),
         "document-sizes",
     )
-    # One row per source of the mixture: as many as its configuration names.
-    summed = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
-    totals = {r.source: (r.words, r.n) for r in summed.collect()}
-    targets = source_targets({s: words for s, (words, _) in totals.items()}, weights, share, max_repeats)
-    ratio = {s: targets[s] / words if words else 0.0 for s, (words, _) in totals.items()}
-    groups = {s: math.ceil(n / GROUP) for s, (_, n) in totals.items()}
-
-    rows = [
-        (s, words, float(targets[s]), int(ratio[s] + EPSILON), max(0.0, ratio[s] - int(ratio[s] + EPSILON)))
-        for s, (words, _) in totals.items()
-    ]
-    plan = F.broadcast(
-        spark.createDataFrame(rows, "of string, source_size bigint, target double, whole int, chance double")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+    ratio = F.when(F.col("words") > 0, F.col("target") / F.col("words")).otherwise(0.0)
+    whole = F.floor(ratio + EPSILON).cast("int")
+    plan = stored(
+        source_targets(totals, weights, share, max_repeats).select(
+            F.col("source").alias("of"), F.col("words").alias("source_size"), "target", whole.alias("whole"),
+            F.greatest(F.lit(0.0), ratio - whole).alias("chance"), F.ceil(F.col("n") / GROUP).cast("int").alias("groups"),
+        ),
+        "mixture-plan",
     )
-    open_ = (
-        sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-        .join(plan.select("of", "chance"), F.col("source").eqNullSafe(F.col("of")))
-        .select(*keys, "copies", "chance", F.xxhash64(*keys).alias("order"))
+    most = plan.agg(F.max("groups")).first()[0] or 0
+    plan = broadcast_if_small(plan, F.coalesce(F.length("of"), F.lit(0)), MAX_BROADCAST)
+    rows = stored(sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")), "mixture-documents")
+    open_ = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        *keys, "copies", "chance", F.xxhash64(*keys).alias("order"), "groups"
     )
     decided = []
-    while groups:
-        counts = F.broadcast(spark.createDataFrame(list(groups.items()), "of string, groups int"))
-        grouped = open_.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        now = stored(
-            grouped.groupBy("source", F.pmod("order", "groups")).applyInPandas(_decide, grouped.schema), "mixture"
-        )
+    while most:
+        now = stored(open_.groupBy("source", F.pmod("order", "groups")).applyInPandas(_decide, open_.schema), "mixture")
         settled = F.col("chance").isin(0.0, 1.0)
         decided.append(now.where(settled))
-        open_ = now.where(~settled).drop("groups")
-        groups = {s: math.ceil(LEFT * n / GROUP) for s, n in groups.items() if n > 1}
+        open_ = now.where(~settled).withColumn("groups", F.ceil(F.col("groups") * LEFT / GROUP).cast("int"))
+        most = math.ceil(LEFT * most / GROUP) if most > 1 else 0
     if not decided:
         decided.append(open_)
     extra = reduce(DataFrame.unionByName, decided).select(*[F.col(k).alias(f"_{k}") for k in keys], "chance")
@@ -210,7 +210,7 @@ def mix_sources(
     repeats = (F.col("whole") + F.col("chance")).cast("int")
     return (
         sized.join(extra, same)
-        .join(plan.drop("chance"), F.col("source").eqNullSafe(F.col("of")))
+        .join(plan.drop("chance", "groups"), F.col("source").eqNullSafe(F.col("of")))
         .select(*keys, "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken"))
     )
 

@@ -8,12 +8,36 @@ from taxilens.llm.mixing import GROUP, fly, mix_sources, source_targets, take_mi
 from tests.llm.rows import ODD, documents
 
 
-def test_targets_share_by_weight_up_to_a_limit():
-    got = source_targets({"b": 100, None: 1000, "a": 10}, (5, 2, 1), 1.5, 2.0)
+def plain_targets(sizes, weights, share, max_repeats):
+    """Fill up the sources that are full, one after the other."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    targets, free = {}, names
+    while free:
+        unit = (share * sum(sizes.values()) - sum(targets.values())) / sum(weight[s] for s in free)
+        full = min(free, key=lambda s: sizes[s] / weight[s])
+        if unit * weight[full] <= max_repeats * sizes[full]:
+            return targets | {s: unit * weight[s] for s in free}
+        targets[full] = max_repeats * sizes[full]
+        free = [s for s in free if s != full]
+    return targets
+
+
+def test_targets_share_by_weight_up_to_a_limit(spark):
+    def targets(sizes, *settings):
+        totals = spark.createDataFrame(list(sizes.items()), "source string, words long")
+        return {r.source: r.target for r in source_targets(totals, *settings).collect()}
+
+    got = targets({"b": 100, None: 1000, "a": 10}, (5, 2, 1), 1.5, 2.0)
     assert got["a"] == 20 and got["b"] == 200  # both at twice their size
     assert got[None] == pytest.approx(1.5 * 1110 - 220)
-    assert source_targets({"a": 0, "b": 0}) == {"a": 0.0, "b": 0.0}
-    assert source_targets({}) == {}
+    assert targets({"a": 0, "b": 0}) == {"a": 0.0, "b": 0.0}
+    assert targets({}) == {}
+    assert targets({"a": 3, "b": 5}, (1,), 4.0, 2.0) == {"a": 6.0, "b": 10.0}  # less than the share asks for
+
+    rng = random.Random(2)
+    many = {f"s{i}é" if i % 7 else f"S{i}": int(rng.paretovariate(0.7)) for i in range(3000)} | {None: 17, "": 4}
+    assert targets(many) == pytest.approx(plain_targets(many, (5, 2, 1), 1.5, 2.0))
 
 
 def test_flight_keeps_totals_and_averages():
