@@ -99,7 +99,7 @@ class MissingColumnError(ValueError):
     """A trip source lacks a column the reports need."""
 
 
-def _as_wall_clock(c: Column, source_type) -> Column:
+def as_wall_clock(c: Column, source_type) -> Column:
     # Zone-less values are used as they are; zoned ones are read in the session zone.
     return c if isinstance(source_type, TimestampNTZType) else c.cast("timestamp_ntz")
 
@@ -134,7 +134,7 @@ def canonical_trips(raw: DataFrame, service: Service) -> DataFrame:
             src = available[name]
             c = F.col(f"`{src}`")
             if dtype == "timestamp_ntz":
-                c = _as_wall_clock(c, fields[src])
+                c = as_wall_clock(c, fields[src])
             elif fields[src].simpleString() != dtype:
                 c = c.cast(dtype)
             cols.append(c.alias(name))
