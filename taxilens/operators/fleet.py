@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from taxilens.functions.time import hour_start, in_month, wall_clock_literal, wall_clock_micros, weekday_num
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR
-from taxilens.operators.common import distinct_records, sort_bounded
+from taxilens.operators.common import distinct_records, gather, sort_bounded, with_fingerprint
 from taxilens.sources.trips import SERVICE_NAMES
 
 HOUR = "INTERVAL 1 HOUR"
@@ -107,29 +107,35 @@ def shared_ride_potential(trips: DataFrame) -> DataFrame:
     so the largest number of pairs is half the trips of the run, rounded down. Runs are found
     within each hour first, then joined across hours: a busy route is spread over many tasks,
     and what is left to join depends on the length of the period, not on the number of trips.
+    The trips of an hour are brought together once and sorted, which also puts copies of a
+    record side by side.
     """
     known = [F.col(c).isNotNull() & ~F.col(c).isin(*UNKNOWN_ZONES) for c in ("PULocationID", "DOLocationID")]
-    rides = distinct_records(trips.where(known[0] & known[1]), "PULocationID", "DOLocationID", "pickup_ts")
     route = ["service", "PULocationID", "DOLocationID"]
-    moments = rides.groupBy(*route, "pickup_ts", wall_clock_micros("pickup_ts").alias("first")).agg(
-        F.count(F.lit(1)).alias("trips")
+    within_hour = [*route, "hour"]
+    records = with_fingerprint(
+        trips.where(known[0] & known[1]), *route[1:], hour_start("pickup_ts").alias("hour"), wall_clock_micros("pickup_ts").alias("first")
     )
 
-    def runs(parts: DataFrame, *within: str) -> DataFrame:
+    def runs(parts: DataFrame, within: list[str], *order_by: str) -> DataFrame:
         """Join parts (``first``, ``last``, ``trips``) that follow each other without a gap."""
-        order = Window.partitionBy(*within).orderBy("first")
+        order = Window.partitionBy(*within).orderBy("first", *order_by)
         begins = F.coalesce(F.col("first") - F.lag("last").over(order) > SHARING_MICROS, F.lit(True))
         numbered = parts.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
         return numbered.groupBy(*within, "run").agg(
             F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips")
         )
 
-    hour = hour_start("pickup_ts").alias("hour")
-    hourly = runs(moments.select(*route, hour, "first", F.col("first").alias("last"), "trips"), *route, "hour")
+    in_order = Window.partitionBy(*within_hour).orderBy("first", "_h1", "_h2")
+    copy = (F.col("_h1") == F.lag("_h1").over(in_order)) & (F.col("_h2") == F.lag("_h2").over(in_order))
+    rides = gather(records, *within_hour).select(
+        "*", F.col("first").alias("last"), F.when(copy, 0).otherwise(1).alias("trips")
+    )
+    hourly = runs(rides, within_hour, "_h1", "_h2")
     # trips without a pickup time are trips, but can't be paired
     pairs = F.when(F.col("first").isNotNull(), F.floor(F.col("trips") / 2)).otherwise(0)
     per_zone = (
-        runs(hourly.drop("run", "hour"), *route)
+        runs(hourly.drop("run", "hour"), route)
         .groupBy("service", F.col("PULocationID").alias("zone_id"))
         .agg(F.sum("trips").alias("trips"), F.sum(pairs).alias("shared_pairs"))
     )

@@ -7,6 +7,8 @@ import random
 from collections import defaultdict
 from functools import lru_cache
 
+from taxilens.operators import common
+from taxilens.operators.common import distinct_records
 from taxilens.operators.fleet import shared_ride_potential
 from taxilens.sources import trips_from_folder
 from tests.fixtures import write_folder
@@ -51,3 +53,15 @@ def test_equals_the_largest_matching(spark, scratch):
     got = {(r.service, r.zone_id): [r.trips, r.shared_pairs] for r in shared_ride_potential(trips).collect()}
     assert got == dict(expected)
     assert sum(pairs for _, pairs in got.values()) > 10
+
+
+def test_more_trips_get_more_tasks(spark, scratch, monkeypatch):
+    start = dt.datetime(2024, 2, 3, 22, 40)
+    rows = [(0, 1, str(start + dt.timedelta(minutes=4 * i)), str(start), 1, 1.0, 1, 2, 1, 5.0, 0.0, 1.0) for i in range(60)]
+    trips = trips_from_folder(spark, write_folder(f"{scratch}/in", rows + rows[:20], []))
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 4)
+    distinct = distinct_records(trips, "pickup_ts")
+    assert distinct.rdd.getNumPartitions() == 21 and distinct.count() == 60
+    shared = shared_ride_potential(trips)
+    assert "REPARTITION_BY_NUM" in (plan := shared._jdf.queryExecution().executedPlan().toString()) and ", 21)" in plan
+    assert [(r.trips, r.shared_pairs) for r in shared.collect()] == [(60, 30)]
