@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.time import in_month
 from taxilens.operators.breakdowns import REPORT_MONTH, REPORT_YEAR
+from taxilens.operators.common import gather
 from taxilens.sources.trips import TRIP_COLUMNS
 
 MAX_MILES = 1000.0
@@ -33,7 +34,7 @@ def rejection_rules(year: int, month: int) -> dict[str, Column]:
 
 def _once(trips: DataFrame) -> DataFrame:
     """Each trip once, with ``copies``, the number of records that were this trip."""
-    return trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return gather(trips, *TRIP_COLUMNS).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def clean_trips(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:

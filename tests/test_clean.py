@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from taxilens.operators import common
+from taxilens.operators.clean import clean_trips
 from taxilens.plans import batch
 from taxilens.sources.published import publish, read_published
 from tests.fixtures import GOLDEN_TRIPS, write_folder
@@ -58,3 +60,13 @@ def test_a_stopped_run_is_never_seen(spark, folder, scratch):
     assert after_stop[0] == before and len(after_stop[1]) == 6
     batch.clean_trip_table(spark, folder, out)
     assert state() == after_stop
+
+
+def test_more_trips_get_more_tasks(spark, scratch, monkeypatch):
+    # made up for the test: a distance of 0 that one of two copies has as -0
+    rows = [(i, 1, "2024-02-05 10:00:00", "2024-02-05 11:00:00", 1, zero, 1, 2, 1, float(i), 0.0, 5.0) for i in range(40) for zero in (0.0, -0.0)]
+    trips = batch.read_trips(spark, write_folder(f"{scratch}/in", rows, []))
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 4)
+    clean = clean_trips(trips)
+    assert clean.rdd.getNumPartitions() == 21
+    assert [r.copies for r in clean.collect()] == [2] * 40
