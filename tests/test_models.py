@@ -85,6 +85,11 @@ def test_fare_outlier_scores_flag_an_absurd_fare(spark, tmp_path, small_dir):
     assert top.fare_amount == 5000.0 and top.fare_score > 10
 
 
+def test_fare_scores_find_the_usual_fares_once(spark, small_dir):
+    plan = batch.fare_outlier_scores(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile_approx(abs(" in plan and "percentile_approx(fare_amount" not in plan
+
+
 def test_zone_clusters_separate_distinct_demand_shapes(spark, tmp_path):
     from tests.fixtures import write_folder
 
