@@ -32,26 +32,39 @@ def rejection_rules(year: int, month: int) -> dict[str, Column]:
     return {name: F.coalesce(rule, F.lit("distance" not in name)) for name, rule in rules.items()}
 
 
-def _once(trips: DataFrame) -> DataFrame:
+def count_records(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> tuple[int, int]:
+    """How many records are usable and how many are not, from one pass over the trips."""
+    rejected = F.greatest(*rejection_rules(year, month).values())
+    return tuple(trips.agg(F.count_if(~rejected), F.count_if(rejected)).first())
+
+
+def _once(trips: DataFrame, records: int | None) -> DataFrame:
     """Each trip once, with ``copies``, the number of records that were this trip."""
-    return gather(trips, *TRIP_COLUMNS).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    together = gather(trips, *TRIP_COLUMNS, count=records)
+    return together.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def clean_trips(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+def clean_trips(
+    trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH, records: int | None = None
+) -> DataFrame:
     """The usable trips of a month, each once, with the number of its records as ``copies``.
 
     Refunds, unknown zones and missing values other than the distance are no reason to
-    reject a trip.
+    reject a trip. ``records`` is the number of usable records; without it they are counted.
     """
     rules = list(rejection_rules(year, month).values())
-    return _once(trips.where(~F.greatest(*rules)))
+    # the month by itself is a filter that files of other months are skipped by
+    return _once(trips.where(in_month("pickup_ts", year, month) & ~F.greatest(*rules)), records)
 
 
-def rejected_trips(trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+def rejected_trips(
+    trips: DataFrame, year: int = REPORT_YEAR, month: int = REPORT_MONTH, records: int | None = None
+) -> DataFrame:
     """The trips that ``clean_trips`` leaves out, each once, with ``copies`` and all ``reasons``.
 
-    Copies of clean and rejected trips together add up to the records.
+    Copies of clean and rejected trips together add up to the records. ``records`` is the
+    number of rejected records; without it they are counted.
     """
     rules = rejection_rules(year, month)
     reasons = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
-    return _once(trips.where(F.greatest(*rules.values()))).withColumn("reasons", reasons)
+    return _once(trips.where(F.greatest(*rules.values())), records).withColumn("reasons", reasons)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from taxilens.operators import common
-from taxilens.operators.clean import clean_trips
+from taxilens.operators.clean import clean_trips, count_records, rejected_trips
 from taxilens.plans import batch
 from taxilens.sources.published import publish, read_published
 from tests.fixtures import GOLDEN_TRIPS, write_folder
+from tests.test_plans import formatted
 
 # Made up for the test: the golden trips, a repeated one, and one of each other fault.
 MORE = [
@@ -70,3 +71,25 @@ def test_more_trips_get_more_tasks(spark, scratch, monkeypatch):
     clean = clean_trips(trips)
     assert clean.rdd.getNumPartitions() == 21
     assert [r.copies for r in clean.collect()] == [2] * 40
+
+
+def test_one_pass_counts_the_records_of_both_tables(spark, folder, scratch, monkeypatch):
+    trips = batch.read_trips(spark, folder)
+    assert count_records(trips) == (7, 7)
+    assert count_records(trips.limit(0)) == (0, 0)
+    expected = [sorted(map(str, table(trips).collect())) for table in (clean_trips, rejected_trips)]
+
+    def counted_again(rows):
+        raise AssertionError("the trips were read once more to count them")
+
+    monkeypatch.setattr(type(trips), "count", counted_again)
+    out = f"{scratch}/out"
+    batch.clean_trip_table(spark, folder, out)
+    assert [sorted(map(str, read_published(spark, out, t).collect())) for t in ("clean_trips", "rejected_trips")] == expected
+
+
+def test_files_of_other_months_are_skipped(spark, folder):
+    text = formatted(clean_trips(batch.read_trips(spark, folder), records=7))
+    for prefix in ("tpep", "lpep"):
+        assert f"GreaterThanOrEqual({prefix}_pickup_datetime,2024-02-01T00:00" in text
+        assert f"LessThan({prefix}_pickup_datetime,2024-03-01T00:00" in text
