@@ -108,15 +108,26 @@ def average_speed(trips: DataFrame) -> DataFrame:
     )
 
 
-def passenger_stats(trips: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
-    """Mean and sample deviation of passenger counts, and mean + ``deviations`` × sd."""
-    return per_service(
-        trips,
+def _passenger_aggs() -> list[Column]:
+    return [
         F.avg("passenger_count").alias("avg_passenger_count"),
         F.stddev_samp("passenger_count").alias("stddev_passenger_count"),
-    ).withColumn(
-        "threshold",
-        F.col("avg_passenger_count") + F.lit(float(deviations)) * F.col("stddev_passenger_count"),
+    ]
+
+
+def passenger_stats(
+    trips: DataFrame, deviations: float = OUTLIER_DEVIATIONS, totals: DataFrame | None = None
+) -> DataFrame:
+    """Mean and sample deviation of passenger counts, and mean + ``deviations`` × sd.
+
+    With ``totals`` (see :func:`service_totals`) the trips are not read again.
+    """
+    stats = per_service(trips, *_passenger_aggs()) if totals is None else totals
+    return stats.select(
+        "service",
+        "avg_passenger_count",
+        "stddev_passenger_count",
+        (F.col("avg_passenger_count") + F.lit(float(deviations)) * F.col("stddev_passenger_count")).alias("threshold"),
     )
 
 
@@ -141,10 +152,8 @@ def avg_ticket_price(trips: DataFrame) -> DataFrame:
     return trips.agg(price("yellow").alias("yellow_price"), price("green").alias("green_price"))
 
 
-def service_summary(trips: DataFrame) -> DataFrame:
-    """All scalar metrics of a service in one scan per service."""
-    return per_service(
-        trips,
+def _summary_aggs() -> list[Column]:
+    return [
         total_rides_agg(),
         earliest_pickup_agg(),
         latest_dropoff_agg(),
@@ -154,7 +163,21 @@ def service_summary(trips: DataFrame) -> DataFrame:
         longest_ride_agg(),
         total_miles_agg(),
         total_seconds_agg(),
-    ).select(
+    ]
+
+
+def service_totals(trips: DataFrame) -> DataFrame:
+    """What :func:`passenger_stats` and :func:`service_summary` are made of, in one scan per service."""
+    return per_service(trips, *_passenger_aggs(), *_summary_aggs())
+
+
+def service_summary(trips: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """All scalar metrics of a service in one scan per service.
+
+    With ``totals`` (see :func:`service_totals`) the trips are not read again.
+    """
+    found = per_service(trips, *_summary_aggs()) if totals is None else totals
+    return found.select(
         "service",
         "total_rides",
         "earliest_pickup",

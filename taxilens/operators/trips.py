@@ -37,6 +37,7 @@ def unusual_passenger_trips(
     deviations: float = OUTLIER_DEVIATIONS,
     ordered: bool = True,
     materialize: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Trips whose passenger count exceeds their own service's mean + ``deviations`` × sd.
 
@@ -50,8 +51,11 @@ def unusual_passenger_trips(
     run the scan of all trips a second time. With ``materialize`` the
     (small) set of outliers is first written as a reliable checkpoint, so
     the sample and the sort read the outliers instead of the trips.
+
+    The thresholds come from ``totals`` if these are given
+    (:func:`taxilens.operators.metrics.service_totals`), else from a scan of their own.
     """
-    thresholds = F.broadcast(passenger_stats(trips, deviations).select("service", "threshold"))
+    thresholds = F.broadcast(passenger_stats(trips, deviations, totals).select("service", "threshold"))
     out = (
         trips.join(thresholds, "service")
         .where(F.col("passenger_count") > F.col("threshold"))

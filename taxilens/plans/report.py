@@ -9,10 +9,12 @@ that service's own folder.
 Twelve of each service's datasets are small breakdowns. They are read from
 one grouping-sets aggregate of the trips
 (:func:`taxilens.operators.summary_sets.summary_sets`), computed in a single
-scan and kept as a reliable checkpoint, instead of one scan each. Only the
-row-level datasets (passenger outliers, trips with zone names) and the
-outliers' statistics read the trips again. Writes are independent Spark
-jobs; a small thread pool submits several at once so short jobs overlap.
+scan and kept as a reliable checkpoint, instead of one scan each. One more
+scan gives the scalar metrics and the outliers' thresholds
+(:func:`taxilens.operators.metrics.service_totals`), and the row-level
+datasets (passenger outliers, trips with zone names) read the trips
+themselves. Writes are independent Spark jobs; a small thread pool submits
+several at once so short jobs overlap.
 
 The job returns a manifest of what was written (dataset, service, rows read
 back from the folder) and logs the scalar metrics of
@@ -53,11 +55,12 @@ class Inputs:
     weather: DataFrame
     year: int = REPORT_YEAR
     month: int = REPORT_MONTH
+    totals: DataFrame | None = None
 
 
 # Dataset prefix and the report that fills it, in the program's order.
 SERVICE_DATASETS: tuple[tuple[str, Callable[[Inputs], DataFrame]], ...] = (
-    ("unusual_trips", lambda i: trip_ops.unusual_passenger_trips(i.trips)),
+    ("unusual_trips", lambda i: trip_ops.unusual_passenger_trips(i.trips, totals=i.totals)),
     ("payment_methods", lambda i: breakdowns.top_payment_methods(i.trips)),
     ("top_10_loc", lambda i: breakdowns.top_locations(i.trips)),
     ("hourly_avgs", lambda i: breakdowns.hourly_averages(i.trips)),
@@ -209,6 +212,9 @@ def run_full_report(
     shared: bool = True,
 ) -> ReportRun:
     """Write every dataset under ``out_root`` and return the manifest and summary."""
+    if shared:
+        checkpoint_root(spark)
+        inputs = replace(inputs, totals=metrics.service_totals(inputs.trips).checkpoint())
     plan = planned_datasets(inputs, shared)
 
     def write(item):
@@ -219,7 +225,7 @@ def run_full_report(
     with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
         rows = list(pool.map(write, plan))
     manifest = spark.createDataFrame(rows, "dataset string, service string, row_count bigint")
-    summary = metrics.service_summary(inputs.trips)
+    summary = metrics.service_summary(inputs.trips, inputs.totals)
     for row in summary.collect():
         log.info("service summary: %s", row.asDict())
     return ReportRun(manifest, summary)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 
+from taxilens.operators import metrics
+from taxilens.operators.trips import unusual_passenger_trips
 from taxilens.plans import batch, report
+from tests.compare import assert_same_rows
+from tests.fixtures import GOLDEN_TRIPS, write_folder
+from tests.test_plans import formatted
 
 
 def test_full_report_manifest_and_rerun(spark, small_dir, tmp_path):
@@ -32,7 +37,6 @@ def test_full_report_manifest_and_rerun(spark, small_dir, tmp_path):
 
 def test_shared_breakdowns_equal_standalone_reports(spark, odd_dir, tmp_path):
     from taxilens.sources import trips_from_folder, weather_from_folder, zones_from_folder
-    from tests.compare import assert_same_rows
 
     inputs = report.Inputs(
         trips_from_folder(spark, odd_dir), zones_from_folder(spark, odd_dir), weather_from_folder(spark, odd_dir)
@@ -45,3 +49,25 @@ def test_shared_breakdowns_equal_standalone_reports(spark, odd_dir, tmp_path):
         assert a.columns == b.columns, name
         assert [f.dataType for f in a.schema] == [f.dataType for f in b.schema], name
         assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()], name)
+
+
+def test_one_scan_gives_thresholds_and_summary(spark, scratch):
+    # made up for the test: one trip stands out among the yellow ones, and there is no green one
+    usual = [(i, 1, "2024-02-05 10:00:00", "2024-02-05 11:00:00", 1, 1.0, 1, 2, 1, 5.0, 0.0, 5.0) for i in range(20)]
+    trips = batch.read_trips(spark, write_folder(f"{scratch}/in", GOLDEN_TRIPS + usual, []))
+    totals = metrics.service_totals(trips).localCheckpoint()
+    unread = trips.where("raise_error('the trips were read again') IS NULL")
+    for report_of in (metrics.passenger_stats, metrics.service_summary):
+        alone, shared = report_of(trips), report_of(unread, totals=totals)
+        assert shared.schema == alone.schema
+        assert_same_rows([tuple(r) for r in shared.collect()], [tuple(r) for r in alone.collect()], report_of.__name__)
+    assert [r.passenger_count for r in unusual_passenger_trips(trips, totals=totals).collect()] == [9]
+    text = formatted(unusual_passenger_trips(trips, ordered=False, totals=totals))
+    assert text.count("Scan parquet") == formatted(trips).count("Scan parquet")
+
+
+def test_full_report_takes_the_totals_once(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(metrics, "per_service", lambda *a, of=metrics.per_service: calls.append(a) or of(*a))
+    report.full_report(spark, small_dir, str(tmp_path / "reports"))
+    assert len(calls) == 1
