open_data_counts: shuffle the trips once, and only sums after that

Symptom: open_data_counts shuffled three times as much as it read: trips by their fingerprints to drop copies, then the counts per hour, then the same counts by pickup zone and month.
Evidence: over 5 million trips (0.10 GB) the three shuffles wrote 171, 54 and 56 MB, since most hours of a route have a single trip and so counting them removes few rows.
Fix: trips of one route and date come together once, sorted, so that copies stand side by side and the levels for hours and dates are decided in place; only sums per group move on. All counts of a pickup zone and month no longer go to one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 491 s, shuffle 2.89 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 310 -> 118 MB; at 6 GB of input CPU 2178 -> 2011 s, shuffle 16.01 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 5.73 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 550 -> 476 s, shuffle 2.72 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 277 -> 118 MB.

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from taxilens.sources.trips import SERVICE_NAMES, TRIP_COLUMNS, for_service
 
@@ -84,7 +85,19 @@ def with_fingerprint(trips: DataFrame, *columns: str | Column) -> DataFrame:
     return trips.select("service", *columns, *record_fingerprint(own))
 
 
-def distinct_records(trips: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of every trip, records that are equal in all columns counted once."""
-    record = ["service", "_h1", "_h2"]
-    return gather(with_fingerprint(trips, *columns), *record).dropDuplicates(record).select("service", *columns)
+def distinct_records(trips: DataFrame, *columns: str | Column, together: Iterable[str] = ()) -> DataFrame:
+    """``columns`` of every trip, records that are equal in all columns counted once.
+
+    Records are spread over the tasks by their fingerprints. With ``together``, names of some of the
+    ``columns``, trips of a service that agree in these come into one task instead, sorted by all
+    ``columns``. Copies then stand side by side, and grouping by ``together`` needs no further shuffle.
+    """
+    records = with_fingerprint(trips, *columns)
+    kept = records.columns[:-2]
+    if not together:
+        record = ["service", "_h1", "_h2"]
+        return gather(records, *record).dropDuplicates(record).select(*kept)
+    in_order = Window.partitionBy(*kept).orderBy("_h1", "_h2")
+    copy = (F.col("_h1") == F.lag("_h1").over(in_order)) & (F.col("_h2") == F.lag("_h2").over(in_order))
+    marked = gather(records, "service", *together).withColumn("copy", F.coalesce(copy, F.lit(False)))
+    return marked.where(~F.col("copy")).select(*kept)

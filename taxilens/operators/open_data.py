@@ -22,36 +22,44 @@ def open_data_counts(trips: DataFrame, smallest: int = SMALLEST_GROUP) -> DataFr
     finer level publishes, so no trip is counted twice; what is left at the end is
     withheld. Records that are equal in every column are one trip, and a missing zone is 0.
 
-    Trips are counted per hour first. All levels work on these counts, of which a pickup
-    zone has a bounded number a month, however many trips there are.
+    Trips between the same two zones on one date are brought together once, sorted by hour.
+    Levels 1 and 2 are decided there, and only sums per group move on, however many trips
+    there are.
     """
-    rides = distinct_records(trips, "PULocationID", "DOLocationID", "pickup_ts")
-    hourly = rides.groupBy(
-        "service",
+    route = ["service", "pickup_zone", "dropoff_zone"]
+    rides = distinct_records(
+        trips,
         location_key("PULocationID").alias("pickup_zone"),
         location_key("DOLocationID").alias("dropoff_zone"),
+        F.to_date("pickup_ts").alias("date"),
         hour_start("pickup_ts").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    zone = ["service", "pickup_zone", "month"]
-    counts = hourly.select(
-        "*",
-        F.to_date("hour").cast("timestamp_ntz").alias("date"),
-        F.trunc("hour", "month").cast("timestamp_ntz").alias("month"),
-    ).repartition(*zone)
-
-    level = F.when(F.col("n") >= smallest, 1)
-    for number, group in ((2, [*zone, "dropoff_zone", "date"]), (3, [*zone, "dropoff_zone"]), (4, zone)):
-        counts = counts.withColumn("level", level)
-        left = F.sum(F.when(F.col("level").isNull(), F.col("n"))).over(Window.partitionBy(*group))
-        level = F.coalesce("level", F.when(left >= smallest, number))
-    start = F.when(F.col("level") == 1, F.col("hour")).when(F.col("level") == 2, F.col("date")).otherwise(F.col("month"))
+        together=["pickup_zone", "dropoff_zone", "date"],
+    )
+    in_hour = F.count(F.lit(1)).over(Window.partitionBy(*route, "date", "hour"))
+    left_on_date = F.count_if(F.col("in_hour") < smallest).over(Window.partitionBy(*route, "date"))
+    level = F.when(F.col("in_hour") >= smallest, 1).when(F.col("left_on_date") >= smallest, 2).otherwise(3)
+    start = (
+        F.when(F.col("level") == 1, F.col("hour"))
+        .when(F.col("level") == 2, F.col("date").cast("timestamp_ntz"))
+        .otherwise(F.trunc("date", "month").cast("timestamp_ntz"))
+    )
+    groups = (
+        rides.withColumn("in_hour", in_hour)
+        .withColumn("left_on_date", left_on_date)
+        .withColumn("level", level)
+        .groupBy("service", "level", "pickup_zone", "dropoff_zone", start.alias("period_start"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    # only groups of level 3 can be too small here
+    small = F.col("trips") < smallest
     return (
-        counts.withColumn("level", level)
-        .where(F.col("level").isNotNull())
-        .groupBy(
-            "service", "level", "pickup_zone",
-            F.when(F.col("level") < 4, F.col("dropoff_zone")).alias("dropoff_zone"),
-            start.alias("period_start"),
+        groups.groupBy(
+            "service",
+            F.when(small, 4).otherwise(F.col("level")).alias("level"),
+            "pickup_zone",
+            F.when(~small, F.col("dropoff_zone")).alias("dropoff_zone"),
+            "period_start",
         )
-        .agg(F.sum("n").alias("trips"))
+        .agg(F.sum("trips").alias("trips"))
+        .where(F.col("trips") >= smallest)
     )
